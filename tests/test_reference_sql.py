@@ -5,17 +5,47 @@ import os
 import pytest
 
 from tests.compare import assert_same_rows
-from velomart.plans import marts, silver
+from velomart.plans import marts, reports, silver
 from velomart.plans.sql import names, reference_sql
 
 RUNS = {
     "clean_trips": silver.run_clean_trips,
+    "clean_status": silver.run_clean_status,
+    "clean_weather": silver.run_clean_weather,
+    "clean_stations": silver.run_clean_stations,
+    "quarantine_station_changes": silver.run_quarantine_station_changes,
+    "flatten_hourly_weather": silver.run_flatten_hourly_weather,
+    "flatten_station_information": silver.run_flatten_station_information,
+    "stg_stations": marts.run_stg_stations,
+    "stg_status": marts.run_stg_status,
+    "stg_weather": marts.run_stg_weather,
+    "stg_trips": marts.run_stg_trips,
+    "dim_stations": marts.run_dim_stations,
+    "int_status_enriched": marts.run_int_status_enriched,
+    "fct_station_status": marts.run_fct_station_status,
     "fct_trips_monthly": marts.run_fct_trips_monthly,
+    "weather_centroid": reports.run_weather_centroid,
+    "weather_asof_status": reports.run_weather_asof_status,
+    "weather_daily_summary": reports.run_weather_daily_summary,
+    "trips_by_weather": reports.run_trips_by_weather,
+    "station_operations": reports.run_station_operations,
+    "station_availability_hourly": reports.run_station_availability_hourly,
+    "empty_station_episodes": reports.run_empty_station_episodes,
+    "capacity_violations": reports.run_capacity_violations,
+    "unknown_status_stations": reports.run_unknown_status_stations,
+    "od_flows_monthly": reports.run_od_flows_monthly,
+    "top_routes_monthly": reports.run_top_routes_monthly,
+    "station_net_flow": reports.run_station_net_flow,
+    "hourly_departure_profile": reports.run_hourly_departure_profile,
+    "rideable_mix_monthly": reports.run_rideable_mix_monthly,
+    "station_versions": reports.run_station_versions,
+    "trips_with_station_asof": reports.run_trips_with_station_asof,
 }
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", names())
-def test_matches_reference_sql(spark, data_root, name):
-    tables = os.path.join(data_root, "sf0.01")
+def test_matches_reference_sql(spark, data_root, name, scale):
+    tables = os.path.join(data_root, scale)
     assert name in RUNS, f"no run function registered for {name}"
     assert_same_rows(RUNS[name](spark, tables), tables, reference_sql(name))

@@ -11,12 +11,13 @@ from __future__ import annotations
 import re
 from importlib import resources
 
-_REF = re.compile(r"\{([a-z_]+)\}")
+_REF = re.compile(r"\{(_?[a-z][a-z_]*)\}")
 
 
 def names() -> list[str]:
-    """Queries that have reference SQL."""
-    return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))
+    """Queries that have reference SQL (files starting with ``_`` are shared parts)."""
+    return sorted(p.name[:-4] for p in resources.files(__name__).iterdir()
+                  if p.name.endswith(".sql") and not p.name.startswith("_"))
 
 
 def reference_sql(name: str) -> str:

@@ -1,0 +1,4 @@
+-- Status fact: enriched status without coordinates and capacity.
+SELECT station_id, station_name, num_bikes_available, num_docks_available, last_reported,
+       temperature, precipitation, wind_speed, dt
+FROM {int_status_enriched} AS e

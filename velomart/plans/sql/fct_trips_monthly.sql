@@ -8,5 +8,5 @@ SELECT start_station_name,
        END AS avg_duration_minutes,
        CAST(count(*) FILTER (WHERE member_casual = 'member') AS BIGINT) AS member_trips,
        CAST(count(*) FILTER (WHERE member_casual = 'casual') AS BIGINT) AS casual_trips
-FROM {clean_trips} AS trips
+FROM {stg_trips} AS trips
 GROUP BY 1, 2, 3
