@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tests.compare import assert_same_rows
-from velomart.plans import marts, reports, silver
+from velomart.plans import marts, quality, reports, silver
 from velomart.plans.sql import names, reference_sql
 
 RUNS = {
@@ -40,6 +40,21 @@ RUNS = {
     "rideable_mix_monthly": reports.run_rideable_mix_monthly,
     "station_versions": reports.run_station_versions,
     "trips_with_station_asof": reports.run_trips_with_station_asof,
+    "run_mart_checks": quality.run_mart_checks,
+    "feed_document_checks": quality.run_feed_document_checks,
+    "out_of_service_counts": quality.run_out_of_service_counts,
+    "feed_freshness": quality.run_feed_freshness,
+    "surplus_station_keys": quality.run_surplus_station_keys,
+    "feed_shapes": quality.run_feed_shapes,
+    "registry_feed_drift": quality.run_registry_feed_drift,
+    "station_capacity_history": quality.run_station_capacity_history,
+    "trip_profile": quality.run_trip_profile,
+    "rejected_trips": quality.run_rejected_trips,
+    "trip_corrections": quality.run_trip_corrections,
+    "station_name_conflicts": quality.run_station_name_conflicts,
+    "first_member_trips": quality.run_first_member_trips,
+    "trip_station_match": quality.run_trip_station_match,
+    "weather_coverage": quality.run_weather_coverage,
 }
 
 
