@@ -5,7 +5,8 @@ import os
 import pytest
 
 from tests.compare import assert_same_rows
-from velomart.plans import marts, quality, reports, silver
+from velomart.operators.quality import ChecksFailed
+from velomart.plans import incremental, jobs, landing, marts, quality, reports, silver
 from velomart.plans.sql import names, reference_sql
 
 RUNS = {
@@ -55,12 +56,30 @@ RUNS = {
     "first_member_trips": quality.run_first_member_trips,
     "trip_station_match": quality.run_trip_station_match,
     "weather_coverage": quality.run_weather_coverage,
+    "snapshot_manifest": landing.run_snapshot_manifest,
+    "skip_loaded_archives": landing.run_skip_loaded_archives,
+    "sync_station_registry": incremental.run_sync_station_registry,
+    "extract_station_changes": incremental.run_extract_station_changes,
+    "replace_status_days": incremental.run_replace_status_days,
+    "append_status_dedup": incremental.run_append_status_dedup,
+    "trip_sample": incremental.run_trip_sample,
+    "backfill_trip_month": incremental.run_backfill_trip_month,
+    "load_staging_tables": incremental.run_load_staging_tables,
+    "hourly_station_refresh": jobs.run_hourly_station_refresh,
+    "monthly_trip_refresh": jobs.run_monthly_trip_refresh,
 }
 
+# Jobs that fail, after writing their verdicts, when the data breaks a declared check.
+RAISES_ON = {("hourly_station_refresh", "odd")}
+
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", names())
 def test_matches_reference_sql(spark, data_root, name, scale):
     tables = os.path.join(data_root, scale)
     assert name in RUNS, f"no run function registered for {name}"
+    if (name, scale) in RAISES_ON:
+        with pytest.raises(ChecksFailed):
+            RUNS[name](spark, tables)
+        return
     assert_same_rows(RUNS[name](spark, tables), tables, reference_sql(name))

@@ -1,29 +1,9 @@
 -- Silver status: in-service reports with a real report time, least copy per (station_id, last_updated).
-WITH elements AS (
-    SELECT last_updated AS doc_time, unnest(data.stations) AS s FROM status_polls
-), flagged AS (
-    SELECT s.station_id AS station_id,
-           CAST(s.num_bikes_available AS INTEGER) AS num_bikes_available,
-           CAST(s.num_docks_available AS INTEGER) AS num_docks_available,
-           CASE WHEN lower(trim(s.is_installed)) IN ('1', 'true') THEN 1
-                WHEN lower(trim(s.is_installed)) IN ('0', 'false') THEN 0 END AS installed,
-           CASE WHEN lower(trim(s.is_renting)) IN ('1', 'true') THEN 1
-                WHEN lower(trim(s.is_renting)) IN ('0', 'false') THEN 0 END AS renting,
-           s.last_reported AS reported_epoch, doc_time
-    FROM elements
-), kept AS (
-    SELECT station_id, num_bikes_available, num_docks_available,
-           make_timestamp(reported_epoch * 1000000) AS last_reported,
-           make_timestamp(doc_time * 1000000) AS last_updated,
-           CAST(make_timestamp(doc_time * 1000000) AS DATE) AS dt
-    FROM flagged
-    WHERE installed = 1 AND renting = 1 AND reported_epoch > 86400
-)
 SELECT station_id, num_bikes_available, num_docks_available, last_reported, last_updated, dt
 FROM (
     SELECT *, row_number() OVER (
         PARTITION BY station_id, last_updated
         ORDER BY num_bikes_available NULLS LAST, num_docks_available NULLS LAST,
                  last_reported NULLS LAST, dt NULLS LAST) AS rn
-    FROM kept)
+    FROM {_status_candidates} AS c)
 WHERE rn = 1

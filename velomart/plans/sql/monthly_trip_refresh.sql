@@ -1,0 +1,44 @@
+-- Monthly trip mart over the chosen members of January, April and May 2024.
+WITH wanted AS (SELECT * FROM (VALUES ('202401'), ('202404'), ('202405')) AS w(month)),
+landed AS (
+    SELECT regexp_extract(path, '^bronze/trips/(([0-9]{6})-tripdata_([0-9]+)\.csv)$', 1) AS member,
+           regexp_extract(path, '^bronze/trips/(([0-9]{6})-tripdata_([0-9]+)\.csv)$', 2) AS month
+    FROM landed_files
+    WHERE regexp_full_match(path, 'bronze/trips/[0-9]{6}-tripdata_[0-9]+\.csv')
+), archives AS (
+    SELECT regexp_extract(path, '^landing/trips/([0-9]{6})-tripdata\.zip$', 1) AS month
+    FROM landed_files WHERE regexp_full_match(path, 'landing/trips/[0-9]{6}-tripdata\.zip')
+), chosen AS (
+    SELECT member FROM landed WHERE month IN (SELECT month FROM wanted)
+    UNION
+    SELECT DISTINCT source_file FROM trip_records
+    WHERE regexp_full_match(source_file, '[0-9]{6}-tripdata_[0-9]+\.csv')
+      AND substr(source_file, 1, 6) IN (SELECT month FROM wanted)
+      AND substr(source_file, 1, 6) IN (SELECT month FROM archives)
+      AND substr(source_file, 1, 6) NOT IN (SELECT month FROM landed)
+), trips AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY ride_id
+            ORDER BY rideable_type NULLS LAST, started_at NULLS LAST, ended_at NULLS LAST,
+                     start_station_name NULLS LAST, start_station_id NULLS LAST,
+                     end_station_name NULLS LAST, end_station_id NULLS LAST,
+                     start_lat NULLS LAST, start_lng NULLS LAST, end_lat NULLS LAST, end_lng NULLS LAST,
+                     member_casual NULLS LAST, duration_sec NULLS LAST, dt NULLS LAST) AS rn
+        FROM {_typed_trips} AS t
+        WHERE source_file IN (SELECT member FROM chosen)
+          AND coalesce(start_station_id, '') <> '' AND coalesce(end_station_id, '') <> ''
+          AND duration_sec > 0)
+    WHERE rn = 1
+)
+SELECT start_station_name,
+       CAST(year(started_at) AS BIGINT) AS trip_year,
+       CAST(month(started_at) AS BIGINT) AS trip_month,
+       CAST(count(ride_id) AS BIGINT) AS total_trips,
+       CASE WHEN count(duration_sec) > 0 THEN
+           floor((10 * sum(duration_sec) + 3 * count(duration_sec)) / (6e0 * count(duration_sec))) / 1e2
+       END AS avg_duration_minutes,
+       CAST(count(*) FILTER (WHERE member_casual = 'member') AS BIGINT) AS member_trips,
+       CAST(count(*) FILTER (WHERE member_casual = 'casual') AS BIGINT) AS casual_trips
+FROM trips
+GROUP BY 1, 2, 3

@@ -81,6 +81,9 @@ STATION_CHANGES = _struct(
     ("file_name", StringType()),
 )
 
+# An exported station batch read back as text, before its file name is attached.
+STATION_EXPORT_TEXT = StructType(STATION_CHANGES.fields[:6])
+
 CURRENT_WEATHER = _struct(
     ("file_name", StringType()),
     ("latitude", DoubleType()),

@@ -102,4 +102,14 @@ def write_counted(df: DataFrame, path: str, partition_col: str | None = None) ->
 def export_csv(df: DataFrame, path: str) -> None:
     """Write rows as CSV with a header, in the frame's order, timestamps to the microsecond."""
     (df.write.mode("errorifexists").option("header", True)
-       .option("timestampFormat", CSV_TIMESTAMP_FORMAT).csv(path))
+       .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+       .csv(path))
+
+
+def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a folder written by ``export_csv`` under ``schema``, blanks and embedded newlines kept."""
+    return (spark.read.schema(schema).option("header", True).option("multiLine", True)
+            .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .csv(path))
