@@ -7,6 +7,7 @@ import pytest
 from tests.compare import assert_same_rows
 from velomart.operators.quality import ChecksFailed
 from velomart.plans import incremental, jobs, landing, marts, quality, reports, silver
+from velomart.streaming import ingest, state
 from velomart.plans.sql import names, reference_sql
 
 RUNS = {
@@ -67,6 +68,11 @@ RUNS = {
     "load_staging_tables": incremental.run_load_staging_tables,
     "hourly_station_refresh": jobs.run_hourly_station_refresh,
     "monthly_trip_refresh": jobs.run_monthly_trip_refresh,
+    "stream_status_ingest": ingest.run_stream_status_ingest,
+    "stream_weather_ingest": ingest.run_stream_weather_ingest,
+    "stream_trip_ingest": ingest.run_stream_trip_ingest,
+    "status_hourly_windows_stream": state.run_status_hourly_windows_stream,
+    "station_snapshot_stream_latest": state.run_station_snapshot_stream_latest,
 }
 
 # Jobs that fail, after writing their verdicts, when the data breaks a declared check.

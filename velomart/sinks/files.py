@@ -30,6 +30,17 @@ def path_exists(spark: SparkSession, path: str) -> bool | None:
         return None
 
 
+def path_is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing directory on its file system."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(hadoop_path)) and bool(fs.getFileStatus(hadoop_path).isDirectory())
+    except Exception:
+        return False
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
     """A stored Parquet table, or None when nothing has been written there yet."""
     if path_exists(spark, path) is False:
