@@ -79,8 +79,8 @@ def replace_days(df: DataFrame, path: str, partition_col: str = "dt") -> None:
 
 def append_new_keys(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str],
                     partition_col: str | None = "dt", prune_by_partition: bool = True,
-                    schema: StructType | None = None) -> int:
-    """Append the rows of ``batch`` whose key is not stored at ``path`` yet; return how many.
+                    schema: StructType | None = None) -> None:
+    """Append the rows of ``batch`` whose key is not stored at ``path`` yet.
 
     The stored table is the deduplication state, so a rerun, a replayed file or
     a restarted stream adds nothing, and no streaming state grows without
@@ -90,24 +90,28 @@ def append_new_keys(spark: SparkSession, batch: DataFrame, path: str, keys: Sequ
     target = read_table(spark, path, schema)
     fresh = new_keys_only(batch, target, keys,
                           partition_col if (prune_by_partition and partition_col) else None)
-    counted = Observation("appended")
-    fresh = fresh.observe(counted, F.count(F.lit(1)).alias("rows"))
     if partition_col:
         append_days(fresh, path, partition_col)
     else:
         fresh.write.mode("append").parquet(path)
-    return int(counted.get["rows"])
 
 
 def write_counted(df: DataFrame, path: str, partition_col: str | None = None) -> int:
-    """Replace a table and return the rows written, counted during the write itself."""
+    """Replace a table and return the rows written, counted during the write itself.
+
+    When adaptive execution finds the input empty it drops the counting
+    operator with the rest of the plan; the count is then zero.
+    """
     counted = Observation("written")
     observed = df.observe(counted, F.count(F.lit(1)).alias("rows"))
     writer = observed.write.mode("overwrite")
     if partition_col:
         writer = observed.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col)
     writer.parquet(path)
-    return int(counted.get["rows"])
+    try:
+        return int(counted.get["rows"])
+    except Exception:
+        return df.sparkSession.read.parquet(path).count()
 
 
 def export_csv(df: DataFrame, path: str) -> None:
