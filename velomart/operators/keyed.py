@@ -17,20 +17,27 @@ from velomart.functions import null_safe_equal
 _RANK = "__rank"
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+                  collapse_before_shuffle: bool = True) -> DataFrame:
     """One row per key: the first by ``order``. NULL keys form one group.
 
     ``order`` should be total over the remaining columns when copies of a key
-    can differ, so the choice does not depend on partitioning.
+    can differ, so the choice does not depend on partitioning.  With
+    ``collapse_before_shuffle`` each map task sorts its rows and keeps one per
+    key before the shuffle, which pays off when copies are common; when they
+    are rare, turn it off to shuffle on the key first and sort only once.
     """
+    if not collapse_before_shuffle:
+        df = df.repartition(*keys)
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(_RANK, F.row_number().over(w)).where(F.col(_RANK) == 1).drop(_RANK)
 
 
-def least_per_key(df: DataFrame, keys: Sequence[str], by: Sequence[str] | None = None) -> DataFrame:
+def least_per_key(df: DataFrame, keys: Sequence[str], by: Sequence[str] | None = None,
+                  collapse_before_shuffle: bool = True) -> DataFrame:
     """One row per key, the least by ``by`` (default: every other column in order), NULLs last."""
     by = [c for c in df.columns if c not in keys] if by is None else list(by)
-    return first_per_key(df, keys, [F.col(c).asc_nulls_last() for c in by])
+    return first_per_key(df, keys, [F.col(c).asc_nulls_last() for c in by], collapse_before_shuffle)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], time_col: str,

@@ -89,7 +89,7 @@ def first_file_trips(raw: DataFrame) -> DataFrame:
     kept = typed.where(silver.trip_is_kept(typed))
     order = [F.col("source_file").asc_nulls_last()] + [
         F.col(c).asc_nulls_last() for c in kept.columns if c not in ("ride_id", "source_file")]
-    return first_per_key(kept, ["ride_id"], order).drop("source_file")
+    return first_per_key(kept, ["ride_id"], order, collapse_before_shuffle=False).drop("source_file")
 
 
 def trip_batches(silver_path: str) -> Callable[[DataFrame, int], None]:
