@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from velomart.functions import half_up_minutes
 from velomart.plans import silver
-from velomart.session import use_utc
+from velomart.session import run_folder, use_utc
+from velomart.sinks.files import publish_table, publish_view
 from velomart.sources import LandedTables
 
 
@@ -104,33 +105,38 @@ def fct_trips_monthly(staged_trips: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
-
-
 def run_stg_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return stg_stations(silver.clean_stations(LandedTables(spark, tables_dir).station_changes))
+    staged = stg_stations(silver.clean_stations(LandedTables(spark, tables_dir).station_changes))
+    return publish_view(staged, "stg_stations")
 
 
 def run_stg_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return stg_status(silver.clean_status(LandedTables(spark, tables_dir).status_polls))
+    return publish_view(stg_status(silver.clean_status(LandedTables(spark, tables_dir).status_polls)),
+                        "stg_status")
 
 
 def run_stg_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return stg_weather(silver.clean_weather(LandedTables(spark, tables_dir).weather_current))
+    return publish_view(stg_weather(silver.clean_weather(LandedTables(spark, tables_dir).weather_current)),
+                        "stg_weather")
 
 
 def run_stg_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return stg_trips(silver.clean_trips(LandedTables(spark, tables_dir).trip_records))
+    return publish_view(stg_trips(silver.clean_trips(LandedTables(spark, tables_dir).trip_records)),
+                        "stg_trips")
 
 
 def run_dim_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dim_stations(run_stg_stations(spark, tables_dir))
+    """Build the station dimension and save it as a table in a fresh gold folder."""
+    gold = f"{run_folder(spark, 'dim-stations')}/gold"
+    return publish_table(dim_stations(run_stg_stations(spark, tables_dir)), f"{gold}/dim_stations",
+                         "dim_stations")
 
 
-def run_int_status_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     t = LandedTables(spark, tables_dir)
     return int_status_enriched(
@@ -139,9 +145,22 @@ def run_int_status_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
         stg_weather(silver.clean_weather(t.weather_current)))
 
 
+def run_int_status_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the enriched status table and save it in a fresh gold folder."""
+    gold = f"{run_folder(spark, 'status-enriched')}/gold"
+    return publish_table(_enriched(spark, tables_dir), f"{gold}/int_status_enriched", "int_status_enriched")
+
+
 def run_fct_station_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fct_station_status(run_int_status_enriched(spark, tables_dir))
+    """Build the status fact from the saved enriched table and save it as well."""
+    gold = f"{run_folder(spark, 'station-status')}/gold"
+    enriched = publish_table(_enriched(spark, tables_dir), f"{gold}/int_status_enriched", "int_status_enriched")
+    return publish_table(fct_station_status(enriched), f"{gold}/fct_station_status", "fct_station_status")
 
 
 def run_fct_trips_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fct_trips_monthly(run_stg_trips(spark, tables_dir))
+    """Build the monthly trip mart and save it as a table in a fresh gold folder."""
+    use_utc(spark)
+    gold = f"{run_folder(spark, 'trips-monthly')}/gold"
+    trips = stg_trips(silver.clean_trips(LandedTables(spark, tables_dir).trip_records))
+    return publish_table(fct_trips_monthly(trips), f"{gold}/fct_trips_monthly", "fct_trips_monthly")

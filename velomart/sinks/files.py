@@ -65,6 +65,20 @@ def replace_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def publish_table(df: DataFrame, path: str, name: str) -> DataFrame:
+    """Save ``df`` as the table at ``path``, register it as view ``name``, and return the stored table."""
+    replace_table(df, path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    stored.createOrReplaceTempView(name)
+    return stored
+
+
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Register ``df`` as a view named ``name`` and return it."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
 def append_days(df: DataFrame, path: str, partition_col: str = "dt") -> None:
     """Add rows to day partitions, leaving stored files alone."""
     df.hint("rebalance", partition_col).write.mode("append").partitionBy(partition_col).parquet(path)
