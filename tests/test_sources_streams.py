@@ -1,6 +1,5 @@
 """Readers for landed files and the streaming ingestion, including restarts."""
 
-import io
 import json
 import os
 import zipfile
@@ -157,3 +156,45 @@ def test_window_and_latest_streams_count_late_rows(spark, data_root, scratch):
     assert latest.count() == clean.select("station_id").distinct().count()
     newest = clean.groupBy("station_id").agg(F.max("last_updated").alias("last_updated"))
     assert latest.select("station_id", "last_updated").exceptAll(newest).count() == 0
+
+
+def test_csv_members_stream_in_file_order(spark, scratch):
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    with open(f"{landing}/202401-tripdata_1.csv", "w") as f:
+        f.write(HEADER + "\n" + trip_line("r1") + "\n" + trip_line("r2", sid="") + "\n")
+    ingest.ingest_trips(spark, landing, f"{scratch}/silver", f"{scratch}/ck", fmt="csv")
+    with open(f"{landing}/202401-tripdata_2.csv", "w") as f:
+        f.write(HEADER + "\n" + trip_line("r1", end="2024-01-01 10:01:00") + "\n" + trip_line("r3") + "\n")
+    ingest.ingest_trips(spark, landing, f"{scratch}/silver", f"{scratch}/ck", fmt="csv")
+    rows = {r["ride_id"]: r["duration_sec"] for r in read_or_empty(
+        spark, f"{scratch}/silver", schemas.SILVER_TRIPS).collect()}
+    assert rows == {"r1": 600, "r3": 600}
+
+
+def test_json_documents_stream(spark, scratch):
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+
+    def doc(t, bikes):
+        return {"last_updated": t, "ttl": 60, "data": {"stations": [
+            {"station_id": "a", "num_bikes_available": bikes, "num_docks_available": 1,
+             "is_installed": 1, "is_renting": True, "last_reported": t - 10}]}}
+    with open(f"{landing}/status_20240102_000100.json", "w") as f:
+        json.dump(doc(1704153660, 3), f, indent=1)
+    ingest.ingest_status(spark, landing, f"{scratch}/silver", f"{scratch}/ck", fmt="json")
+    with open(f"{landing}/status_20240102_010100.json", "w") as f:
+        json.dump(doc(1704157260, 4), f, indent=1)
+    with open(f"{landing}/status_20240102_010200.json", "w") as f:
+        json.dump(doc(1704157260, 4), f, indent=1)
+    ingest.ingest_status(spark, landing, f"{scratch}/silver", f"{scratch}/ck", fmt="json")
+    rows = sorted(r["num_bikes_available"] for r in read_or_empty(
+        spark, f"{scratch}/silver", schemas.SILVER_STATUS).collect())
+    assert rows == [3, 4]
+
+
+def test_inferring_csv_guesses_types(spark, scratch):
+    with open(f"{scratch}/t.csv", "w") as f:
+        f.write("a,b\n1,x\n2,y\n")
+    df = files.read_csv_inferred(spark, f"{scratch}/t.csv")
+    assert dict(df.dtypes) == {"a": "int", "b": "string"}

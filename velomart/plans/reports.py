@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from velomart.functions import weekday_monday_first
 from velomart.operators.asof import asof_join
-from velomart.operators.keyed import first_per_key, least_per_key
+from velomart.operators.keyed import least_per_key
 from velomart.operators.spatial import nearest_point
 from velomart.plans import marts, silver
 from velomart.session import use_utc

@@ -114,8 +114,13 @@ def ingest_weather(spark: SparkSession, landing: str, silver_path: str, checkpoi
 
 def ingest_trips(spark: SparkSession, landing: str, silver_path: str, checkpoint: str,
                  fmt: str = "parquet", glob: str | None = None, files_per_batch: int | None = 1) -> None:
-    schema = schemas.TRIP_RECORDS
-    stream = landed_stream(spark, landing, schema, fmt, glob, files_per_batch)
+    """Stream trip rows into silver; landed CSV members take ``source_file`` from their file name."""
+    if fmt == "csv":
+        text = StructType([f for f in schemas.TRIP_RECORDS.fields if f.name != "source_file"])
+        stream = landed_stream(spark, landing, text, fmt, glob, files_per_batch)
+        stream = stream.withColumn("source_file", F.col("_metadata.file_name"))
+    else:
+        stream = landed_stream(spark, landing, schemas.TRIP_RECORDS, fmt, glob, files_per_batch)
     run_to_end(stream, trip_batches(silver_path), checkpoint)
 
 
