@@ -91,7 +91,10 @@ def test_day_filters_prune_partitions(spark, tables, scratch):
     assert "PartitionFilters: [isnotnull(dt" in plan
 
 
-def test_episode_grouping_reuses_the_window_shuffle(tables):
+def test_episode_windows_split_each_station_by_day(tables):
+    import re
     plan = plan_text(reports.empty_station_episodes(silver.clean_status(tables.status_polls)))
-    # one shuffle for the status dedup, one for the per-station window; the grouping adds none
-    assert plan.count("Exchange") == 2
+    row_windows = [line for line in plan.splitlines() if "lag(f#" in line and "prev_f" in line]
+    assert row_windows
+    for line in row_windows:
+        assert re.search(r"windowspecdefinition\(k#\d+, day#\d+, t#\d+", line), line

@@ -23,9 +23,10 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
 
     ``order`` should be total over the remaining columns when copies of a key
     can differ, so the choice does not depend on partitioning.  With
-    ``collapse_before_shuffle`` each map task sorts its rows and keeps one per
-    key before the shuffle, which pays off when copies are common; when they
-    are rare, turn it off to shuffle on the key first and sort only once.
+    ``collapse_before_shuffle`` (the default) each map task sorts its rows and
+    keeps one per key before the shuffle, so a key with a huge number of copies
+    never lands whole in one task.  Turn it off only for keys known to be
+    unique or nearly so, to shuffle first and sort once.
     """
     if not collapse_before_shuffle:
         df = df.repartition(*keys)

@@ -211,12 +211,13 @@ def rejected_trips(raw: DataFrame) -> DataFrame:
 def trip_corrections(raw: DataFrame) -> DataFrame:
     """Rides landed with differing content, with their copies and source files.
 
-    Rows are shuffled once by ride id; both aggregations then run inside that
-    partitioning.
+    Exact copies collapse into one row per version with partial aggregation
+    before any shuffle, so a ride landed many times never sends all its copies
+    to one task; versions are then grouped per ride.
     """
     content = [c for c in schemas.TRIP_TEXT_COLUMNS if c != "ride_id"]
     month = F.substring("source_file", 1, 6)
-    versions = raw.repartition("ride_id").groupBy("ride_id", *content).agg(
+    versions = raw.groupBy("ride_id", *content).agg(
         F.count(F.lit(1)).alias("copies"), F.min("source_file").alias("lo"),
         F.max("source_file").alias("hi"), F.collect_set(month).alias("months"))
     per_ride = versions.groupBy("ride_id").agg(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from velomart.functions import weekday_monday_first
 from velomart.operators.asof import asof_join
 from velomart.operators.keyed import least_per_key
+from velomart.operators.runs import flagged_runs
 from velomart.operators.spatial import nearest_point
 from velomart.plans import marts, silver
 from velomart.session import use_utc
@@ -136,25 +137,13 @@ def station_availability_hourly(status: DataFrame) -> DataFrame:
 def empty_station_episodes(status: DataFrame) -> DataFrame:
     """Maximal runs of consecutive empty snapshots per station, and when bikes came back.
 
-    One window pass numbers the runs; the grouping that follows reuses its
-    partitioning by station, so the status table is shuffled once.
+    Runs are found per station and day in parallel and stitched across
+    midnight, so a station with a very long history is never sorted in one task.
     """
-    w = Window.partitionBy("station_id").orderBy("last_updated")
-    empty = F.coalesce(F.col("num_bikes_available") == 0, F.lit(False))
-    marked = status.select(
-        "station_id", "last_updated", empty.alias("empty"),
-        F.lead("last_updated").over(w).alias("next_time"),
-        F.lag(empty).over(w).alias("prev_empty"),
-    )
-    starts = marked.withColumn(
-        "run", F.sum((F.col("empty") & ~F.coalesce(F.col("prev_empty"), F.lit(False))).cast("int")).over(
-            w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return starts.where("empty").groupBy("station_id", "run").agg(
-        F.min("last_updated").alias("started"),
-        F.max("last_updated").alias("ended"),
-        F.count(F.lit(1)).alias("snapshots"),
-        F.max_by("next_time", "last_updated").alias("recovered_at"),
-    ).drop("run")
+    empty = (F.col("num_bikes_available") == 0).alias("empty")
+    episodes = flagged_runs(status.select("station_id", "last_updated", empty),
+                            "station_id", "last_updated", "empty")
+    return episodes.select("station_id", "started", "ended", "snapshots", "recovered_at")
 
 
 def capacity_violations(status: DataFrame, registry: DataFrame) -> DataFrame:

@@ -64,12 +64,13 @@ def clean_trips(raw: DataFrame) -> DataFrame:
     """Silver trips: typed, both endpoints known, positive duration, then one row per ride.
 
     Copies of a ride keep the least by the other columns, so a resend with a
-    later corrected end loses to the original.  Copies are rare, so rows are
-    shuffled on the ride id and sorted once, after the shuffle.
+    later corrected end loses to the original.  Copies collapse on the map
+    side before the shuffle, so even a ride landed millions of times sends
+    one row per map task.
     """
     typed = type_trips(raw.select(*schemas.TRIP_TEXT_COLUMNS))
     kept = typed.where(trip_is_kept(typed))
-    return least_per_key(kept, ["ride_id"], collapse_before_shuffle=False)
+    return least_per_key(kept, ["ride_id"])
 
 
 # ---------------------------------------------------------------- status
