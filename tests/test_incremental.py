@@ -156,3 +156,36 @@ def test_trip_sample_is_least_by_start(spark):
     got = [r["ride_id"] for r in incremental.trip_sample(trips, 3).collect()]
     assert sorted(got) == ["r7", "r8", "r9"]
     assert incremental.trip_sample(trips, 3).columns == incremental.TRIP_SAMPLE_COLUMNS
+
+
+def test_retry_in_the_same_second_gets_a_new_file(spark, scratch, monkeypatch):
+    t1 = dt.datetime(2024, 1, 1)
+    reg = registry(spark, [("a", "A", 1.0, 1.0, 1, t1)])
+    cursors = incremental.CursorTable(spark, f"{scratch}/cursors", seed=cursors_frame(spark, None))
+
+    def crash(name, value):
+        raise RuntimeError("simulated crash before the cursor write")
+    monkeypatch.setattr(cursors, "put", crash)
+    with pytest.raises(RuntimeError):
+        incremental.extract_station_changes(spark, reg, cursors, f"{scratch}/out", RUN_AT)
+    monkeypatch.undo()
+    path = incremental.extract_station_changes(spark, reg, cursors, f"{scratch}/out", RUN_AT)
+    assert path.endswith("stations_20240501_120001.csv")
+    assert cursors.get("stations") == t1
+
+
+def test_versioned_write_survives_a_crash_before_commit(spark, scratch, monkeypatch):
+    from velomart.sinks.versioned import VersionedTable
+    table = VersionedTable(spark, f"{scratch}/t")
+    table.write(spark.createDataFrame([(1,)], "x int"))
+    original = spark.createDataFrame
+
+    def crash(*args, **kwargs):
+        raise RuntimeError("simulated crash before the manifest commit")
+    monkeypatch.setattr(spark, "createDataFrame", crash)
+    with pytest.raises(RuntimeError):
+        table.write(original([(2,)], "x int"))
+    monkeypatch.undo()
+    assert [r["x"] for r in table.read().collect()] == [1]
+    table.write(spark.createDataFrame([(3,)], "x int"))
+    assert [r["x"] for r in table.read().collect()] == [3]

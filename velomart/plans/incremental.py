@@ -23,9 +23,11 @@ from velomart.sinks.files import (
     append_new_keys,
     export_csv,
     read_csv_export,
+    observation_rows,
+    observed_count,
+    path_exists,
     read_or_empty,
     replace_days,
-    write_counted,
 )
 from velomart.sinks.versioned import VersionedTable
 from velomart.sources import LandedTables
@@ -111,13 +113,16 @@ class CursorTable:
 
 
 def extract_station_changes(spark: SparkSession, registry: DataFrame, cursors: CursorTable,
-                            export_dir: str, run_at: _dt.datetime) -> str | None:
+                            export_dir: str, exported_at: _dt.datetime | None = None) -> str | None:
     """Export registry rows changed since the cursor as ``stations_<stamp>.csv``; advance the cursor.
 
-    Returns the written path, or None for an empty batch, which writes no
-    file and leaves the cursor alone.  The cursor moves only after the file
-    is committed, to the greatest ``updated_at`` in it.
+    The stamp is the export time (now, unless given).  Returns the written
+    path, or None for an empty batch, which writes no file and leaves the
+    cursor alone.  The cursor moves only after the file is committed, to the
+    greatest ``updated_at`` in it; a run that dies in between exports the same
+    rows again next time, under a new stamp.
     """
+    run_at = exported_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     high = registry.agg(F.max("updated_at")).first()[0]
     cursor = cursors.get(STATIONS_CURSOR)
     batch = changes_since(registry, cursor, high)
@@ -126,6 +131,10 @@ def extract_station_changes(spark: SparkSession, registry: DataFrame, cursors: C
             cursors.seed(STATIONS_CURSOR)
         return None
     path = f"{export_dir.rstrip('/')}/stations_{run_at.strftime('%Y%m%d_%H%M%S')}.csv"
+    while path_exists(spark, path):
+        # An earlier attempt in the same second left its file behind; never write over it.
+        run_at += _dt.timedelta(seconds=1)
+        path = f"{export_dir.rstrip('/')}/stations_{run_at.strftime('%Y%m%d_%H%M%S')}.csv"
     newest = Observation("exported")
     export_csv(batch.observe(newest, F.max("updated_at").alias("high")), path)
     cursors.put(STATIONS_CURSOR, newest.get["high"])
@@ -159,7 +168,7 @@ def run_sync_station_registry(spark: SparkSession, tables_dir: str) -> DataFrame
     feed = t.station_feed
     folder = run_folder(spark, "sync-registry")
     registry, rejected = sync_station_registry(t.station_registry, feed, default_run_time(feed))
-    rejected.write.mode("overwrite").parquet(f"{folder}/rejected_documents")
+    rejected.write.mode("errorifexists").parquet(f"{folder}/rejected_documents")
     table = VersionedTable(spark, f"{folder}/registry")
     table.write(registry)
     return table.read(schemas.STATION_REGISTRY)
@@ -171,8 +180,7 @@ def run_extract_station_changes(spark: SparkSession, tables_dir: str) -> DataFra
     t = LandedTables(spark, tables_dir)
     folder = run_folder(spark, "extract-stations")
     cursors = CursorTable(spark, f"{folder}/cursors", seed=t.load_cursors)
-    run_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    path = extract_station_changes(spark, t.station_registry, cursors, f"{folder}/bronze/stations", run_at)
+    path = extract_station_changes(spark, t.station_registry, cursors, f"{folder}/bronze/stations")
     if path is None:
         return spark.createDataFrame([], schemas.STATION_REGISTRY)
     return read_station_export(spark, path).orderBy("updated_at")
@@ -237,21 +245,31 @@ def run_backfill_trip_month(spark: SparkSession, tables_dir: str, month: str = "
     return backfill_trip_month(spark, LandedTables(spark, tables_dir).trip_records, month, path)
 
 
+STAGING_TABLES = [("stg_stations_raw", "stations", None), ("stg_status_raw", "status", "dt"),
+                  ("stg_weather_raw", "weather", "dt"), ("stg_trips_raw", "trips", "dt")]
+
+
 def load_staging_tables(spark: SparkSession, silver_root: str, staging_root: str) -> DataFrame:
-    """Replace each staging table with its silver table; report rows loaded, counted during the write."""
-    plan = [("stg_stations_raw", "stations", None), ("stg_status_raw", "status", "dt"),
-            ("stg_weather_raw", "weather", "dt"), ("stg_trips_raw", "trips", "dt")]
+    """Replace each staging table by a new version of its silver table; report rows loaded.
+
+    Day-partitioned silver is read through partition discovery, so ``dt``
+    comes back from the folder names; rows are counted during the write.
+    """
     loaded = []
-    for table, source, part in plan:
-        df = spark.read.parquet(f"{silver_root}/{source}")
-        rows = write_counted(df, f"{staging_root}/{table}", part)
-        loaded.append((table, rows, part is not None))
+    for table, source, part in STAGING_TABLES:
+        if part:
+            df = spark.read.parquet(f"{silver_root}/{source}")
+        else:
+            df = VersionedTable(spark, f"{silver_root}/{source}").read()
+        observed, counted = observed_count(df, table)
+        VersionedTable(spark, f"{staging_root}/{table}").write(observed, part)
+        loaded.append((table, observation_rows(counted), part is not None))
     return spark.createDataFrame(loaded, "table_name string, rows_loaded bigint, partitioned boolean")
 
 
 def write_silver(spark: SparkSession, t: LandedTables, silver_root: str) -> None:
     """Build the four silver tables from the landed feeds under ``silver_root``."""
-    silver.clean_stations(t.station_changes).write.mode("overwrite").parquet(f"{silver_root}/stations")
+    VersionedTable(spark, f"{silver_root}/stations").write(silver.clean_stations(t.station_changes))
     append_new_keys(spark, silver.clean_status(t.status_polls), f"{silver_root}/status",
                     ["station_id", "last_updated"], "dt", schema=schemas.SILVER_STATUS)
     append_new_keys(spark, silver.clean_weather(t.weather_current), f"{silver_root}/weather",

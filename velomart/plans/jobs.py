@@ -30,8 +30,10 @@ def hourly_station_refresh(spark: SparkSession, t: LandedTables, warehouse: str,
                            run_at: _dt.datetime, fail_on_check: bool = True) -> DataFrame:
     """Sync and export stations, clean the three hourly feeds, rebuild the marts and check them.
 
-    Returns the six verdicts, read back from ``gold/check_verdicts``; raises
-    ``ChecksFailed`` after writing them when any check fails.
+    Whole tables (registry, silver stations, marts, verdicts) are replaced by
+    committing a new version, so readers never see a half-written table and
+    nothing earlier is deleted.  Returns the six verdicts; raises
+    ``ChecksFailed`` after committing them when any check fails.
     """
     use_utc(spark)
     registry_table = VersionedTable(spark, f"{warehouse}/registry")
@@ -44,13 +46,14 @@ def hourly_station_refresh(spark: SparkSession, t: LandedTables, warehouse: str,
 
     cursors = incremental.CursorTable(spark, f"{warehouse}/cursors", seed=t.load_cursors)
     exported = incremental.extract_station_changes(
-        spark, registry_table.read(schemas.STATION_REGISTRY), cursors, f"{warehouse}/bronze/stations", run_at)
+        spark, registry_table.read(schemas.STATION_REGISTRY), cursors, f"{warehouse}/bronze/stations")
     changes = t.station_changes
     if exported is not None:
         changes = changes.unionByName(incremental.read_station_export(spark, exported, typed=False))
 
     silver_root = f"{warehouse}/silver"
-    silver.clean_stations(changes).write.mode("overwrite").parquet(f"{silver_root}/stations")
+    stations_table = VersionedTable(spark, f"{silver_root}/stations")
+    stations_table.write(silver.clean_stations(changes))
     append_new_keys(spark, silver.clean_status(t.status_polls), f"{silver_root}/status",
                     ["station_id", "last_updated"], "dt", schema=schemas.SILVER_STATUS)
     append_new_keys(spark, silver.clean_weather(t.weather_current), f"{silver_root}/weather",
@@ -58,23 +61,21 @@ def hourly_station_refresh(spark: SparkSession, t: LandedTables, warehouse: str,
     append_new_keys(spark, silver.clean_trips(t.trip_records), f"{silver_root}/trips", ["ride_id"], "dt",
                     prune_by_partition=False, schema=schemas.SILVER_TRIPS)
 
-    stations = marts.stg_stations(spark.read.schema(schemas.SILVER_STATIONS).parquet(f"{silver_root}/stations"))
+    stations = marts.stg_stations(stations_table.read(schemas.SILVER_STATIONS))
     status = marts.stg_status(read_or_empty(spark, f"{silver_root}/status", schemas.SILVER_STATUS))
     weather = marts.stg_weather(read_or_empty(spark, f"{silver_root}/weather", schemas.SILVER_WEATHER))
     trips = marts.stg_trips(read_or_empty(spark, f"{silver_root}/trips", schemas.SILVER_TRIPS))
-    gold = f"{warehouse}/gold"
-    marts.dim_stations(stations).write.mode("overwrite").parquet(f"{gold}/dim_stations")
-    marts.int_status_enriched(status, stations, weather).write.mode("overwrite").parquet(
-        f"{gold}/int_status_enriched")
-    marts.fct_station_status(spark.read.parquet(f"{gold}/int_status_enriched")).write.mode(
-        "overwrite").parquet(f"{gold}/fct_station_status")
-    marts.fct_trips_monthly(trips).write.mode("overwrite").parquet(f"{gold}/fct_trips_monthly")
-
-    verdicts = mart_checks(spark.read.parquet(f"{gold}/dim_stations"),
-                           spark.read.parquet(f"{gold}/fct_station_status"),
-                           spark.read.parquet(f"{gold}/fct_trips_monthly"))
-    verdicts.write.mode("overwrite").parquet(f"{gold}/check_verdicts")
-    written = spark.read.schema(schemas.CHECK_VERDICTS).parquet(f"{gold}/check_verdicts")
+    gold = {name: VersionedTable(spark, f"{warehouse}/gold/{name}") for name in
+            ("dim_stations", "int_status_enriched", "fct_station_status", "fct_trips_monthly", "check_verdicts")}
+    gold["dim_stations"].write(marts.dim_stations(stations))
+    gold["int_status_enriched"].write(marts.int_status_enriched(status, stations, weather))
+    gold["fct_station_status"].write(marts.fct_station_status(gold["int_status_enriched"].read()))
+    gold["fct_trips_monthly"].write(marts.fct_trips_monthly(trips))
+
+    verdicts = mart_checks(gold["dim_stations"].read(), gold["fct_station_status"].read(),
+                           gold["fct_trips_monthly"].read())
+    gold["check_verdicts"].write(verdicts)
+    written = gold["check_verdicts"].read(schemas.CHECK_VERDICTS)
     if fail_on_check:
         enforce(written)
     return written
@@ -120,15 +121,15 @@ def monthly_trip_refresh(spark: SparkSession, t: LandedTables, warehouse: str,
     """
     use_utc(spark)
     chosen, missing = chosen_members(t.landed_files, t.trip_records, months, members)
-    missing.write.mode("overwrite").parquet(f"{warehouse}/reports/missing_months")
+    VersionedTable(spark, f"{warehouse}/reports/missing_months").write(missing)
     rows = t.trip_records.join(chosen.select(F.col("member").alias("source_file")), "source_file", "left_semi")
     silver_trips = f"{warehouse}/silver/trips"
     append_new_keys(spark, silver.clean_trips(rows), silver_trips, ["ride_id"], "dt",
                     prune_by_partition=False, schema=schemas.SILVER_TRIPS)
     trips = read_or_empty(spark, silver_trips, schemas.SILVER_TRIPS)
-    mart = f"{warehouse}/gold/fct_trips_monthly"
-    marts.fct_trips_monthly(marts.stg_trips(trips)).write.mode("overwrite").parquet(mart)
-    return spark.read.parquet(mart)
+    mart = VersionedTable(spark, f"{warehouse}/gold/fct_trips_monthly")
+    mart.write(marts.fct_trips_monthly(marts.stg_trips(trips)))
+    return mart.read()
 
 
 def run_hourly_station_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

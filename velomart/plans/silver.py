@@ -20,6 +20,7 @@ from velomart.functions import (
 from velomart.operators.keyed import latest_per_key, least_per_key
 from velomart.session import run_folder, use_utc
 from velomart.sinks.files import append_new_keys, read_or_empty
+from velomart.sinks.versioned import VersionedTable
 from velomart.sources import LandedTables
 
 # Placeholder report times: at or below one day after the epoch means "never reported".
@@ -290,9 +291,9 @@ def run_clean_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_clean_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the silver station table from every exported change row (quarantine mode)."""
     use_utc(spark)
-    path = f"{run_folder(spark, 'clean-stations')}/silver_stations"
-    clean_stations(LandedTables(spark, tables_dir).station_changes).write.mode("overwrite").parquet(path)
-    return spark.read.schema(schemas.SILVER_STATIONS).parquet(path)
+    table = VersionedTable(spark, f"{run_folder(spark, 'clean-stations')}/silver_stations")
+    table.write(clean_stations(LandedTables(spark, tables_dir).station_changes))
+    return table.read(schemas.SILVER_STATIONS)
 
 
 def run_quarantine_station_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

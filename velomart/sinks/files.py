@@ -60,14 +60,9 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return df if df is not None else spark.createDataFrame([], schema)
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Replace a whole unpartitioned table."""
-    df.write.mode("overwrite").parquet(path)
-
-
 def publish_table(df: DataFrame, path: str, name: str) -> DataFrame:
-    """Save ``df`` as the table at ``path``, register it as view ``name``, and return the stored table."""
-    replace_table(df, path)
+    """Save ``df`` as a new table at ``path``, register it as view ``name``, and return the stored table."""
+    df.write.mode("errorifexists").parquet(path)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     stored.createOrReplaceTempView(name)
     return stored
@@ -110,22 +105,18 @@ def append_new_keys(spark: SparkSession, batch: DataFrame, path: str, keys: Sequ
         fresh.write.mode("append").parquet(path)
 
 
-def write_counted(df: DataFrame, path: str, partition_col: str | None = None) -> int:
-    """Replace a table and return the rows written, counted during the write itself.
+def observed_count(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+    """``df`` with a row count collected while it is written, and the observation to read it from."""
+    counted = Observation(name)
+    return df.observe(counted, F.count(F.lit(1)).alias("rows")), counted
 
-    When adaptive execution finds the input empty it drops the counting
-    operator with the rest of the plan; the count is then zero.
-    """
-    counted = Observation("written")
-    observed = df.observe(counted, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode("overwrite")
-    if partition_col:
-        writer = observed.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col)
-    writer.parquet(path)
+
+def observation_rows(counted: Observation) -> int:
+    """The observed row count; zero when adaptive execution pruned an empty plan with its counter."""
     try:
         return int(counted.get["rows"])
     except Exception:
-        return df.sparkSession.read.parquet(path).count()
+        return 0
 
 
 def export_csv(df: DataFrame, path: str) -> None:

@@ -10,6 +10,7 @@ assumed.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,12 +48,20 @@ class VersionedTable:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(current[1])
 
-    def write(self, df: DataFrame) -> int:
-        """Write ``df`` as the next version and commit it; return the version number."""
+    def write(self, df: DataFrame, partition_col: str | None = None) -> int:
+        """Write ``df`` as the next version and commit it; return the version number.
+
+        The data goes to a folder no earlier attempt can have used, so a
+        retry after a crash between the data write and the commit just writes
+        again; the orphaned folder is never read.
+        """
         current = self.latest()
         version = 1 if current is None else current[0] + 1
-        path = f"{self.root}/versions/v{version:08d}"
-        df.write.mode("errorifexists").parquet(path)
+        path = f"{self.root}/versions/v{version:08d}-{uuid.uuid4().hex[:12]}"
+        writer = df.write.mode("errorifexists")
+        if partition_col:
+            writer = df.hint("rebalance", partition_col).write.mode("errorifexists").partitionBy(partition_col)
+        writer.parquet(path)
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         entry = self.spark.createDataFrame([(version, path, now)], MANIFEST)
         entry.coalesce(1).write.mode("append").parquet(self.manifest_path)
