@@ -1,9 +1,10 @@
 """Continuously maintained tables fed by the status stream.
 
-Both tables use a stored table as their state.  Hourly windows keep
-partial sums (reports, bike sum, bike count, least docks) partitioned by day,
-so a late document rewrites only the days it touches; the latest-status table
-is one row per station and is replaced by a new version each batch.
+Both tables use a stored table as their state.  Hourly windows are kept as
+append-only partial sums (reports, bike sum, bike count, least docks) of the
+status rows each batch adds, partitioned by day; reading merges them, so a
+late document only appends and nothing is ever rewritten.  The latest-status
+table is one row per station and is committed as a new version each batch.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from velomart import schemas
 from velomart.operators.keyed import first_per_key, new_keys_only
 from velomart.plans import silver
-from velomart.sinks.files import append_days, read_table, replace_days
+from velomart.sinks.files import append_days, read_table
 from velomart.sinks.versioned import VersionedTable
 from velomart.session import run_folder, use_utc
 from velomart.streaming.ingest import STATUS_KEYS, landed_stream, landed_table, run_to_end
@@ -34,19 +35,8 @@ def _window_partials(rows: DataFrame) -> DataFrame:
     ).withColumn("day", F.to_date("window_start"))
 
 
-def merge_windows(stored: DataFrame | None, partials: DataFrame) -> DataFrame:
-    """Stored window sums of the touched days combined with a batch's partial sums."""
-    if stored is None:
-        return partials
-    touched = stored.join(partials.select("day").distinct(), "day", "left_semi")
-    both = touched.unionByName(partials)
-    return both.groupBy("station_id", "window_start", "day").agg(
-        F.sum("reports").cast("bigint").alias("reports"), F.sum("bikes_sum").cast("bigint").alias("bikes_sum"),
-        F.sum("bikes_n").cast("bigint").alias("bikes_n"), F.min("min_docks").alias("min_docks"))
-
-
 def hourly_window_batches(silver_path: str, windows_path: str):
-    """A micro-batch handler: clean, keep only new status keys, fold them into hourly windows."""
+    """A micro-batch handler: clean, keep only new status keys, append their hourly partial sums."""
     def each(batch: DataFrame, _epoch: int) -> None:
         spark = batch.sparkSession
         cleaned = silver.clean_status(batch)
@@ -54,15 +44,20 @@ def hourly_window_batches(silver_path: str, windows_path: str):
         # Materialised before anything is written, so the rows added are fixed.
         fresh = new_keys_only(cleaned, stored, STATUS_KEYS, "dt").checkpoint()
         append_days(fresh, silver_path)
-        windows = read_table(spark, windows_path)
-        merged = merge_windows(windows, _window_partials(fresh)).checkpoint()
-        replace_days(merged.select(*WINDOW_COLUMNS), windows_path, "day")
+        append_days(_window_partials(fresh).select(*WINDOW_COLUMNS), windows_path, "day")
     return each
 
 
-def hourly_windows(windows: DataFrame) -> DataFrame:
+def merged_windows(partials: DataFrame) -> DataFrame:
+    """Stored partial sums merged into one row per station and hour."""
+    return partials.groupBy("station_id", "window_start").agg(
+        F.sum("reports").cast("bigint").alias("reports"), F.sum("bikes_sum").cast("bigint").alias("bikes_sum"),
+        F.sum("bikes_n").cast("bigint").alias("bikes_n"), F.min("min_docks").alias("min_docks"))
+
+
+def hourly_windows(partials: DataFrame) -> DataFrame:
     """The published hourly availability windows from their stored partial sums."""
-    return windows.select(
+    return merged_windows(partials).select(
         "station_id", "window_start",
         (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
         "reports",
