@@ -30,11 +30,15 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.manifest_path = f"{self.root}/manifest"
+        self._committed: tuple[int, str] | None = None
 
     def _manifest(self) -> DataFrame | None:
         return read_table(self.spark, self.manifest_path, MANIFEST)
 
     def latest(self) -> tuple[int, str] | None:
+        """The newest committed (version, path); this object's own last commit is remembered."""
+        if self._committed is not None:
+            return self._committed
         manifest = self._manifest()
         if manifest is None:
             return None
@@ -65,4 +69,5 @@ class VersionedTable:
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         entry = self.spark.createDataFrame([(version, path, now)], MANIFEST)
         entry.coalesce(1).write.mode("append").parquet(self.manifest_path)
+        self._committed = (version, path)
         return version
