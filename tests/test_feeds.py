@@ -1,4 +1,7 @@
-"""Status, weather and station cleaning, flattening and the marts' joins on hand-written rows."""
+"""Status, weather and station cleaning, flattening and the marts' joins on hand-written rows.
+
+Every station, ride, document and reading below is made up for the test.
+"""
 
 import datetime as dt
 

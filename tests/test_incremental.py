@@ -1,4 +1,7 @@
-"""Upserts, cursor exports, keyed appends, day replacement and their reruns."""
+"""Upserts, cursor exports, keyed appends, day replacement and their reruns.
+
+Every station, ride, document and reading below is made up for the test.
+"""
 
 import datetime as dt
 

@@ -1,4 +1,7 @@
-"""Properties: order and partitioning do not matter, increments add up to the whole, joins keep rows."""
+"""Properties: order and partitioning do not matter, increments add up to the whole, joins keep rows.
+
+Every station, ride, document and reading below is made up for the test.
+"""
 
 import datetime as dt
 

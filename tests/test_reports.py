@@ -1,4 +1,7 @@
-"""Reports, landing manifests and refresh jobs on hand-written rows."""
+"""Reports, landing manifests and refresh jobs on hand-written rows.
+
+Every station, ride, document and reading below is made up for the test.
+"""
 
 import datetime as dt
 

@@ -1,4 +1,7 @@
-"""Readers for landed files and the streaming ingestion, including restarts."""
+"""Readers for landed files and the streaming ingestion, including restarts.
+
+Every station, ride, document and reading below is made up for the test.
+"""
 
 import json
 import os

@@ -1,6 +1,6 @@
 """Bronze to silver: typing, filtering and deduplicating the four feeds.
 
-Step order is part of each contract: filters run before deduplication, so a
+Step order matters: filters run before deduplication, so a
 dropped bad copy of a ride never hides its good copy.
 """
 
