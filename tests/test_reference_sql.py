@@ -32,6 +32,8 @@ RUNS = {
     "trips_by_weather": reports.run_trips_by_weather,
     "station_operations": reports.run_station_operations,
     "station_availability_hourly": reports.run_station_availability_hourly,
+    "station_daily_utilization": reports.run_station_daily_utilization,
+    "station_hourly_flow": reports.run_station_hourly_flow,
     "empty_station_episodes": reports.run_empty_station_episodes,
     "capacity_violations": reports.run_capacity_violations,
     "unknown_status_stations": reports.run_unknown_status_stations,

@@ -134,6 +134,24 @@ def station_availability_hourly(status: DataFrame) -> DataFrame:
     )
 
 
+def station_daily_utilization(status: DataFrame) -> DataFrame:
+    """Per station and day: snapshots, mean fill ratio, empty and full snapshots, bike range.
+
+    The fill ratio of a snapshot is bikes / (bikes + docks); snapshots with no
+    bikes and no docks have none and are left out of the mean.
+    """
+    bikes, docks = F.col("num_bikes_available"), F.col("num_docks_available")
+    total = bikes + docks
+    return status.groupBy("station_id", "dt").agg(
+        F.count(F.lit(1)).alias("snapshots"),
+        F.avg(F.when(total != 0, bikes / total)).alias("mean_fill"),
+        F.count_if(bikes == 0).alias("empty_snapshots"),
+        F.count_if(docks == 0).alias("full_snapshots"),
+        F.min(bikes).alias("min_bikes"),
+        F.max(bikes).alias("max_bikes"),
+    )
+
+
 def empty_station_episodes(status: DataFrame) -> DataFrame:
     """Maximal runs of consecutive empty snapshots per station, and when bikes came back.
 
@@ -193,16 +211,15 @@ def top_routes_monthly(flows: DataFrame, k: int = TOP_ROUTES) -> DataFrame:
 def station_net_flow(trips: DataFrame) -> DataFrame:
     """Departures, arrivals, net and running net per station and day.
 
-    Both trip ends are unioned as signed events and aggregated once; the
-    running total is a window over a station's days, which stay few.
+    Both trip ends come out of one pass as signed events and are aggregated
+    once; the running total is a window over a station's days, which stay few.
     """
-    ends = trips.select(
-        F.col("start_station_id").alias("station_id"), F.to_date("started_at").alias("day"),
-        F.lit(1).alias("dep"), F.lit(0).alias("arr"),
-    ).unionByName(trips.select(
-        F.col("end_station_id").alias("station_id"), F.to_date("ended_at").alias("day"),
-        F.lit(0).alias("dep"), F.lit(1).alias("arr"),
-    ))
+    ends = trips.select(F.explode(F.array(
+        F.struct(F.col("start_station_id").alias("station_id"), F.to_date("started_at").alias("day"),
+                 F.lit(1).alias("dep"), F.lit(0).alias("arr")),
+        F.struct(F.col("end_station_id").alias("station_id"), F.to_date("ended_at").alias("day"),
+                 F.lit(0).alias("dep"), F.lit(1).alias("arr")),
+    )).alias("e")).select("e.*")
     daily = ends.groupBy("station_id", "day").agg(
         F.sum("dep").cast("bigint").alias("departures"), F.sum("arr").cast("bigint").alias("arrivals"))
     w = Window.partitionBy("station_id").orderBy("day").rowsBetween(Window.unboundedPreceding,
@@ -212,6 +229,24 @@ def station_net_flow(trips: DataFrame) -> DataFrame:
                         F.sum(net).over(w).alias("running_net"))
 
 
+def station_hourly_flow(trips: DataFrame) -> DataFrame:
+    """Departures and arrivals per station and UTC hour, with the net change.
+
+    Each trip is a departure in the hour of its start at its start station and
+    an arrival in the hour of its end at its end station; both ends come from
+    one pass over the trips and are aggregated once.
+    """
+    ends = trips.select(F.explode(F.array(
+        F.struct(F.col("start_station_id").alias("station_id"),
+                 F.date_trunc("hour", "started_at").alias("hour"), F.lit(1).alias("dep"), F.lit(0).alias("arr")),
+        F.struct(F.col("end_station_id").alias("station_id"),
+                 F.date_trunc("hour", "ended_at").alias("hour"), F.lit(0).alias("dep"), F.lit(1).alias("arr")),
+    )).alias("e")).select("e.*")
+    return ends.groupBy("station_id", "hour").agg(
+        F.sum("dep").cast("bigint").alias("departures"), F.sum("arr").cast("bigint").alias("arrivals"),
+    ).withColumn("net", F.col("arrivals") - F.col("departures"))
+
+
 def hourly_departure_profile(trips: DataFrame) -> DataFrame:
     """Mean departures per start station, weekday (1 = Monday) and hour of day.
 
@@ -318,6 +353,14 @@ def run_station_operations(spark, tables_dir):
     return station_operations(silver.clean_status(t.status_polls), t.station_registry)
 
 
+def run_station_daily_utilization(spark, tables_dir):
+    return station_daily_utilization(silver.clean_status(_tables(spark, tables_dir).status_polls))
+
+
+def run_station_hourly_flow(spark, tables_dir):
+    return station_hourly_flow(silver.clean_trips(_tables(spark, tables_dir).trip_records))
+
+
 def run_station_availability_hourly(spark, tables_dir):
     return station_availability_hourly(silver.clean_status(_tables(spark, tables_dir).status_polls))
 
