@@ -28,6 +28,7 @@ RUNS = {
     "fct_trips_monthly": marts.run_fct_trips_monthly,
     "weather_centroid": reports.run_weather_centroid,
     "weather_asof_status": reports.run_weather_asof_status,
+    "status_hourly_weather": reports.run_status_hourly_weather,
     "weather_daily_summary": reports.run_weather_daily_summary,
     "trips_by_weather": reports.run_trips_by_weather,
     "station_operations": reports.run_station_operations,
@@ -91,3 +92,13 @@ def test_matches_reference_sql(spark, data_root, name, scale):
             RUNS[name](spark, tables)
         return
     assert_same_rows(RUNS[name](spark, tables), tables, reference_sql(name))
+
+
+# Queries whose interesting rows only appear at the larger scale.
+LARGER_SCALE = ["status_hourly_weather"]
+
+
+@pytest.mark.parametrize("name", LARGER_SCALE)
+def test_matches_reference_sql_at_larger_scale(spark, data_root, name):
+    tables = os.path.join(data_root, "sf0.1")
+    assert_same_rows(RUNS[name](spark, tables), tables, reference_sql(name))

@@ -68,6 +68,40 @@ def weather_asof_status(status: DataFrame, registry: DataFrame, weather: DataFra
                          "weather_lng", "observation_time", "temperature", "precipitation", "wind_speed")
 
 
+def hourly_readings(flattened: DataFrame) -> DataFrame:
+    """One hourly reading per point and hour from flattened hourly documents.
+
+    Documents overlap, so an hour can appear more than once; the least
+    (temperature, precipitation, wind_speed), NULLs last, is kept.
+    """
+    rows = flattened.where(F.col("observation_time").isNotNull()).select(
+        "latitude", "longitude", F.date_trunc("hour", "observation_time").alias("hour"),
+        "temperature", "precipitation", "wind_speed")
+    return least_per_key(rows, ["latitude", "longitude", "hour"], ["temperature", "precipitation", "wind_speed"])
+
+
+def status_hourly_weather(status: DataFrame, registry: DataFrame, flattened: DataFrame,
+                          tolerance: float = WEATHER_POINT_TOLERANCE) -> DataFrame:
+    """Each status row with the hourly reading of its snapshot hour at its station's nearest hourly point.
+
+    The point is chosen as in ``weather_asof_status``; the match is an
+    equi-join on (point, hour).  Rows without a station, point or reading
+    keep NULL weather.
+    """
+    readings = hourly_readings(flattened)
+    points = nearest_point(registry, readings, tolerance, site_key="station_id")
+    probe = status.select("station_id", "last_updated", "num_bikes_available",
+                          F.date_trunc("hour", "last_updated").alias("hour")).join(points, "station_id", "left")
+    r = readings.alias("r")
+    joined = probe.alias("p").join(
+        r, (F.col("p.point_lat") == F.col("r.latitude")) & (F.col("p.point_lon") == F.col("r.longitude"))
+        & (F.col("p.hour") == F.col("r.hour")), "left")
+    return joined.select(
+        "p.station_id", "p.last_updated", "p.num_bikes_available",
+        F.col("r.latitude").alias("weather_lat"), F.col("r.longitude").alias("weather_lng"),
+        F.col("r.hour").alias("weather_hour"), "r.temperature", "r.precipitation", "r.wind_speed")
+
+
 def weather_daily_summary(weather: DataFrame) -> DataFrame:
     """Per grid point and day: readings, temperature range and mean, total rain, peak wind."""
     return weather.groupBy("latitude", "longitude", "dt").agg(
@@ -339,6 +373,12 @@ def run_weather_asof_status(spark, tables_dir):
                                silver.clean_weather(t.weather_current))
 
 
+def run_status_hourly_weather(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return status_hourly_weather(silver.clean_status(t.status_polls), t.station_registry,
+                                 silver.flatten_hourly_weather(t.weather_hourly))
+
+
 def run_weather_daily_summary(spark, tables_dir):
     return weather_daily_summary(silver.clean_weather(_tables(spark, tables_dir).weather_current))
 
