@@ -152,10 +152,12 @@ def read_station_export(spark: SparkSession, path: str, typed: bool = True) -> D
 # ---------------------------------------------------------------- status days
 
 def status_before(polls: DataFrame, instant: str) -> DataFrame:
+    """Status documents polled before ``instant`` (UTC), by the stamp in their file name."""
     return polls.where(stamp_instant("file_name") < F.lit(instant).cast("timestamp"))
 
 
 def status_from(polls: DataFrame, instant: str) -> DataFrame:
+    """Status documents polled at or after ``instant`` (UTC), by the stamp in their file name."""
     return polls.where(stamp_instant("file_name") >= F.lit(instant).cast("timestamp"))
 
 
