@@ -98,3 +98,11 @@ def test_episode_windows_split_each_station_by_day(tables):
     assert row_windows
     for line in row_windows:
         assert re.search(r"windowspecdefinition\(k#\d+, day#\d+, t#\d+", line), line
+
+
+def test_trip_copies_collapse_before_the_shuffle(tables):
+    plan = plan_text(silver.clean_trips(tables.trip_records))
+    assert "row_number(), 1, Partial" in plan and "row_number(), 1, Final" in plan
+    partial_at = plan.index("row_number(), 1, Partial")
+    exchange_at = plan.index("Exchange hashpartitioning(ride_id")
+    assert exchange_at < partial_at, "the partial limit sits below (before) the shuffle"
