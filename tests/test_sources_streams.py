@@ -40,7 +40,7 @@ def test_read_trip_archives_binds_by_header(spark, scratch):
     reordered = ",".join(reversed(schemas.TRIP_TEXT_COLUMNS))
     line = ",".join(reversed(trip_line("r2").split(",")))
     write_zip(f"{scratch}/202401-tripdata.zip", {
-        "202401-tripdata_1.csv": HEADER + "\n" + trip_line("r1", sid="") + "\n",
+        "202401-tripdata_1.csv": "\ufeff" + HEADER + "\n" + trip_line("r1", sid="") + "\n",
         "sub/202401-tripdata_2.csv": reordered + "\n" + line + "\n",
         "__MACOSX/._202401-tripdata_1.csv": "junk",
         "notes.txt": "not a member"})
@@ -77,9 +77,14 @@ def test_json_documents_and_manifest(spark, scratch):
     docs = files.read_json_documents(spark, f"{scratch}/status", schemas.STATUS_DOCUMENT)
     rows = silver.clean_status(docs).collect()
     assert [(r["station_id"], r["num_bikes_available"]) for r in rows] == [("a", 1)]
-    landed = files.land_snapshots(spark, f"{scratch}/status", "status").first()
-    assert landed["file_name"] == "status_20240102_000100.json"
-    assert landed["polled_at"].isoformat() == "2024-01-02T00:01:00"
+    landed = files.land_snapshots(spark, f"{scratch}/status", "status")
+    assert landed.count() == 1, "one row per landed file, its whole text as the payload"
+    first = landed.first()
+    assert first["file_name"] == "status_20240102_000100.json"
+    assert first["polled_at"].isoformat() == "2024-01-02T00:01:00"
+    schema = schemas.STATUS_DOCUMENT
+    parsed = files.parse_snapshots(landed, type(schema)([f for f in schema.fields if f.name not in ("file_name", "region_id")]))
+    assert parsed.first()["data"]["stations"][0]["station_id"] == "a"
     listing = files.file_manifest(spark, scratch, "*.json").collect()
     assert len(listing) == 1 and listing[0]["size_bytes"] > 0
 

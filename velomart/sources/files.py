@@ -67,12 +67,22 @@ def file_manifest(spark: SparkSession, path: str, glob: str | None = None) -> Da
 
 def land_snapshots(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """Raw snapshot files kept verbatim: feed, file name, poll time from the name, and payload text."""
-    raw = spark.read.option("wholetext", True).text(path)
+    raw = spark.read.text(path, wholetext=True)
     return raw.select(
         F.lit(feed).alias("feed"), F.col("_metadata.file_name").alias("file_name"),
         stamp_instant(F.col("_metadata.file_name")).alias("polled_at"), F.col("value").alias("payload"))
 
 
+def parse_snapshots(landed: DataFrame, schema: StructType) -> DataFrame:
+    """Documents parsed from landed snapshot payloads, with their file name and poll time.
+
+    A payload that does not parse under ``schema`` fails the read instead of
+    becoming a row of NULLs.
+    """
+    doc = F.from_json("payload", schema, {"mode": "FAILFAST"})
+    return landed.select("file_name", "polled_at", doc.alias("doc")).select("file_name", "polled_at", "doc.*")
+
+
 _MEMBER = re.compile(r"(?:^|/)([^/]+?)(?:_(\d+))?\.csv$", re.IGNORECASE)
 
 
@@ -104,7 +114,7 @@ def _archive_rows(columns: list[str], members: str):
                     for name in archive_members(archive.namelist(), members):
                         with archive.open(name) as handle:
                             chunks = pd.read_csv(
-                                io.TextIOWrapper(handle, encoding="utf-8"), dtype=str,
+                                io.TextIOWrapper(handle, encoding="utf-8-sig"), dtype=str,
                                 keep_default_na=False, na_values=[""], chunksize=ARCHIVE_CHUNK_ROWS)
                             for chunk in chunks:
                                 out = pd.DataFrame({c: chunk[c] if c in chunk.columns else None
