@@ -151,3 +151,27 @@ def test_hourly_refresh_writes_verdicts_before_failing(spark, data_root, scratch
         jobs.hourly_station_refresh(spark, t, f"{scratch}/wh", T(2024, 6, 1))
     verdicts = VersionedTable(spark, f"{scratch}/wh/gold/check_verdicts").read()
     assert verdicts.count() == 6 and verdicts.where("not passed").count() == 1
+
+
+def test_staging_reload_twice_gives_same_counts(spark, data_root, scratch):
+    from velomart.plans import incremental
+    t = LandedTables(spark, f"{data_root}/sf0.001")
+    incremental.write_silver(spark, t, f"{scratch}/silver")
+    first = sorted(map(tuple, incremental.load_staging_tables(spark, f"{scratch}/silver", f"{scratch}/stg").collect()))
+    second = sorted(map(tuple, incremental.load_staging_tables(spark, f"{scratch}/silver", f"{scratch}/stg").collect()))
+    assert first == second
+    status = VersionedTable(spark, f"{scratch}/stg/stg_status_raw").read()
+    assert "dt" in status.columns and status.count() == dict((r[0], r[1]) for r in first)["stg_status_raw"]
+
+
+def test_hourly_refresh_rerun_changes_nothing(spark, data_root, scratch):
+    t = LandedTables(spark, f"{data_root}/sf0.001")
+    run_at = T(2024, 6, 1)
+    first = sorted(map(tuple, jobs.hourly_station_refresh(spark, t, f"{scratch}/wh", run_at).collect()))
+    dim = sorted(map(tuple, VersionedTable(spark, f"{scratch}/wh/gold/dim_stations").read().collect()), key=repr)
+    fact = VersionedTable(spark, f"{scratch}/wh/gold/fct_station_status").read().count()
+    second = sorted(map(tuple, jobs.hourly_station_refresh(spark, t, f"{scratch}/wh", run_at).collect()))
+    assert first == second
+    assert sorted(map(tuple, VersionedTable(spark, f"{scratch}/wh/gold/dim_stations").read().collect()),
+                  key=repr) == dim
+    assert VersionedTable(spark, f"{scratch}/wh/gold/fct_station_status").read().count() == fact

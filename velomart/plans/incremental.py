@@ -141,12 +141,21 @@ def extract_station_changes(spark: SparkSession, registry: DataFrame, cursors: C
     return path
 
 
-def read_station_export(spark: SparkSession, path: str, typed: bool = True) -> DataFrame:
-    """Read an exported station batch back, typed, or as text with its file name."""
-    if typed:
-        return read_csv_export(spark, path, schemas.STATION_REGISTRY)
-    text = read_csv_export(spark, path, schemas.STATION_EXPORT_TEXT)
-    return text.withColumn("file_name", F.lit(path.rstrip("/").rsplit("/", 1)[-1]))
+def read_station_export(spark: SparkSession, path: str) -> DataFrame:
+    """Read one exported station batch back, typed like the registry."""
+    return read_csv_export(spark, path, schemas.STATION_REGISTRY)
+
+
+def read_station_exports(spark: SparkSession, export_dir: str) -> DataFrame | None:
+    """Every station batch exported so far under ``export_dir``, as text with its batch file name.
+
+    None when nothing has been exported yet.
+    """
+    if not path_exists(spark, export_dir):
+        return None
+    text = read_csv_export(spark, f"{export_dir.rstrip('/')}/stations_*.csv", schemas.STATION_EXPORT_TEXT)
+    batch = F.regexp_extract(F.col("_metadata.file_path"), r"/(stations_[0-9]{8}_[0-9]{6}\.csv)/", 1)
+    return text.select(*schemas.STATION_EXPORT_TEXT.fieldNames(), batch.alias("file_name"))
 
 
 # ---------------------------------------------------------------- status days

@@ -45,11 +45,13 @@ def hourly_station_refresh(spark: SparkSession, t: LandedTables, warehouse: str,
     registry_table.write(synced)
 
     cursors = incremental.CursorTable(spark, f"{warehouse}/cursors", seed=t.load_cursors)
-    exported = incremental.extract_station_changes(
-        spark, registry_table.read(schemas.STATION_REGISTRY), cursors, f"{warehouse}/bronze/stations")
+    export_dir = f"{warehouse}/bronze/stations"
+    incremental.extract_station_changes(spark, registry_table.read(schemas.STATION_REGISTRY), cursors, export_dir)
+    # Silver stations come from every exported batch so far, not only this run's, so a rerun rebuilds the same table.
     changes = t.station_changes
-    if exported is not None:
-        changes = changes.unionByName(incremental.read_station_export(spark, exported, typed=False))
+    exports = incremental.read_station_exports(spark, export_dir)
+    if exports is not None:
+        changes = changes.unionByName(exports)
 
     silver_root = f"{warehouse}/silver"
     stations_table = VersionedTable(spark, f"{silver_root}/stations")
