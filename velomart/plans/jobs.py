@@ -2,8 +2,9 @@
 
 Each job is one Spark application over a warehouse folder laid out as
 ``registry/``, ``cursors/``, ``bronze/stations/``, ``silver/<table>``,
-``gold/<mart>``.  Every write is either a new version, an append by new keys
-or a whole replacement, so rerunning a job after a failure is safe.
+``gold/<mart>``.  Every write is either a committed new version or an append
+of keys not yet stored, so rerunning a job after a failure is safe and a
+rerun over the same input leaves every table as it was.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ def hourly_station_refresh(spark: SparkSession, t: LandedTables, warehouse: str,
     if registry is None:
         registry = t.station_registry
     synced, rejected = incremental.sync_station_registry(registry, t.station_feed, run_at)
-    rejected.write.mode("append").parquet(f"{warehouse}/rejected_documents")
+    append_new_keys(spark, rejected, f"{warehouse}/rejected_documents", ["file_name"], partition_col=None)
     registry_table.write(synced)
 
     cursors = incremental.CursorTable(spark, f"{warehouse}/cursors", seed=t.load_cursors)
