@@ -175,3 +175,21 @@ def test_hourly_refresh_rerun_changes_nothing(spark, data_root, scratch):
     assert sorted(map(tuple, VersionedTable(spark, f"{scratch}/wh/gold/dim_stations").read().collect()),
                   key=repr) == dim
     assert VersionedTable(spark, f"{scratch}/wh/gold/fct_station_status").read().count() == fact
+
+
+def test_current_station_version_matches_clean_stations(spark, data_root):
+    from velomart.plans import silver
+    t = LandedTables(spark, f"{data_root}/odd")
+    current = reports.station_versions(t.station_changes).where("is_current").select(
+        "station_id", "name", "lat", "lon", "capacity", "valid_from")
+    latest = silver.clean_stations(t.station_changes).where("updated_at is not null").select(
+        "station_id", "name", "lat", "lon", "capacity", "updated_at")
+    assert latest.count() > 0
+    assert sorted(map(tuple, current.collect()), key=repr) == sorted(map(tuple, latest.collect()), key=repr)
+    from pyspark.sql import functions as F
+    intervals = reports.station_versions(t.station_changes)
+    a, b = intervals.alias("a"), intervals.alias("b")
+    overlaps = a.join(b, (F.col("a.station_id") == F.col("b.station_id"))
+                      & (F.col("a.valid_from") < F.col("b.valid_from"))
+                      & (F.col("a.valid_to").isNull() | (F.col("a.valid_to") > F.col("b.valid_from"))))
+    assert overlaps.count() == 0
