@@ -95,7 +95,7 @@ def test_matches_reference_sql(spark, data_root, name, scale):
 
 
 # Queries whose interesting rows only appear at the larger scale.
-LARGER_SCALE = ["status_hourly_weather"]
+LARGER_SCALE = ["status_hourly_weather", "int_status_enriched", "fct_station_status"]
 
 
 @pytest.mark.parametrize("name", LARGER_SCALE)
