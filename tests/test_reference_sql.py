@@ -95,7 +95,8 @@ def test_matches_reference_sql(spark, data_root, name, scale):
 
 
 # Queries whose interesting rows only appear at the larger scale.
-LARGER_SCALE = ["status_hourly_weather", "int_status_enriched", "fct_station_status"]
+LARGER_SCALE = ["status_hourly_weather", "int_status_enriched", "fct_station_status", "sync_station_registry",
+                "feed_document_checks", "registry_feed_drift"]
 
 
 @pytest.mark.parametrize("name", LARGER_SCALE)
