@@ -193,3 +193,11 @@ def test_current_station_version_matches_clean_stations(spark, data_root):
                       & (F.col("a.valid_from") < F.col("b.valid_from"))
                       & (F.col("a.valid_to").isNull() | (F.col("a.valid_to") > F.col("b.valid_from"))))
     assert overlaps.count() == 0
+
+
+def test_command_line_runs_the_monthly_job(spark, data_root, scratch):
+    from velomart.__main__ import main
+    assert main(["monthly", "--tables", f"{data_root}/sf0.001", "--warehouse", f"{scratch}/wh",
+                 "--months", "202401", "--members", "first"]) == 0
+    mart = VersionedTable(spark, f"{scratch}/wh/gold/fct_trips_monthly").read()
+    assert mart.count() > 0
