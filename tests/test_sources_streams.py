@@ -206,3 +206,34 @@ def test_inferring_csv_guesses_types(spark, scratch):
         f.write("a,b\n1,x\n2,y\n")
     df = files.read_csv_inferred(spark, f"{scratch}/t.csv")
     assert dict(df.dtypes) == {"a": "int", "b": "string"}
+
+
+def test_window_stream_survives_a_crash_between_sums_and_silver(spark, data_root, scratch, monkeypatch):
+    from pyspark.sql import functions as F
+    polls = spark.read.schema(schemas.STATUS_DOCUMENT).parquet(
+        os.path.join(data_root, "sf0.001", "status_polls.parquet"))
+    table = landed_polls(data_root)
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    land(table.slice(0, 12), f"{landing}/part0.parquet")
+    land(table.slice(12), f"{landing}/part1.parquet")
+    args = (spark, landing, f"{scratch}/silver", f"{scratch}/windows", f"{scratch}/ck")
+    real_append = state.append_days
+    calls = {"n": 0}
+
+    def crash_once(df, path, partition_col="dt"):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("simulated crash after the window sums were committed")
+        return real_append(df, path, partition_col)
+    monkeypatch.setattr(state, "append_days", crash_once)
+    with pytest.raises(Exception):
+        state.stream_hourly_windows(*args, files_per_batch=1)
+    monkeypatch.setattr(state, "append_days", real_append)
+    windows = state.stream_hourly_windows(*args, files_per_batch=1)
+    clean = silver.clean_status(polls)
+    expected = clean.groupBy("station_id", F.date_trunc("hour", "last_updated").alias("window_start")).agg(
+        F.count(F.lit(1)).alias("reports"), F.min("num_docks_available").alias("min_docks"))
+    got = windows.select("station_id", "window_start", "reports", "min_docks")
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).count() == 0

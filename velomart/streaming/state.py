@@ -2,13 +2,18 @@
 
 Both tables use a stored table as their state.  Hourly windows are kept as
 append-only partial sums (reports, bike sum, bike count, least docks) of the
-status rows each batch adds, partitioned by day; reading merges them, so a
-late document only appends and nothing is ever rewritten.  The latest-status
-table is one row per station and is committed as a new version each batch.
+status rows each batch adds; reading merges them, so a late document only
+appends and nothing is ever rewritten.  Each batch's sums are written before
+its rows reach silver and are committed once per batch id, so a batch replayed
+after a crash finds the same new rows, sees its sums committed, and counts
+nothing twice.  The latest-status table is one row per station and is
+committed as a new version each batch.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +28,7 @@ from velomart.streaming.ingest import STATUS_KEYS, landed_stream, landed_table,
 WINDOW_STATE = ("station_id string, window_start timestamp, reports bigint, bikes_sum bigint, "
                 "bikes_n bigint, min_docks int, day date")
 WINDOW_COLUMNS = ["station_id", "window_start", "reports", "bikes_sum", "bikes_n", "min_docks", "day"]
+PART_MANIFEST = "batch bigint, attempt string"
 
 
 def _window_partials(rows: DataFrame) -> DataFrame:
@@ -35,16 +41,51 @@ def _window_partials(rows: DataFrame) -> DataFrame:
     ).withColumn("day", F.to_date("window_start"))
 
 
+class BatchParts:
+    """Per-batch parts of a table, each committed once in a manifest of (batch, attempt).
+
+    Parts live under ``parts/batch=<id>/attempt=<uuid>``; only committed
+    attempts are read, so an attempt cut short by a crash is simply ignored.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.manifest_path = f"{self.root}/manifest"
+
+    def _manifest(self) -> DataFrame | None:
+        return read_table(self.spark, self.manifest_path, PART_MANIFEST)
+
+    def committed(self, batch_id: int) -> bool:
+        manifest = self._manifest()
+        return manifest is not None and not manifest.where(F.col("batch") == batch_id).isEmpty()
+
+    def add(self, batch_id: int, part: DataFrame) -> None:
+        attempt = "a" + uuid.uuid4().hex[:12]
+        part.write.mode("errorifexists").parquet(f"{self.root}/parts/batch={batch_id}/attempt={attempt}")
+        entry = self.spark.createDataFrame([(batch_id, attempt)], PART_MANIFEST)
+        entry.coalesce(1).write.mode("append").parquet(self.manifest_path)
+
+    def read(self) -> DataFrame | None:
+        manifest = self._manifest()
+        if manifest is None:
+            return None
+        parts = self.spark.read.parquet(f"{self.root}/parts")
+        return parts.join(manifest, ["batch", "attempt"], "left_semi").drop("batch", "attempt")
+
+
 def hourly_window_batches(silver_path: str, windows_path: str):
-    """A micro-batch handler: clean, keep only new status keys, append their hourly partial sums."""
-    def each(batch: DataFrame, _epoch: int) -> None:
+    """A micro-batch handler: clean, keep only new status keys, record their hourly sums, then store them."""
+    def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         cleaned = silver.clean_status(batch)
         stored = read_table(spark, silver_path, schemas.SILVER_STATUS)
-        # Materialised before anything is written, so the rows added are fixed.
-        fresh = new_keys_only(cleaned, stored, STATUS_KEYS, "dt").checkpoint()
+        # The new rows are a pure function of the batch and of silver, which changes only at the end.
+        fresh = new_keys_only(cleaned, stored, STATUS_KEYS, "dt")
+        parts = BatchParts(spark, windows_path)
+        if not parts.committed(batch_id):
+            parts.add(batch_id, _window_partials(fresh).select(*WINDOW_COLUMNS))
         append_days(fresh, silver_path)
-        append_days(_window_partials(fresh).select(*WINDOW_COLUMNS), windows_path, "day")
     return each
 
 
@@ -93,7 +134,7 @@ def stream_hourly_windows(spark: SparkSession, landing: str, silver_path: str, w
                           ) -> DataFrame:
     stream = landed_stream(spark, landing, schemas.STATUS_DOCUMENT, "parquet", glob, files_per_batch)
     run_to_end(stream, hourly_window_batches(silver_path, windows_path), checkpoint)
-    stored = read_table(spark, windows_path)
+    stored = BatchParts(spark, windows_path).read()
     if stored is None:
         return hourly_windows(spark.createDataFrame([], WINDOW_STATE))
     return hourly_windows(stored)
