@@ -23,6 +23,7 @@ def _session() -> SparkSession:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run one job from the command line; returns the process exit status."""
     parser = argparse.ArgumentParser(prog="velomart", description=__doc__)
     jobs = parser.add_subparsers(dest="job", required=True)
 

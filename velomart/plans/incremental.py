@@ -93,9 +93,11 @@ class CursorTable:
             self.table.write(initial.select("table_name", "last_load_time"))
 
     def frame(self) -> DataFrame:
+        """All cursors, as of the newest committed version."""
         return self.table.read(schemas.LOAD_CURSORS)
 
     def get(self, name: str) -> _dt.datetime | None:
+        """The cursor of ``name``, or None when it has none."""
         row = self.frame().where(F.col("table_name") == name).select("last_load_time").first()
         return None if row is None else row[0]
 
@@ -108,6 +110,7 @@ class CursorTable:
         return current
 
     def put(self, name: str, value: _dt.datetime) -> None:
+        """Set the cursor of ``name`` by committing a new version of the table."""
         row = self.spark.createDataFrame([(name, value)], schemas.LOAD_CURSORS)
         self.table.write(upsert(self.frame(), row, "table_name"))
 

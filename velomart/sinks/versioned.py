@@ -46,6 +46,7 @@ class VersionedTable:
         return None if row is None else (int(row["version"]), row["path"])
 
     def read(self, schema: StructType | None = None) -> DataFrame | None:
+        """The newest committed version, or None before the first commit."""
         current = self.latest()
         if current is None:
             return None

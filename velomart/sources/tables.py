@@ -19,9 +19,11 @@ class LandedTables:
         self.root = root.rstrip("/")
 
     def path(self, name: str) -> str:
+        """Where the landed table ``name`` lives."""
         return f"{self.root}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
+        """The landed table ``name``, under its declared schema when it has one."""
         schema = schemas.LANDED.get(name)
         reader = self.spark.read
         if schema is not None:

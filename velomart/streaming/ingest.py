@@ -102,12 +102,14 @@ def trip_batches(silver_path: str) -> Callable[[DataFrame, int], None]:
 
 def ingest_status(spark: SparkSession, landing: str, silver_path: str, checkpoint: str,
                   fmt: str = "parquet", glob: str | None = None, files_per_batch: int | None = None) -> None:
+    """Stream every new status document under ``landing`` into silver status, then stop."""
     stream = landed_stream(spark, landing, schemas.STATUS_DOCUMENT, fmt, glob, files_per_batch)
     run_to_end(stream, status_batches(silver_path), checkpoint)
 
 
 def ingest_weather(spark: SparkSession, landing: str, silver_path: str, checkpoint: str,
                    fmt: str = "parquet", glob: str | None = None, files_per_batch: int | None = None) -> None:
+    """Stream every new current-weather reading under ``landing`` into silver weather, then stop."""
     stream = landed_stream(spark, landing, schemas.CURRENT_WEATHER, fmt, glob, files_per_batch)
     run_to_end(stream, weather_batches(silver_path), checkpoint)
 

@@ -57,16 +57,19 @@ class BatchParts:
         return read_table(self.spark, self.manifest_path, PART_MANIFEST)
 
     def committed(self, batch_id: int) -> bool:
+        """Whether a part of ``batch_id`` has been committed."""
         manifest = self._manifest()
         return manifest is not None and not manifest.where(F.col("batch") == batch_id).isEmpty()
 
     def add(self, batch_id: int, part: DataFrame) -> None:
+        """Write ``part`` as a new attempt of ``batch_id`` and commit it."""
         attempt = "a" + uuid.uuid4().hex[:12]
         part.write.mode("errorifexists").parquet(f"{self.root}/parts/batch={batch_id}/attempt={attempt}")
         entry = self.spark.createDataFrame([(batch_id, attempt)], PART_MANIFEST)
         entry.coalesce(1).write.mode("append").parquet(self.manifest_path)
 
     def read(self) -> DataFrame | None:
+        """Every committed part, or None before the first commit."""
         manifest = self._manifest()
         if manifest is None:
             return None
@@ -132,6 +135,7 @@ def latest_status_batches(state_root: str):
 def stream_hourly_windows(spark: SparkSession, landing: str, silver_path: str, windows_path: str,
                           checkpoint: str, glob: str | None = None, files_per_batch: int | None = None
                           ) -> DataFrame:
+    """Stream new status documents into silver and the hourly windows; return the windows so far."""
     stream = landed_stream(spark, landing, schemas.STATUS_DOCUMENT, "parquet", glob, files_per_batch)
     run_to_end(stream, hourly_window_batches(silver_path, windows_path), checkpoint)
     stored = BatchParts(spark, windows_path).read()
@@ -142,6 +146,7 @@ def stream_hourly_windows(spark: SparkSession, landing: str, silver_path: str, w
 
 def stream_latest_status(spark: SparkSession, landing: str, state_root: str, checkpoint: str,
                          glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Stream new status documents into the latest-status table; return it."""
     stream = landed_stream(spark, landing, schemas.STATUS_DOCUMENT, "parquet", glob, files_per_batch)
     run_to_end(stream, latest_status_batches(state_root), checkpoint)
     current = VersionedTable(spark, state_root).read()
