@@ -237,3 +237,13 @@ def test_window_stream_survives_a_crash_between_sums_and_silver(spark, data_root
     got = windows.select("station_id", "window_start", "reports", "min_docks")
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0
+
+
+def test_streams_read_tables_kept_as_folders(spark, data_root, scratch):
+    polls = spark.read.schema(schemas.STATUS_DOCUMENT).parquet(
+        os.path.join(data_root, "sf0.001", "status_polls.parquet"))
+    polls.repartition(3).write.parquet(f"{scratch}/tables/status_polls.parquet")
+    stored = ingest.run_stream_status_ingest(spark, f"{scratch}/tables")
+    expected = silver.clean_status(polls)
+    assert stored.count() == expected.count()
+    assert stored.exceptAll(expected.select(*stored.columns)).count() == 0
