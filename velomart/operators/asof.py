@@ -16,13 +16,30 @@ from pyspark.sql import functions as F
 BUCKET_SECONDS = 3600
 
 
+def next_times(readings: DataFrame, keys: Sequence[str], time_col: str) -> DataFrame:
+    """Readings with ``__until``, the time of the entity's next reading, or NULL for its last.
+
+    The next reading is found inside (entity, day) first; only a day's last
+    reading looks at the first reading of the entity's next day with readings,
+    from a window over one summary row per day.  No task sorts an entity's
+    whole history.
+    """
+    timed = readings.where(F.col(time_col).isNotNull()).withColumn("__day", F.to_date(F.col(time_col)))
+    in_day = Window.partitionBy(*keys, "__day").orderBy(time_col)
+    marked = timed.withColumn("__next_in_day", F.lead(time_col).over(in_day))
+    days = timed.groupBy(*keys, "__day").agg(F.min(time_col).alias("__first"))
+    by_day = Window.partitionBy(*keys).orderBy("__day")
+    days = days.select(*keys, "__day", F.lead("__first").over(by_day).alias("__next_day_first"))
+    joined = marked.join(days, [*keys, "__day"])
+    return joined.withColumn("__until", F.coalesce("__next_in_day", "__next_day_first")) \
+        .drop("__day", "__next_in_day", "__next_day_first")
+
+
 def reading_intervals(readings: DataFrame, keys: Sequence[str], time_col: str,
                       max_age_seconds: int) -> DataFrame:
     """Readings with ``__until`` (next reading's time, or NULL) and one row per covered hour bucket."""
-    w = Window.partitionBy(*keys).orderBy(time_col)
     t = F.unix_seconds(F.col(time_col))
-    nxt = F.lead(time_col).over(w)
-    spans = readings.where(F.col(time_col).isNotNull()).withColumn("__until", nxt)
+    spans = next_times(readings, keys, time_col)
     last_second = F.when(
         F.col("__until").isNull(), t + max_age_seconds
     ).otherwise(F.least(F.unix_seconds("__until"), t + max_age_seconds))
