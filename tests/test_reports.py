@@ -201,3 +201,21 @@ def test_command_line_runs_the_monthly_job(spark, data_root, scratch):
                  "--months", "202401", "--members", "first"]) == 0
     mart = VersionedTable(spark, f"{scratch}/wh/gold/fct_trips_monthly").read()
     assert mart.count() > 0
+
+
+def test_status_hourly_weather_picks_the_snapshot_hour(spark):
+    registry = spark.createDataFrame([("a", "A", 40.50, -74.00, 10, None)], schemas.STATION_REGISTRY)
+    flat = spark.createDataFrame(
+        [(40.5, -74.0, T(2024, 1, 1, 10), 5.0, 0.0, 1.0, dt.date(2024, 1, 1)),
+         (40.5, -74.0, T(2024, 1, 1, 10), 3.0, 0.0, 1.0, dt.date(2024, 1, 1)),   # the same hour from another document
+         (40.5, -74.0, T(2024, 1, 1, 11), None, 0.2, 2.0, dt.date(2024, 1, 1))],
+        "latitude double, longitude double, observation_time timestamp, temperature double, "
+        "precipitation double, wind_speed double, dt date")
+    status = silver_status(spark, [("a", 1, 1, T(2024, 1, 1, 10), T(2024, 1, 1, 10, 59)),
+                                   ("a", 1, 1, T(2024, 1, 1, 11), T(2024, 1, 1, 11, 30)),
+                                   ("a", 1, 1, T(2024, 1, 1, 12), T(2024, 1, 1, 12, 5))])
+    got = {r["last_updated"]: (r["weather_hour"], r["temperature"], r["precipitation"])
+           for r in reports.status_hourly_weather(status, registry, flat).collect()}
+    assert got == {T(2024, 1, 1, 10, 59): (T(2024, 1, 1, 10), 3.0, 0.0),
+                   T(2024, 1, 1, 11, 30): (T(2024, 1, 1, 11), None, 0.2),
+                   T(2024, 1, 1, 12, 5): (None, None, None)}
