@@ -20,6 +20,9 @@ SLICE_BYTES = 4 << 20
 
 _WHITE = np.zeros(256, dtype=bool)
 _WHITE[[0x20, *range(0x09, 0x0E)]] = True
+#: Bytes outside words when punctuation does not belong to them: all of ASCII but letters and digits.
+PUNCTUATION = np.ones(256, dtype=bool)
+PUNCTUATION[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 _RADIX = np.uint64(0x9E3779B97F4A7C15)
@@ -71,11 +74,11 @@ def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
         first = last
 
 
-def word_spans(raw: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Byte start and end of every word: the longest runs without white space within one text."""
+def word_spans(raw: np.ndarray, borders: np.ndarray, between: np.ndarray = _WHITE) -> tuple[np.ndarray, np.ndarray]:
+    """Byte start and end of every word: the longest runs within one text without a byte of ``between``."""
     if not len(raw):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    solid = ~_WHITE[raw]
+    solid = ~between[raw]
     before = np.empty_like(solid)
     before[0] = False
     before[1:] = solid[:-1]
