@@ -9,7 +9,7 @@ Training is backpropagation through time in numpy.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velomart.llm.rows import map_texts
 from velomart.llm.stored import table
-from velomart.llm.words import slices, text_bytes
+from velomart.llm.words import text_bytes
 
 UNKNOWN = "und"
 #: Bytes that the network reads in one go.
@@ -226,32 +227,25 @@ def fit_language_model(docs: DataFrame, texts_per_language: int = 400, max_langu
     return train([r.text.encode() for r in rows], [r.lang for r in rows])
 
 
-def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` for each whole ``text``.
+def identify_language(docs: DataFrame, model: LanguageModel, returned: Iterable[str] = ("doc_id",)) -> DataFrame:
+    """The ``returned`` columns with ``lang_pred`` and ``score`` for each whole ``text``.
 
     A NULL text, or one without a letter of any script, is ``und`` with score 0, as is
-    every text if the model knows no language.  Other columns are ignored; an
-    empty table gives an empty result.
+    every text if the model knows no language.  Repeated rows stay; an empty table gives
+    an empty result.
     """
-    schema = pa.schema([("doc_id", pa.int64()), ("lang_pred", pa.string()), ("score", pa.float64())])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                raw, borders = text_bytes(part.column("text"))
-                if model.languages and len(raw):
-                    odds = model.document_probabilities(raw, borders)
-                    best, score = odds.argmax(axis=1), np.minimum(odds.max(axis=1), 1.0)
-                else:
-                    best, score = np.zeros(part.num_rows, int), np.zeros(part.num_rows)
-                names = [model.languages[b] if s else UNKNOWN for b, s in zip(best, score)]
-                for i in np.flatnonzero(score):
-                    own = raw[borders[i]:borders[i + 1]]
-                    if not _has_letter(own):
-                        names[i], score[i] = UNKNOWN, 0.0
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(names, pa.string()), pa.array(score)],
-                                                 schema=schema)
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, lang_pred string, score double")
+    def predict(part: pa.RecordBatch) -> list[pa.Array]:
+        raw, borders = text_bytes(part.column("text"))
+        if not model.languages or not len(raw):
+            return [pa.array([UNKNOWN] * part.num_rows), pa.array(np.zeros(part.num_rows))]
+        odds = model.document_probabilities(raw, borders)
+        score = np.minimum(odds.max(axis=1), 1.0)
+        for i in np.flatnonzero(score):
+            if not _has_letter(raw[borders[i]:borders[i + 1]]):
+                score[i] = 0.0
+        names = [model.languages[best] if s else UNKNOWN for best, s in zip(odds.argmax(axis=1), score)]
+        return [pa.array(names), pa.array(score)]
+    return map_texts(docs, predict, "lang_pred string, score double", returned)
 
 
 def _has_letter(raw: np.ndarray) -> bool:

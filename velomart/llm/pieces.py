@@ -15,7 +15,7 @@ into words that are encoded alone.  Frequent words are remembered.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -24,9 +24,10 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from velomart.llm.rows import map_texts
 from velomart.llm.stored import table
-from velomart.llm.words import slices
 
 BLANK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
@@ -204,36 +205,29 @@ def read_model(folder: str | None = None) -> bytes:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
-    """``doc_id`` and ``ids``, the token ids of each whole ``text`` with an end id.
+def encode_texts(docs: DataFrame, model: bytes, returned: Iterable[str] = ("doc_id",)) -> DataFrame:
+    """The ``returned`` columns with ``ids``, the token ids of each whole ``text`` and an end id.
 
-    A NULL or empty text has the end id only.  Other columns are dropped; rows are
-    neither merged nor reordered, and an empty table gives an empty result.
+    A NULL or empty text has the end id only.  Rows are neither merged nor reordered, and an
+    empty table gives an empty result.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _table(model).encode
-        for batch in batches:
-            for part in slices(batch, "text"):
-                found = [encode(text or "") for text in part.column("text").to_pylist()]
-                borders = np.cumsum([0, *map(len, found)], dtype=np.int32)
-                ids = pa.ListArray.from_arrays(pa.array(borders), pa.array(np.concatenate(found)))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], names=["doc_id", "ids"])
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids array<int>")
+    def encode(part: pa.RecordBatch) -> list[pa.Array]:
+        found = [_table(model).encode(text or "") for text in part.column("text").to_pylist()]
+        borders = np.cumsum([0, *map(len, found)], dtype=np.int32)
+        return [pa.ListArray.from_arrays(pa.array(borders), pa.array(np.concatenate(found)))]
+    return map_texts(docs, encode, "ids array<int>", returned)
 
 
 def decode_ids(encoded: DataFrame, model: bytes) -> DataFrame:
-    """``doc_id``, ``ids`` and ``text``, the text that the ids stand for; NULL ids give an empty text."""
+    """Add ``text``, the text that ``ids`` stand for; NULL ids give an empty text."""
+    source = encoded.drop("text")
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = _table(model).decode
         for batch in batches:
-            texts = [decode(ids.values.tolist() if ids.is_valid else []) for ids in _lists(batch.column("ids"))]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "ids")), pa.array(texts, pa.string())],
-                                             names=["doc_id", "ids", "text"])
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")
-
-
-def _lists(column: pa.Array):
-    yield from column
+            texts = [decode(ids.values.to_pylist() if ids.is_valid else []) for ids in batch.column("ids")]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "text"])
+    return source.mapInArrow(run, T.StructType([*source.schema, T.StructField("text", T.StringType())]))
 
 
 def run_piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,14 +10,14 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velomart.llm.rows import map_texts
 from velomart.llm.stored import table
-from velomart.llm.words import slices
 
 #: Kinds of findings, in the order that ties are listed in.
 KINDS = ("assign", "access", "hex", "literal")
@@ -116,23 +116,18 @@ def secret_spans(text: str) -> list[tuple[str, int, int]]:
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 
-def find_secrets(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and ``secrets``: kind, start and end of each secret in the whole text.
+def find_secrets(docs: DataFrame, returned: Iterable[str] = ("doc_id",)) -> DataFrame:
+    """The ``returned`` columns with ``secrets``: kind, start and end of each secret in the whole ``text``.
 
-    Positions count characters from 0, ends are exclusive.  A NULL or empty text
-    has an empty list.  Other columns are dropped; repeated rows stay, and an empty
-    table gives an empty result.
+    Positions count characters from 0, ends are exclusive.  A NULL or empty text has an empty
+    list.  Repeated rows stay, and an empty table gives an empty result.
     """
-    span_type = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                found = [[dict(zip(("kind", "start", "end"), span)) for span in secret_spans(text or "")]
-                         for text in part.column("text").to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("text"), pa.array(found, span_type)],
-                                                 names=["doc_id", "text", "secrets"])
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, f"doc_id long, text string, secrets {SPANS}")
+    kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+
+    def scan(part: pa.RecordBatch) -> list[pa.Array]:
+        return [pa.array([[dict(zip(("kind", "start", "end"), span)) for span in secret_spans(text or "")]
+                          for text in part.column("text").to_pylist()], kind)]
+    return map_texts(docs, scan, f"secrets {SPANS}", returned)
 
 
 def redacted(text, secrets):
