@@ -70,7 +70,7 @@ def _writer(folder: str, date: str, file_bytes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         attempt, done = uuid.uuid4().hex, []
-        shard, part, out, count, size = None, 0, None, 0, 0
+        shard, part, out, count, size, refers_to = None, 0, None, 0, 0, None
 
         def close():
             if out:
@@ -79,12 +79,16 @@ def _writer(folder: str, date: str, file_bytes: int):
         for batch in batches:
             for rows in slices(batch, "html"):
                 for row in rows.to_pylist():
+                    if row["refers_to"] is not None:  # announces that the next page is a revisit
+                        refers_to = row["refers_to"]
+                        continue
                     if out is None or row["shard"] != shard or size >= file_bytes:
                         close()
                         part = part + 1 if row["shard"] == shard else 0
                         shard, count, size = row["shard"], 0, 0
                         out = store.open_output_stream(f"{root}/_temporary/{attempt}-{shard}-{part}")
-                    packed = _packed(record(row["page_id"], row["url"], row["html"], row["refers_to"], date))
+                    packed = _packed(record(row["page_id"], row["url"], row["html"], refers_to, date))
+                    refers_to = None
                     out.write(packed)
                     count, size = count + 1, size + len(packed)
         close()
@@ -146,8 +150,9 @@ def write_archives(pages: DataFrame, folder: str, least_payload: int = 0, file_b
     shards = len(set(shard_of.values()))
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(f"{root}/_temporary", recursive=True)
-    written = (rows.join(revisits, "page_id", "left").withColumn("shard", shard)
-               .repartition(shards, "shard").sortWithinPartitions("shard", "page_id")
+    # Revisits travel as rows that sort before their pages, so the HTML is shuffled once and never joined.
+    written = (rows.unionByName(revisits, allowMissingColumns=True).withColumn("shard", shard)
+               .repartition(shards, "shard").sortWithinPartitions("shard", "page_id", F.col("refers_to").asc_nulls_last())
                .mapInArrow(_writer(folder, date, file_bytes), _MANIFEST))
     # The table of written files is complete before any file gets its name.
     listed = work.keep(written, "written")
