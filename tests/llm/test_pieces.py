@@ -6,7 +6,7 @@ import random
 import pytest
 import sentencepiece
 
-from velomart.llm.pieces import PieceTable, decode_ids, encode_texts, read_model, run_piece_round_trip
+from velomart.llm.pieces import Decoder, Encoder, decode_ids, encode_texts, read_model, run_piece_round_trip
 
 
 @pytest.fixture(scope="module")
@@ -16,7 +16,12 @@ def library():
 
 @pytest.fixture(scope="module")
 def pieces():
-    return PieceTable(read_model())
+    return Encoder(read_model())
+
+
+@pytest.fixture(scope="module")
+def decoder():
+    return Decoder(read_model())
 
 
 def odd_texts():
@@ -28,11 +33,11 @@ def odd_texts():
     return texts + ["".join(rng.choices(bits, k=rng.randrange(1, 25))) for _ in range(5000)]
 
 
-def test_matches_library(library, pieces):
+def test_matches_library(library, pieces, decoder):
     for text in odd_texts():
         ids = pieces.encode(text).tolist()
         assert ids == library.encode(text, add_eos=True), repr(text)
-        assert pieces.decode(ids) == library.decode(ids), repr(text)
+        assert decoder.decode(ids) == library.decode(ids), repr(text)
 
 
 def test_matches_library_on_documents(library, pieces, spark, data_root):
@@ -40,11 +45,11 @@ def test_matches_library_on_documents(library, pieces, spark, data_root):
         assert pieces.encode(text).tolist() == library.encode(text, add_eos=True)
 
 
-def test_decodes_any_ids(library, pieces):
+def test_decodes_any_ids(library, decoder):
     rng = random.Random(3)
     for _ in range(3000):
         ids = [rng.choice([rng.randrange(32000), rng.randrange(3, 259)]) for _ in range(rng.randrange(0, 8))]
-        assert pieces.decode(ids) == library.decode(ids), ids
+        assert decoder.decode(ids) == library.decode(ids), ids
 
 
 def test_rows(spark, library, tmp_path):

@@ -32,7 +32,7 @@ from velomart.llm.stored import table
 BLANK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 #: Words remembered by one Python process, twice: when they are full, the ones used since the last time stay.
-REMEMBERED_WORDS = 350_000
+REMEMBERED_WORDS = 300_000
 
 
 class _Words(dict):
@@ -52,27 +52,43 @@ class _Words(dict):
         return found
 
 
-class PieceTable:
-    """Encoder and decoder for one byte-pair model with byte fallback."""
+class Decoder:
+    """Texts of token ids."""
+
+    def __init__(self, model: bytes):
+        pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.bytes_first = pieces.piece_to_id("<0x00>")
+        self.content = [bytes([int(piece[3:5], 16)]) if pieces.is_byte(i)
+                        else b"" if pieces.is_control(i) or pieces.is_unknown(i) else piece.replace(BLANK, " ").encode()
+                        for i, piece in enumerate(map(pieces.id_to_piece, range(pieces.vocab_size())))]
+
+    def decode(self, ids: list[int]) -> str:
+        """The text of some ids, without the blank put before the first word; each invalid byte becomes U+FFFD."""
+        text = b"".join(map(self.content.__getitem__, ids))
+        if text[:1] == b" ":
+            first = next(i for i in ids if self.content[i])
+            if not self.bytes_first <= first < self.bytes_first + 256:
+                text = text[1:]
+        try:
+            return text.decode()
+        except UnicodeDecodeError:
+            return _lenient(text)
+
+
+class Encoder:
+    """Token ids of texts, for one byte-pair model with byte fallback."""
 
     def __init__(self, model: bytes):
         pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-        size = pieces.vocab_size()
         self.bytes_first = pieces.piece_to_id("<0x00>")
         self.end = pieces.eos_id()
-        self.score, self.ids, content = {}, {}, []
-        for i in range(size):
-            piece = pieces.id_to_piece(i)
-            if pieces.is_byte(i):
-                content.append(bytes([int(piece[3:5], 16)]))
-            elif pieces.is_control(i) or pieces.is_unknown(i):
-                content.append(b"")
-            else:
-                self.score[piece], self.ids[piece] = pieces.get_score(i), i
-                content.append(piece.replace(BLANK, " ").encode())
-        self.content = content
+        normal = [i for i in range(pieces.vocab_size())
+                  if not (pieces.is_byte(i) or pieces.is_control(i) or pieces.is_unknown(i))]
+        self.ids = {pieces.id_to_piece(i): i for i in normal}
+        self.score = {piece: pieces.get_score(i) for piece, i in self.ids.items()}
         if any(BLANK in piece.lstrip(BLANK) for piece in self.ids):
             raise ValueError("the model has pieces with a blank inside, so words cannot be encoded alone")
+        self.packed = {piece: np.int32(i).tobytes() for piece, i in self.ids.items()}
         self.automaton = ahocorasick.Automaton()
         for piece in self.ids:
             if len(piece) > 1 and self.merge(piece) == [piece]:
@@ -132,10 +148,17 @@ class PieceTable:
             out += [known] if known is not None else [self.bytes_first + b for b in token.encode()]
         return out
 
+    def _packed(self, tokens: list[str]) -> bytes:
+        """Ids of tokens as int32 bytes."""
+        try:
+            return b"".join([self.packed[token] for token in tokens])
+        except KeyError:
+            return np.array(self._to_ids(tokens), dtype=np.int32).tobytes()
+
     def _encode_word(self, word: str) -> bytes:
         if len(word) > 1 and word[-2:] not in self.neighbours:  # mostly a word and its punctuation
-            return self.words[word[:-1]] + np.array(self._to_ids([word[-1]]), dtype=np.int32).tobytes()
-        return np.array(self._to_ids(self.tokens(BLANK + word)), dtype=np.int32).tobytes()
+            return self.words[word[:-1]] + self._packed([word[-1]])
+        return self._packed(self.tokens(BLANK + word))
 
     def _blanks(self, count: int) -> list[str]:
         """Tokens of a run of blanks: all its merges score alike, so it is eaten from the left in the longest piece."""
@@ -159,28 +182,16 @@ class PieceTable:
                     own = self.words[word]
                     if run:  # the blank before the word belongs to the run unless the word has merged it
                         alone = int(np.frombuffer(own, dtype=np.int32, count=1)[0]) == self.ids[BLANK]
-                        found.append(np.array(self._to_ids(self._blanks(run + alone)), dtype=np.int32).tobytes())
+                        found.append(self._packed(self._blanks(run + alone)))
                         own = own[4:] if alone else own
                     found.append(own)
                     run = 0
                 else:
                     run += 1
             if run:
-                found.append(np.array(self._to_ids(self._blanks(run)), dtype=np.int32).tobytes())
+                found.append(self._packed(self._blanks(run)))
         return np.append(np.frombuffer(b"".join(found), dtype=np.int32), np.int32(self.end))
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of some ids, without the blank put before the first word; each invalid byte becomes U+FFFD."""
-        text = b"".join(map(self.content.__getitem__, ids))
-        if text[:1] == b" ":
-            first = next(i for i in ids if self.content[i])
-            if not self.bytes_first <= first < self.bytes_first + 256:
-                text = text[1:]
-        try:
-            return text.decode()
-        except UnicodeDecodeError:
-            return _lenient(text)
-
 
 def _lenient(text: bytes) -> str:
     out = []
@@ -194,9 +205,14 @@ def _lenient(text: bytes) -> str:
     return "".join(out)
 
 
-@lru_cache(maxsize=2)
-def _table(model: bytes) -> PieceTable:
-    return PieceTable(model)
+@lru_cache(maxsize=1)
+def _encoder(model: bytes) -> Encoder:
+    return Encoder(model)
+
+
+@lru_cache(maxsize=1)
+def _decoder(model: bytes) -> Decoder:
+    return Decoder(model)
 
 
 def read_model(folder: str | None = None) -> bytes:
@@ -212,7 +228,7 @@ def encode_texts(docs: DataFrame, model: bytes, returned: Iterable[str] = ("doc_
     empty table gives an empty result.
     """
     def encode(part: pa.RecordBatch) -> list[pa.Array]:
-        found = [_table(model).encode(text or "") for text in part.column("text").to_pylist()]
+        found = [_encoder(model).encode(text or "") for text in part.column("text").to_pylist()]
         borders = np.cumsum([0, *map(len, found)], dtype=np.int32)
         return [pa.ListArray.from_arrays(pa.array(borders), pa.array(np.concatenate(found)))]
     return map_texts(docs, encode, "ids array<int>", returned)
@@ -223,9 +239,11 @@ def decode_ids(encoded: DataFrame, model: bytes) -> DataFrame:
     source = encoded.drop("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = _table(model).decode
+        decode = _decoder(model).decode
         for batch in batches:
-            texts = [decode(ids.values.to_pylist() if ids.is_valid else []) for ids in batch.column("ids")]
+            ids = batch.column("ids").fill_null([]) if batch.column("ids").null_count else batch.column("ids")
+            borders, ids = ids.offsets.to_numpy(), ids.values.to_numpy(zero_copy_only=False)
+            texts = [decode(ids[a:b].tolist()) for a, b in zip(borders, borders[1:])]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "text"])
     return source.mapInArrow(run, T.StructType([*source.schema, T.StructField("text", T.StringType())]))
 
