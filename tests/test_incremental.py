@@ -4,11 +4,13 @@ Every station, ride, document and reading below is made up for the test.
 """
 
 import datetime as dt
+import re
+import time
 
 import pytest
 
 from velomart import schemas
-from velomart.operators.keyed import upsert
+from velomart.operators.keyed import new_keys_only, upsert
 from velomart.plans import incremental, silver
 from velomart.sinks.files import append_new_keys, read_or_empty, replace_days
 
@@ -192,3 +194,44 @@ def test_versioned_write_survives_a_crash_before_commit(spark, scratch, monkeypa
     assert [r["x"] for r in table.read().collect()] == [1]
     table.write(spark.createDataFrame([(3,)], "x int"))
     assert [r["x"] for r in table.read().collect()] == [3]
+
+
+def test_rows_without_a_time_are_stored_once(spark, scratch):
+    # Reports made up for the test.
+    rows = [("a", dt.datetime(2024, 1, 1), dt.date(2024, 1, 1)), ("a", None, None), (None, dt.datetime(2024, 1, 2), dt.date(2024, 1, 2))]
+    batch = spark.createDataFrame(rows, "station_id string, last_updated timestamp, dt date")
+    for _ in range(3):
+        append_new_keys(spark, batch, f"{scratch}/status", ["station_id", "last_updated"], "dt", schema=batch.schema)
+    assert spark.read.parquet(f"{scratch}/status").count() == 3
+
+
+def test_appends_scan_only_the_days_of_the_batch(spark, scratch):
+    rows = [("a", dt.datetime(2024, 1, d), dt.date(2024, 1, d)) for d in range(1, 29)]
+    stored = spark.createDataFrame(rows, "station_id string, last_updated timestamp, dt date")
+    stored.write.partitionBy("dt").parquet(f"{scratch}/status")
+    target = spark.read.schema(stored.schema).parquet(f"{scratch}/status")
+    fresh = new_keys_only(stored.where("dt = date'2024-01-05'"), target, ["station_id", "last_updated"], "dt")
+    assert fresh.count() == 0
+    filters = re.findall(r"PartitionFilters: \[(.*?)\], PushedFilters", fresh._jdf.queryExecution().executedPlan().toString())
+    assert any("2024-01-05" in f or "19727" in f for f in filters), filters
+
+
+def test_instants_do_not_depend_on_the_local_zone(spark, scratch, monkeypatch):
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        # The clocks go back in New York on 2024-11-03 at 06:00 UTC.
+        times = ["2024-11-03 05:30:00.000001", "2024-11-03 06:30:00.000002"]
+        registry = spark.sql(f"SELECT 's' || id AS station_id, 'n' AS name, 1D AS lat, 1D AS lon, 1 AS capacity, CAST(t AS timestamp) AS updated_at "
+                             f"FROM VALUES (1, '{times[0]}'), (2, '{times[1]}') AS v(id, t)")
+        cursors = incremental.CursorTable(spark, f"{scratch}/cursors")
+        assert incremental.extract_station_changes(spark, registry.where("station_id = 's1'"), cursors, f"{scratch}/out")
+        assert cursors.get("stations") == dt.datetime(2024, 11, 3, 5, 30, 0, 1)
+        second = incremental.extract_station_changes(spark, registry, cursors, f"{scratch}/out")
+        assert incremental.read_station_export(spark, second).select("station_id").collect()[0][0] == "s2"
+        feed = spark.createDataFrame([("f", "r", 1, 1, ([("s9", "n", 1.0, 1.0, 1)],))], schemas.STATION_DOCUMENT)
+        synced, _ = incremental.sync_station_registry(registry, feed, dt.datetime(2024, 6, 1, 12))
+        assert synced.where("station_id = 's9'").selectExpr("string(updated_at)").first()[0] == "2024-06-01 12:00:00"
+    finally:
+        monkeypatch.undo()
+        time.tzset()

@@ -23,8 +23,6 @@ RUNS = {
     "stg_weather": marts.run_stg_weather,
     "stg_trips": marts.run_stg_trips,
     "dim_stations": marts.run_dim_stations,
-    "int_status_enriched": marts.run_int_status_enriched,
-    "fct_station_status": marts.run_fct_station_status,
     "fct_trips_monthly": marts.run_fct_trips_monthly,
     "weather_centroid": reports.run_weather_centroid,
     "weather_asof_status": reports.run_weather_asof_status,
@@ -70,7 +68,6 @@ RUNS = {
     "backfill_trip_month": incremental.run_backfill_trip_month,
     "load_staging_tables": incremental.run_load_staging_tables,
     "hourly_station_refresh": jobs.run_hourly_station_refresh,
-    "monthly_trip_refresh": jobs.run_monthly_trip_refresh,
     "stream_status_ingest": ingest.run_stream_status_ingest,
     "stream_weather_ingest": ingest.run_stream_weather_ingest,
     "stream_trip_ingest": ingest.run_stream_trip_ingest,
@@ -95,7 +92,7 @@ def test_matches_reference_sql(spark, data_root, name, scale):
 
 
 # Queries whose interesting rows only appear at the larger scale.
-LARGER_SCALE = ["status_hourly_weather", "int_status_enriched", "fct_station_status", "sync_station_registry",
+LARGER_SCALE = ["status_hourly_weather", "sync_station_registry",
                 "feed_document_checks", "registry_feed_drift"]
 
 

@@ -4,6 +4,8 @@ Every station, ride, document and reading below is made up for the test.
 """
 
 import datetime as dt
+import io
+import zipfile
 
 import pytest
 
@@ -136,13 +138,48 @@ def test_snapshot_manifest_and_archives_to_load(spark):
 
 def test_monthly_refresh_members_and_missing_months(spark, data_root, scratch):
     t = LandedTables(spark, f"{data_root}/sf0.001")
-    chosen, missing = jobs.chosen_members(t.landed_files, t.trip_records, ["202401", "202405", "202312"], "first")
-    assert sorted(r["member"] for r in chosen.collect()) == ["202401-tripdata_1.csv", "202405-tripdata_1.csv"]
-    assert [r["month"] for r in missing.collect()] == ["202312"]
-    mart = jobs.monthly_trip_refresh(spark, t, f"{scratch}/wh", ["202401"])
-    again = jobs.monthly_trip_refresh(spark, t, f"{scratch}/wh", ["202401"])
+    rows, missing = jobs.month_rows(spark, t, f"{scratch}/raw", ["202401", "202402", "202403", "202405", "202312"], "first")
+    assert {r["source_file"] for r in rows.select("source_file").distinct().collect()} == {
+        "202401-tripdata_1.csv", "202402-tripdata_1.csv", "202405-tripdata_1.csv"}
+    assert sorted(r["month"] for r in missing.collect()) == ["202312", "202403"]
+    mart = jobs.monthly_trip_refresh(spark, t, f"{scratch}/wh", ["202401", "202402"])
+    again = jobs.monthly_trip_refresh(spark, t, f"{scratch}/wh", ["202401", "202402"])
     assert sorted(map(tuple, mart.collect()), key=repr) == sorted(map(tuple, again.collect()), key=repr)
-    assert {r["trip_month"] for r in mart.collect()} <= {1, 2}
+    assert {r["trip_month"] for r in mart.collect()} >= {1, 2}
+
+
+def test_unpacking_archives_twice_adds_nothing(spark, scratch):
+    def packed(members):
+        out = io.BytesIO()
+        with zipfile.ZipFile(out, "w") as archive:
+            for name, text in members.items():
+                archive.writestr(name, text)
+        return bytearray(out.getvalue())
+    # Trips made up for the test.
+    archives = spark.createDataFrame([
+        ("a/202402-tripdata.zip", packed({"202402-tripdata_1.csv": "ride_id,start_station_id\nr1,10.10\nr1,10.10\n",
+                                          "202402-tripdata_2.csv": "start_station_id,ride_id\n,r2\n",
+                                          "__MACOSX/._x.csv": "junk", "notes.txt": "junk"})),
+        ("a/202403-tripdata.zip", bytearray(b"PK broken"))], schemas.TRIP_ARCHIVES)
+    for _ in range(2):
+        raw = jobs.unpack_trip_archives(spark, archives, f"{scratch}/raw")
+        got = sorted(tuple(r) for r in raw.where("source_file IS NOT NULL")
+                     .select("source_file", "ride_id", "start_station_id", "ended_at").collect())
+        assert got == [("202402-tripdata_1.csv", "r1", "10.10", None)] * 2 + [("202402-tripdata_2.csv", "r2", None, None)]
+        assert [r["archive_path"] for r in raw.where("source_file IS NULL").collect()] == ["a/202403-tripdata.zip"]
+
+
+def test_station_version_as_of_each_trip(spark):
+    # Stations and trips made up for the test.
+    versions = spark.createDataFrame([("s", T(2024, 1, 2, 8), None, "first", 1.0, 1.0, 10), ("s", T(2024, 1, 2, 12), None, "second", 1.0, 1.0, 20),
+                                      ("s", T(2024, 1, 9), None, "third", 1.0, 1.0, 30), ("other", T(2024, 1, 1), None, "o", 1.0, 1.0, 1)],
+                                     "station_id string, valid_from timestamp, valid_to timestamp, name string, lat double, lon double, capacity int")
+    trips = spark.createDataFrame([("before", "s", T(2024, 1, 2, 7)), ("at", "s", T(2024, 1, 2, 12)), ("between", "s", T(2024, 1, 2, 11)),
+                                   ("carried", "s", T(2024, 1, 8, 23)), ("last", "s", T(2024, 3, 1)), ("nowhere", None, T(2024, 3, 1)),
+                                   ("timeless", "s", None)], "ride_id string, start_station_id string, started_at timestamp")
+    got = {r["ride_id"]: (r["station_name"], r["capacity"]) for r in reports.trips_with_station_asof(trips, versions).collect()}
+    assert got == {"before": (None, None), "at": ("second", 20), "between": ("first", 10), "carried": ("second", 20),
+                   "last": ("third", 30), "nowhere": (None, None), "timeless": (None, None)}
 
 
 def test_hourly_refresh_writes_verdicts_before_failing(spark, data_root, scratch):

@@ -35,7 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     monthly = jobs.add_parser("monthly", help="load new trip months, append rides, rebuild the trip mart")
     monthly.add_argument("--tables", required=True)
     monthly.add_argument("--warehouse", required=True)
-    monthly.add_argument("--months", nargs="+", default=["202401", "202404", "202405"])
+    monthly.add_argument("--months", nargs="+", default=["202401", "202402", "202404", "202405"])
     monthly.add_argument("--members", choices=["all", "first"], default="all")
 
     stream = jobs.add_parser("ingest", help="ingest landed files of one feed into silver, then stop")

@@ -6,6 +6,7 @@ Python runs per row.  Instants assume a UTC session (see ``velomart.session``).
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -35,12 +36,38 @@ def epoch_instant(c: str | Column) -> Column:
     return F.timestamp_seconds(_col(c))
 
 
+#: A full date with a time of day, an optional fraction and an optional offset.
+DATETIME_TEXT = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?"
+                 r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$")
+
+
 def parse_instant(c: str | Column) -> Column:
-    """Text with an optional fraction and offset as an instant; NULL if unparseable.
+    """Text with a full date and time, an optional fraction and offset, as an instant; else NULL.
 
     Zone-less text is read as UTC wall-clock time.
     """
-    return _col(c).try_cast("timestamp")
+    return F.when(F.trim(_col(c)).rlike(DATETIME_TEXT), _col(c).try_cast("timestamp"))
+
+
+def parse_minute(c: str | Column) -> Column:
+    """``yyyy-MM-ddTHH:mm`` as an instant, read as UTC wall-clock time; NULL for any other text."""
+    return F.when(_col(c).rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}$"), _col(c).try_cast("timestamp"))
+
+
+def utc_instant(value: _dt.datetime) -> Column:
+    """A literal instant; a value without a zone is UTC, whatever the zone of this machine."""
+    return F.timestamp_micros(F.lit(utc_micros(value)))
+
+
+def utc_micros(value: _dt.datetime) -> int:
+    """Microseconds since the epoch; a value without a zone is UTC."""
+    aware = value if value.tzinfo else value.replace(tzinfo=_dt.timezone.utc)
+    return (aware - _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)) // _dt.timedelta(microseconds=1)
+
+
+def from_utc_micros(micros: int | None) -> _dt.datetime | None:
+    """The UTC time without a zone that so many microseconds after the epoch stand for."""
+    return None if micros is None else _dt.datetime(1970, 1, 1) + _dt.timedelta(microseconds=micros)
 
 
 def whole_second_duration(start: str | Column, end: str | Column) -> Column:

@@ -63,17 +63,16 @@ def new_keys_only(batch: DataFrame, target: DataFrame | None, keys: Sequence[str
     """Rows of ``batch`` whose key is not yet in ``target``, NULL matching NULL.
 
     When the key determines ``partition_col`` (as the snapshot time determines
-    the day), only the target partitions the batch touches are compared: a
-    semi join on the partition column lets dynamic partition pruning skip the
-    rest of the stored table.
+    the day), only the target partitions that the batch touches are scanned: the
+    batch's days are read first and become a literal filter, NULL included.
     """
     if target is None:
         return batch
-    stored = target.select(*keys, *([partition_col] if partition_col and partition_col not in keys else []))
     if partition_col:
-        days = batch.select(partition_col).distinct()
-        stored = stored.join(days, partition_col, "left_semi")
-    stored = stored.select(*keys).alias("__t")
+        days = [row[0] for row in batch.select(partition_col).distinct().collect()]
+        touched = F.col(partition_col).isin([day for day in days if day is not None])
+        target = target.where(touched | F.col(partition_col).isNull() if None in days else touched)
+    stored = target.select(*keys).alias("__t")
     return batch.alias("__b").join(stored, null_safe_equal("__b", "__t", keys), "left_anti")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from velomart import schemas
-from velomart.functions import stamp_instant
+from velomart.functions import from_utc_micros, stamp_instant, utc_instant
 from velomart.operators.keyed import first_per_key, new_keys_only, upsert
 from velomart.plans import silver
 from velomart.plans.quality import feed_document_checks, newest_documents
@@ -56,7 +56,7 @@ def sync_station_registry(registry: DataFrame, feed: DataFrame, run_at: _dt.date
     fed = first_per_key(listed, ["station_id"], [F.col("last_updated").desc_nulls_last(),
                                                  F.col("file_name").desc()])
     stamped = fed.select("station_id", "name", "lat", "lon", "capacity",
-                         F.lit(run_at).cast("timestamp").alias("updated_at"))
+                         utc_instant(run_at).alias("updated_at"))
     return upsert(registry, stamped, "station_id"), checks.where(~F.col("valid"))
 
 
@@ -74,9 +74,9 @@ def changes_since(registry: DataFrame, cursor: _dt.datetime | None, high: _dt.da
     """
     if high is None:
         return registry.limit(0)
-    cond = F.col("updated_at") <= F.lit(high).cast("timestamp")
+    cond = F.col("updated_at") <= utc_instant(high)
     if cursor is not None:
-        cond = cond & (F.col("updated_at") > F.lit(cursor).cast("timestamp"))
+        cond = cond & (F.col("updated_at") > utc_instant(cursor))
     else:
         cond = cond & F.col("updated_at").isNotNull()
     return registry.where(cond).orderBy("updated_at")
@@ -98,8 +98,8 @@ class CursorTable:
 
     def get(self, name: str) -> _dt.datetime | None:
         """The cursor of ``name``, or None when it has none."""
-        row = self.frame().where(F.col("table_name") == name).select("last_load_time").first()
-        return None if row is None else row[0]
+        row = self.frame().where(F.col("table_name") == name).select(F.unix_micros("last_load_time")).first()
+        return None if row is None else from_utc_micros(row[0])
 
     def seed(self, name: str) -> _dt.datetime:
         """Return the cursor, recording the epoch first when it is missing."""
@@ -111,7 +111,7 @@ class CursorTable:
 
     def put(self, name: str, value: _dt.datetime) -> None:
         """Set the cursor of ``name`` by committing a new version of the table."""
-        row = self.spark.createDataFrame([(name, value)], schemas.LOAD_CURSORS)
+        row = self.spark.range(1).select(F.lit(name).alias("table_name"), utc_instant(value).alias("last_load_time"))
         self.table.write(upsert(self.frame(), row, "table_name"))
 
 
@@ -126,7 +126,7 @@ def extract_station_changes(spark: SparkSession, registry: DataFrame, cursors: C
     rows again next time, under a new stamp.
     """
     run_at = exported_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    high = registry.agg(F.max("updated_at")).first()[0]
+    high = from_utc_micros(registry.agg(F.max(F.unix_micros("updated_at"))).first()[0])
     cursor = cursors.get(STATIONS_CURSOR)
     batch = changes_since(registry, cursor, high)
     if batch.isEmpty():
@@ -139,8 +139,8 @@ def extract_station_changes(spark: SparkSession, registry: DataFrame, cursors: C
         run_at += _dt.timedelta(seconds=1)
         path = f"{export_dir.rstrip('/')}/stations_{run_at.strftime('%Y%m%d_%H%M%S')}.csv"
     newest = Observation("exported")
-    export_csv(batch.observe(newest, F.max("updated_at").alias("high")), path)
-    cursors.put(STATIONS_CURSOR, newest.get["high"])
+    export_csv(batch.observe(newest, F.max(F.unix_micros("updated_at")).alias("high")), path)
+    cursors.put(STATIONS_CURSOR, from_utc_micros(newest.get["high"]))
     return path
 
 
@@ -276,8 +276,10 @@ def load_staging_tables(spark: SparkSession, silver_root: str, staging_root: str
         else:
             df = VersionedTable(spark, f"{silver_root}/{source}").read()
         observed, counted = observed_count(df, table)
-        VersionedTable(spark, f"{staging_root}/{table}").write(observed, part)
-        loaded.append((table, observation_rows(counted), part is not None))
+        target = VersionedTable(spark, f"{staging_root}/{table}")
+        target.write(observed, part)
+        rows = observation_rows(counted)
+        loaded.append((table, target.read().count() if rows is None else rows, part is not None))
     return spark.createDataFrame(loaded, "table_name string, rows_loaded bigint, partitioned boolean")
 
 

@@ -20,11 +20,14 @@ from velomart.operators.quality import enforce
 from velomart.plans import incremental, landing, marts, silver
 from velomart.plans.quality import mart_checks
 from velomart.session import run_folder, use_utc
-from velomart.sinks.files import append_new_keys, read_or_empty
+from velomart.sinks.files import append_new_keys, read_or_empty, read_table
 from velomart.sinks.versioned import VersionedTable
 from velomart.sources import LandedTables
+from velomart.sources.files import unpack_archives
 
-DEFAULT_MONTHS = ("202401", "202404", "202405")
+DEFAULT_MONTHS = ("202401", "202402", "202404", "202405")
+#: An archive's file name, which holds its month.
+ARCHIVE_FILE = r"(?:^|/)([0-9]{6})-tripdata\.zip$"
 
 
 def hourly_station_refresh(spark: SparkSession, t: LandedTables, warehouse: str,
@@ -84,50 +87,57 @@ def hourly_station_refresh(spark: SparkSession, t: LandedTables, warehouse: str,
     return written
 
 
-def chosen_members(files: DataFrame, raw: DataFrame, months: Sequence[str], members: str = "all"
-                   ) -> tuple[DataFrame, DataFrame]:
-    """The CSV members to load for ``months``, and the requested months that have nothing landed.
+def unpack_trip_archives(spark: SparkSession, archives: DataFrame, raw_path: str) -> DataFrame:
+    """Add the rows of archives not unpacked yet to the raw trip table at ``raw_path``; return the table.
 
-    A month with members in bronze uses them; otherwise its landed archive is
-    read, whose members are the trip rows of that month.  ``first`` keeps the
-    lowest-numbered member of each month.
+    An archive that cannot be opened is reported as a row with nothing but its path.
+    """
+    stored = read_table(spark, raw_path, schemas.UNPACKED_TRIPS)
+    if stored is not None:
+        archives = archives.join(stored.select(F.col("archive_path").alias("path")).distinct(), "path", "left_anti")
+    unpack_archives(archives).write.mode("append").parquet(raw_path)
+    return read_table(spark, raw_path, schemas.UNPACKED_TRIPS)
+
+
+def month_rows(spark: SparkSession, t: LandedTables, raw_path: str, months: Sequence[str], members: str = "all"
+               ) -> tuple[DataFrame, DataFrame]:
+    """Trip rows of the chosen CSV members of ``months``, and the requested months that have none.
+
+    A month with landed members uses them; any other month is unpacked from its archives.
+    ``first`` keeps the lowest-numbered member of each month.
     """
     if members not in ("all", "first"):
         raise ValueError("members must be 'all' or 'first'")
-    spark = files.sparkSession
     wanted = spark.createDataFrame([(m,) for m in months], "month string")
-    landed = landing.landed_members(files).join(wanted, "month", "left_semi")
-    archives = landing.landed_archives(files).join(wanted, "month", "left_semi")
-    from_archives = raw.select(F.col("source_file").alias("member")).distinct().select(
-        "member",
-        F.regexp_extract("member", r"^([0-9]{6})-tripdata_([0-9]+)\.csv$", 1).alias("month"),
-        F.regexp_extract("member", r"^([0-9]{6})-tripdata_([0-9]+)\.csv$", 2).alias("n"),
-    ).where(F.col("month") != "").select(
-        "member", "month", F.col("n").cast("bigint").alias("member_number"))
-    from_archives = from_archives.join(archives.select("month"), "month", "left_semi") \
-        .join(landed.select("month"), "month", "left_anti")
-    chosen = landed.unionByName(from_archives)
+    landed = landing.landed_members(t.landed_files).join(wanted, "month", "left_semi")
+    open_months = wanted.join(landed, "month", "left_anti")
+    month = F.regexp_extract("path", ARCHIVE_FILE, 1)
+    archives = t.trip_archives.withColumn("month", month).join(open_months, "month", "left_semi")
+    unpacked = (unpack_trip_archives(spark, archives, raw_path).where("source_file IS NOT NULL")
+                .withColumn("month", F.regexp_extract("archive_path", ARCHIVE_FILE, 1))
+                .join(open_months, "month", "left_semi"))
+    rows = (t.trip_records.join(landed.select(F.col("member").alias("source_file"), "month"), "source_file")
+            .unionByName(unpacked.drop("archive_path")))
     if members == "first":
-        chosen = chosen.groupBy("month").agg(F.min(F.struct("member_number", "member")).alias("m")) \
-            .select("month", F.col("m.member").alias("member"), F.col("m.member_number"))
-    missing = wanted.join(landed.select("month"), "month", "left_anti") \
-        .join(archives.select("month"), "month", "left_anti")
-    return chosen, missing
+        numbered = rows.withColumn("number", F.regexp_extract("source_file", r"_([0-9]+)\.csv$", 1).try_cast("bigint"))
+        lowest = numbered.groupBy("month").agg(F.min("number").alias("number"))
+        rows = numbered.join(lowest, ["month", "number"], "left_semi").drop("number")
+    missing = open_months.join(unpacked.select("month").distinct(), "month", "left_anti")
+    return rows.drop("month"), missing
 
 
 def monthly_trip_refresh(spark: SparkSession, t: LandedTables, warehouse: str,
                          months: Sequence[str] = DEFAULT_MONTHS, members: str = "all") -> DataFrame:
     """Load the chosen members of ``months``, append new rides to silver, rebuild the monthly mart.
 
-    Requested months with neither bronze members nor an archive are written
-    to ``reports/missing_months``.
+    Requested months with neither landed members nor a readable archive are written to
+    ``reports/missing_months``.
     """
     use_utc(spark)
-    chosen, missing = chosen_members(t.landed_files, t.trip_records, months, members)
+    rows, missing = month_rows(spark, t, f"{warehouse}/bronze/archived_trips", months, members)
     VersionedTable(spark, f"{warehouse}/reports/missing_months").write(missing)
-    rows = t.trip_records.join(chosen.select(F.col("member").alias("source_file")), "source_file", "left_semi")
     silver_trips = f"{warehouse}/silver/trips"
-    append_new_keys(spark, silver.clean_trips(rows), silver_trips, ["ride_id"], "dt",
+    append_new_keys(spark, silver.clean_trips(rows.select(t.trip_records.columns)), silver_trips, ["ride_id"], "dt",
                     prune_by_partition=False, schema=schemas.SILVER_TRIPS)
     trips = read_or_empty(spark, silver_trips, schemas.SILVER_TRIPS)
     mart = VersionedTable(spark, f"{warehouse}/gold/fct_trips_monthly")
@@ -135,6 +145,14 @@ def monthly_trip_refresh(spark: SparkSession, t: LandedTables, warehouse: str,
     return mart.read()
 
 
+def run_unpack_trip_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unpack the landed trip archives into a fresh raw trip table; returns its trip rows."""
+    use_utc(spark)
+    archives = LandedTables(spark, tables_dir).trip_archives
+    raw = unpack_trip_archives(spark, archives, f"{run_folder(spark, 'unpack-archives')}/archived_trips")
+    return raw.where("source_file IS NOT NULL")
+
+
 def run_hourly_station_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hourly job over the landed tables into a fresh warehouse folder; returns the verdicts."""
     use_utc(spark)

@@ -43,9 +43,9 @@ def mart_checks(dim: DataFrame, fct_status: DataFrame, fct_trips: DataFrame) ->
 def feed_document_checks(feed: DataFrame) -> DataFrame:
     """Per station-information document: size, repeated ids, NULL names and ids, and validity."""
     stations = F.col("data.stations")
-    n = F.coalesce(F.size(stations), F.lit(0))
-    null_names = F.coalesce(F.size(F.filter(stations, lambda s: s["name"].isNull())), F.lit(0))
-    null_ids = F.coalesce(F.size(F.filter(stations, lambda s: s["station_id"].isNull())), F.lit(0))
+    n = F.coalesce(F.array_size(stations), F.lit(0))
+    null_names = F.coalesce(F.array_size(F.filter(stations, lambda s: s["name"].isNull())), F.lit(0))
+    null_ids = F.coalesce(F.array_size(F.filter(stations, lambda s: s["station_id"].isNull())), F.lit(0))
     repeated = F.coalesce(repeated_values(stations["station_id"]), F.lit(0))
     checked = feed.select(
         "file_name", "region_id", n.cast("bigint").alias("stations"),
@@ -67,10 +67,10 @@ def out_of_service_counts(polls: DataFrame) -> DataFrame:
 
     per_doc = polls.select(
         "file_name", "region_id", epoch_instant("last_updated").alias("snapshot_time"),
-        F.coalesce(F.size(stations), F.lit(0)).cast("bigint").alias("reports"),
-        F.coalesce(F.size(F.filter(stations, lambda s: F.coalesce(off(s), F.lit(False)))),
+        F.coalesce(F.array_size(stations), F.lit(0)).cast("bigint").alias("reports"),
+        F.coalesce(F.array_size(F.filter(stations, lambda s: F.coalesce(off(s), F.lit(False)))),
                    F.lit(0)).cast("bigint").alias("out_of_service"),
-        F.coalesce(F.size(F.filter(stations, unknown)), F.lit(0)).cast("bigint").alias("unknown_flags"),
+        F.coalesce(F.array_size(F.filter(stations, unknown)), F.lit(0)).cast("bigint").alias("unknown_flags"),
     )
     # A file landed twice is the same document: its measures collapse here, after the arrays are gone.
     return per_doc.dropDuplicates()
@@ -86,7 +86,7 @@ def feed_freshness(polls: DataFrame) -> DataFrame:
 
     docs = polls.select(
         "file_name", "region_id", "last_updated", stamp_instant("file_name").alias("polled_at"),
-        F.coalesce(F.size(F.filter(stations, lambda s: F.coalesce(stale(s), F.lit(False)))),
+        F.coalesce(F.array_size(F.filter(stations, lambda s: F.coalesce(stale(s), F.lit(False)))),
                    F.lit(0)).alias("stale"),
     ).dropDuplicates()
     first_poll = F.min("polled_at").over(Window.partitionBy("region_id", "last_updated"))

@@ -342,18 +342,27 @@ def station_versions(changes: DataFrame) -> DataFrame:
 def trips_with_station_asof(trips: DataFrame, versions: DataFrame) -> DataFrame:
     """Each trip with the version of its start station current at its start time.
 
-    An equi-join on the station id with a range condition; adaptive execution
-    splits a hub's skewed partition on the trip side.
+    Trips and versions of a station and day form one sequence, in which a trip takes the last
+    version before it; the first trips of a day take the last version of earlier days.  The work
+    grows with trips plus versions, and no task holds more than a day of a station.
     """
-    t = trips.select("ride_id", "start_station_id", "started_at").alias("t")
-    v = versions.select("station_id", "valid_from", "valid_to", "name", "capacity").alias("v")
-    cond = ((F.col("t.start_station_id") == F.col("v.station_id"))
-            & (F.col("v.valid_from") <= F.col("t.started_at"))
-            & (F.col("v.valid_to").isNull() | (F.col("v.valid_to") > F.col("t.started_at"))))
-    return t.join(v, cond, "left").select(
-        "t.ride_id", "t.start_station_id", "t.started_at",
-        F.col("v.valid_from").alias("version_from"), F.col("v.name").alias("station_name"),
-        F.col("v.capacity"))
+    t = trips.select("ride_id", "start_station_id", "started_at")
+    version = F.struct(F.col("valid_from").alias("version_from"), F.col("name").alias("station_name"), "capacity")
+    changes = versions.select(F.col("station_id").alias("start_station_id"), F.col("valid_from").alias("started_at"),
+                              version.alias("version"))
+    events = (t.withColumn("is_trip", F.lit(True))
+              .unionByName(changes.withColumn("is_trip", F.lit(False)), allowMissingColumns=True)
+              .withColumn("day", F.to_date("started_at")))
+    in_day = Window.partitionBy("start_station_id", "day").orderBy("started_at", "is_trip")
+    same_day = events.withColumn("version", F.last("version", ignorenulls=True).over(in_day)).where("is_trip")
+    by_day = Window.partitionBy("start_station_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (events.groupBy("start_station_id", "day")
+            .agg(F.max_by("version", F.when(~F.col("is_trip"), F.col("started_at"))).alias("newest"))
+            .withColumn("earlier", F.last("newest", ignorenulls=True).over(by_day)).where("earlier IS NOT NULL"))
+    current = F.coalesce("version", F.when(F.col("started_at").isNotNull(), F.col("earlier")))
+    return (same_day.join(days, ["start_station_id", "day"], "left").withColumn("current", current)
+            .select("ride_id", "start_station_id", "started_at", "current.version_from", "current.station_name",
+                    "current.capacity"))
 
 
 # ---------------------------------------------------------------- jobs

@@ -13,7 +13,9 @@ from velomart import schemas
 from velomart.functions import (
     blank,
     epoch_instant,
+    DATETIME_TEXT,
     parse_instant,
+    parse_minute,
     service_flag,
     whole_second_duration,
 )
@@ -29,8 +31,7 @@ PLACEHOLDER_EPOCH = 86400
 # What a well-formed value of each station-change column looks like, after trimming.
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DATETIME_TEXT = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?"
-                 r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$")
+
 
 
 # ---------------------------------------------------------------- trips
@@ -114,7 +115,7 @@ def current_readings(raw: DataFrame) -> DataFrame:
         F.col("current.temperature_2m").alias("temperature"),
         F.col("current.precipitation").alias("precipitation"),
         F.col("current.wind_speed_10m").alias("wind_speed"),
-        parse_instant(F.col("current.time")).alias("observation_time"),
+        parse_minute(F.col("current.time")).alias("observation_time"),
         F.col("current.time").alias("time_text"),
         "file_name",
     )
@@ -160,7 +161,7 @@ def flatten_hourly_weather(raw: DataFrame) -> DataFrame:
         F.col("hourly.wind_speed_10m").alias("wind_speed"),
     )
     rows = hourly.select("latitude", "longitude", F.inline(zipped))
-    observed = parse_instant("time")
+    observed = parse_minute("time")
     return rows.select(
         "latitude", "longitude", observed.alias("observation_time"),
         "temperature", "precipitation", "wind_speed", F.to_date(observed).alias("dt"),

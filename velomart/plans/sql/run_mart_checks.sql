@@ -1,6 +1,6 @@
 -- The six declared mart checks.
 WITH dim AS (SELECT * FROM {dim_stations} AS d),
-fs AS (SELECT * FROM {fct_station_status} AS f),
+fs AS (SELECT * FROM {stg_status} AS f),
 ft AS (SELECT * FROM {fct_trips_monthly} AS t),
 v AS (
     SELECT 'dim_stations' AS table_name, 'station_id' AS column_name, 'unique' AS check_name,

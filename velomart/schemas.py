@@ -8,6 +8,7 @@ flags are declared as text and normalised later.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BinaryType,
     ArrayType,
     BooleanType,
     DateType,
@@ -123,6 +124,12 @@ LANDED_FILES = _struct(
     ("modified_at", TimestampType()),
 )
 
+TRIP_ARCHIVES = _struct(("path", StringType()), ("content", BinaryType()))
+
+# Trip rows as unpacked from archives; a row with only a path stands for an archive that cannot be opened.
+UNPACKED_TRIPS = _struct(("archive_path", StringType()), ("source_file", StringType()),
+                         *[(c, StringType()) for c in TRIP_TEXT_COLUMNS])
+
 LOAD_CURSORS = _struct(
     ("table_name", StringType()),
     ("last_load_time", TimestampType()),
@@ -139,6 +146,7 @@ LANDED = {
     "trip_records": TRIP_RECORDS,
     "landed_files": LANDED_FILES,
     "load_cursors": LOAD_CURSORS,
+    "trip_archives": TRIP_ARCHIVES,
 }
 
 SILVER_STATIONS = STATION_REGISTRY

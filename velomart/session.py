@@ -25,25 +25,19 @@ def use_utc(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job working tables.
 
-    Taken from ``spark.checkpoint.dir``.  Only when the session names none is
-    one set, next to the warehouse folder, which a cluster keeps on shared
-    storage as well.
+    Taken from ``spark.checkpoint.dir``.  A session on one machine that names none
+    gets one next to its warehouse folder; on a cluster that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
-    try:
-        current = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        current = None
+    current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse").rstrip("/")
-    root = f"{warehouse}/_checkpoints"
-    try:
-        spark.sparkContext.setCheckpointDir(root)
-    except Exception:
-        pass
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    spark.sparkContext.setCheckpointDir(root)
     return root
 
 

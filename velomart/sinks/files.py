@@ -32,13 +32,10 @@ def path_exists(spark: SparkSession, path: str) -> bool | None:
 
 def path_is_dir(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is an existing directory on its file system."""
-    try:
-        jvm = spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hadoop_path)) and bool(fs.getFileStatus(hadoop_path).isDirectory())
-    except Exception:
-        return False
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path)) and bool(fs.getFileStatus(hadoop_path).isDirectory())
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
@@ -111,12 +108,9 @@ def observed_count(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     return df.observe(counted, F.count(F.lit(1)).alias("rows")), counted
 
 
-def observation_rows(counted: Observation) -> int:
-    """The observed row count; zero when adaptive execution pruned an empty plan with its counter."""
-    try:
-        return int(counted.get["rows"])
-    except Exception:
-        return 0
+def observation_rows(counted: Observation) -> int | None:
+    """The observed row count; None when adaptive execution dropped the counter with an empty plan."""
+    return counted.get.get("rows")
 
 
 def export_csv(df: DataFrame, path: str) -> None:

@@ -106,25 +106,50 @@ def archive_members(names: list[str], members: str = "all") -> list[str]:
     return ordered
 
 
+def _member_rows(content: bytes, columns: list[str], members: str) -> Iterator[pd.DataFrame]:
+    """Text rows of the CSV members of one archive, in chunks, with ``source_file``."""
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        for name in archive_members(archive.namelist(), members):
+            with archive.open(name) as handle:
+                chunks = pd.read_csv(
+                    io.TextIOWrapper(handle, encoding="utf-8-sig"), dtype=str,
+                    keep_default_na=False, na_values=[""], chunksize=ARCHIVE_CHUNK_ROWS)
+                for chunk in chunks:
+                    out = pd.DataFrame({c: chunk[c] if c in chunk.columns else None
+                                        for c in columns}, index=chunk.index)
+                    out = out.astype(object).where(out.notna(), None)
+                    out["source_file"] = name.rsplit("/", 1)[-1]
+                    yield out
+
+
 def _archive_rows(columns: list[str], members: str):
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for content in batch["content"]:
-                with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                    for name in archive_members(archive.namelist(), members):
-                        with archive.open(name) as handle:
-                            chunks = pd.read_csv(
-                                io.TextIOWrapper(handle, encoding="utf-8-sig"), dtype=str,
-                                keep_default_na=False, na_values=[""], chunksize=ARCHIVE_CHUNK_ROWS)
-                            for chunk in chunks:
-                                out = pd.DataFrame({c: chunk[c] if c in chunk.columns else None
-                                                    for c in columns}, index=chunk.index)
-                                out = out.astype(object).where(out.notna(), None)
-                                out["source_file"] = name.rsplit("/", 1)[-1]
-                                yield out
+                yield from _member_rows(content, columns, members)
     return parse
 
 
+def unpack_archives(archives: DataFrame) -> DataFrame:
+    """Every trip row of archives given as ``path`` and ``content``, every field as text.
+
+    One task opens an archive, so its compressed bytes must fit into that task's memory.  An archive
+    that is no ZIP file gives one row with nothing but its ``archive_path``.
+    """
+    columns = list(schemas.TRIP_TEXT_COLUMNS)
+    names = schemas.UNPACKED_TRIPS.fieldNames()
+
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                if zipfile.is_zipfile(io.BytesIO(content)):
+                    for rows in _member_rows(content, columns, "all"):
+                        yield rows.assign(archive_path=path)[names]
+                else:
+                    yield pd.DataFrame([[path] + [None] * (len(names) - 1)], columns=names)
+    return archives.select("path", "content").mapInPandas(parse, schemas.UNPACKED_TRIPS)
+
+
 def read_trip_archives(spark: SparkSession, path: str, members: str = "all",
                        glob: str = "*.zip") -> DataFrame:
     """Trip rows from monthly ZIP archives, every field as text, bound by header name.

@@ -115,8 +115,12 @@ def ingest_weather(spark: SparkSession, landing: str, silver_path: str, checkpoi
 
 
 def ingest_trips(spark: SparkSession, landing: str, silver_path: str, checkpoint: str,
-                 fmt: str = "parquet", glob: str | None = None, files_per_batch: int | None = 1) -> None:
-    """Stream trip rows into silver; landed CSV members take ``source_file`` from their file name."""
+                 fmt: str = "parquet", glob: str | None = None, files_per_batch: int | None = None) -> None:
+    """Stream trip rows into silver; landed CSV members take ``source_file`` from their file name.
+
+    All pending files form one batch unless ``files_per_batch`` is set, so that a ride comes from the
+    first file by name.  Smaller batches take files in the order of their modification.
+    """
     if fmt == "csv":
         text = StructType([f for f in schemas.TRIP_RECORDS.fields if f.name != "source_file"])
         stream = landed_stream(spark, landing, text, fmt, glob, files_per_batch)
