@@ -81,7 +81,8 @@ def test_similar_sets_share_a_signature():
             b = np.unique(np.append(b, rng.integers(0, 2**63, max(0, extra), dtype=np.uint64)))
             both = len(np.intersect1d(a, b))
             if 100 * both >= 85 * (len(a) + len(b) - both) and len(a) + len(b) > 2 * both:
-                assert np.intersect1d(signatures(a, like), signatures(b, like)).size
+                common = rng.random(1 << 20) < rng.choice([0, 0.3, 1])
+                assert np.intersect1d(signatures(a, like, common), signatures(b, like, common)).size
 
 
 def test_empty_table(spark):

@@ -10,8 +10,10 @@ in both sets.  The hash of such a subset is a signature; two similar sets always
 share one.
 
 A few partitions more than needed guarantee several shared signatures.  That
-allows each set to leave out as many of its signatures, less one, and it leaves
-out those made of the fewest shingles, which dissimilar sets share by chance.
+allows each set to leave out as many of its signatures, less one.  It leaves out
+those that dissimilar sets often share: made of few shingles, or only of shingles
+known from many documents, such as a notice or a quoted passage.  Which shingles are
+common is learned from a sample; that sample affects the work, never the result.
 """
 
 from __future__ import annotations
@@ -33,8 +35,10 @@ from velomart.llm.words import hashed_words, mix, shingle_set, slices
 #: Cells of a partition; a signature covers all but one of them.
 CELLS = 3
 #: Documents are compared in groups of about this weight: a document weighs its shingles and DOCUMENT_WEIGHT.
-BLOCK_WEIGHT = 60_000
+BLOCK_WEIGHT = 120_000
 DOCUMENT_WEIGHT = 50
+#: Documents from which common shingles are learned, how many of them must hold one, and most shingles kept.
+SAMPLED_DOCUMENTS, COMMON_FROM, MOST_COMMON = 5000, 4, 50_000
 #: A shingle that this many documents of a block share is counted by matrix products.
 COMMON = 48
 
@@ -63,23 +67,27 @@ def _bands(percent: int, bits: int) -> np.ndarray:
     return np.array([*firsts, firsts[-1] * 100 // percent + 1], dtype=np.int64)
 
 
-def signatures(shingles: np.ndarray, like: Similarity) -> np.ndarray:
-    """The signatures of one set; two sets that are similar but not equal share at least one."""
+def signatures(shingles: np.ndarray, like: Similarity, common: np.ndarray | None = None) -> np.ndarray:
+    """The signatures of one set; two sets that are similar but not equal share at least one.
+
+    ``common`` flags common shingles by the first 20 bits of their hash, the same for all sets.
+    """
     size = len(shingles)
     if not size:
         return shingles
     bands = like.bands(size)
     own = int(np.searchsorted(bands, size, side="right")) - 1
-    found = [_band_signatures(shingles, band, like.differences(band, bands)) for band in (own - 1, own) if band >= 0]
+    known = np.zeros(size, dtype=bool) if common is None else common[shingles >> np.uint64(44)]
+    found = [_band_signatures(shingles, band, like.differences(band, bands), known) for band in (own - 1, own) if band >= 0]
     return np.concatenate(found) if found else shingles[:0]
 
 
-def _band_signatures(shingles: np.ndarray, band: int, differences: int) -> np.ndarray:
+def _band_signatures(shingles: np.ndarray, band: int, differences: int, known: np.ndarray) -> np.ndarray:
     if not differences:
         return shingles[:0]  # only equal sets are similar
-    spare = 1 + differences // 12
+    spare = 1 + differences // 6
     partitions = differences // 2 + spare
-    cells = partitions * CELLS
+    cells, size = partitions * CELLS, len(shingles)
     # The high half of the hash picks the cell, so every set cuts the domain alike.
     at = ((shingles >> np.uint64(32)) * np.uint64(cells) >> np.uint64(32)).astype(np.int64)
     # Sorted hashes lie in cell order: a cell's content is a difference of running sums.
@@ -87,7 +95,9 @@ def _band_signatures(shingles: np.ndarray, band: int, differences: int) -> np.nd
     sums = np.zeros(len(shingles) + 1, dtype=np.uint64)
     np.cumsum(mix(shingles), out=sums[1:])
     content = (sums[edges[1:]] - sums[edges[:-1]]).reshape(partitions, CELLS)
-    held = np.diff(edges).reshape(partitions, CELLS)
+    rare = np.append(0, np.cumsum(~known))
+    # A rare shingle weighs more than any number of common ones.
+    held = ((rare[edges[1:]] - rare[edges[:-1]]) * (size + 1) + np.diff(edges)).reshape(partitions, CELLS)
     rest = content.sum(axis=1, dtype=np.uint64, keepdims=True) - content
     count = (held.sum(axis=1, keepdims=True) - held).ravel()
     label = np.arange(cells, dtype=np.uint64) + np.uint64(band << 40)
@@ -113,7 +123,7 @@ def _describe(like: Similarity):
     return run
 
 
-def _sign(like: Similarity):
+def _sign(like: Similarity, common: np.ndarray):
     schema = pa.schema([("signature", pa.int64()), ("doc_id", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,7 +138,7 @@ def _sign(like: Similarity):
                     content = int(mix(shingles).sum(dtype=np.uint64)) << 64 | int(shingles.sum(dtype=np.uint64))
                     if content not in seen:
                         seen.add(content)
-                        found.append(signatures(shingles, like))
+                        found.append(signatures(shingles, like, common))
                         owners.append(i)
                 if found:
                     yield pa.RecordBatch.from_arrays(
@@ -137,6 +147,23 @@ def _sign(like: Similarity):
     return run
 
 
+def _common_shingles(texts: DataFrame, documents: int, like: Similarity) -> np.ndarray:
+    """Flags, by the first 20 bits of the hash, of shingles that many of the sampled documents hold."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                words, borders = hashed_words(part.column("text"))
+                found = [shingle_set(words[a:b], like.words) for a, b in zip(borders, borders[1:])]
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], names=["shingle"])
+    dice = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1e6
+    rows = (texts.where(dice < SAMPLED_DOCUMENTS / max(1, documents)).select("text").mapInArrow(run, "shingle long")
+            .groupBy("shingle").count().where(F.col("count") >= COMMON_FROM)
+            .orderBy(F.desc("count"), "shingle").limit(MOST_COMMON).select("shingle").toArrow())
+    out = np.zeros(1 << 20, dtype=bool)
+    out[rows.column("shingle").to_numpy().astype(np.int64).view(np.uint64) >> np.uint64(44)] = True
+    return out
+
+
 def _shingle_rows(like: Similarity):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -239,7 +266,8 @@ def similar_documents(docs: DataFrame, like: Similarity = Similarity()) -> DataF
 
 def _candidate_groups(texts: DataFrame, copies: DataFrame, like: Similarity, work: Workspace) -> DataFrame:
     """``first_id`` and ``candidate_group`` of all distinct sets that share signatures with another."""
-    signed = texts.mapInArrow(_sign(like), "signature long, doc_id long")
+    common = _common_shingles(texts, copies.count(), like)
+    signed = texts.mapInArrow(_sign(like, common), "signature long, doc_id long")
     hubs = (signed.withColumn("hub", F.expr("min(doc_id) OVER (PARTITION BY signature)"))
             .where("hub < doc_id").select("hub", "doc_id").distinct())
     first = copies.select("doc_id", "first_id")
