@@ -1,6 +1,7 @@
 """Approximate aggregates against exact answers, and the shape of the physical plans."""
 
 import os
+import re
 
 import numpy as np
 import pytest
@@ -108,35 +109,22 @@ def test_trip_copies_collapse_before_the_shuffle(tables):
     assert exchange_at < partial_at, "the partial limit sits below (before) the shuffle"
 
 
-def test_hub_holding_a_third_of_trips_is_split_in_the_asof_join(spark):
-    import datetime as dt
-    # Thresholds scaled down so a test-sized hub counts as skewed and the versions side is not broadcast.
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
-                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    saved = {k: spark.conf.get(k, None) for k in settings}
-    try:
-        for k, v in settings.items():
-            spark.conf.set(k, v)
-        trips = spark.range(30000).select(
-            F.concat(F.lit("r"), F.col("id").cast("string")).alias("ride_id"),
-            F.when(F.col("id") % 3 == 0, F.lit("hub"))
-             .otherwise(F.concat(F.lit("s"), (F.col("id") % 200).cast("string"))).alias("start_station_id"),
-            F.lit(dt.datetime(2024, 1, 1)).cast("timestamp").alias("started_at"))
-        versions = spark.range(201).select(
-            F.when(F.col("id") == 200, F.lit("hub"))
-             .otherwise(F.concat(F.lit("s"), F.col("id").cast("string"))).alias("station_id"),
-            F.lit(dt.datetime(2023, 1, 1)).cast("timestamp").alias("valid_from"),
-            F.lit(None).cast("timestamp").alias("valid_to"), F.lit("N").alias("name"), F.lit(10).alias("capacity"))
-        joined = reports.trips_with_station_asof(trips, versions)
-        rows = joined.collect()
-        assert len(rows) == 30000 and all(r["station_name"] == "N" for r in rows)
-        assert "SortMergeJoin(skew=true)" in plan_text(joined)
-    finally:
-        for k, v in saved.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+def test_hub_holding_a_third_of_trips_is_dealt_by_day_in_the_asof_lookup(spark):
+    # Trips made up for the test: a third start at the hub, spread over 30 days, whose version dates from before them.
+    trips = spark.range(30000).select(
+        F.concat(F.lit("r"), F.col("id").cast("string")).alias("ride_id"),
+        F.when(F.col("id") % 3 == 0, F.lit("hub"))
+         .otherwise(F.concat(F.lit("s"), (F.col("id") % 200).cast("string"))).alias("start_station_id"),
+        F.timestamp_seconds(F.lit(1_704_067_200) + (F.col("id") % 31) * 86_400).alias("started_at"))
+    versions = spark.range(201).select(
+        F.when(F.col("id") == 200, F.lit("hub"))
+         .otherwise(F.concat(F.lit("s"), F.col("id").cast("string"))).alias("station_id"),
+        F.timestamp_seconds(F.lit(1_672_531_200)).alias("valid_from"),
+        F.lit(None).cast("timestamp").alias("valid_to"), F.lit("N").alias("name"), F.lit(10).alias("capacity"))
+    joined = reports.trips_with_station_asof(trips, versions)
+    rows = joined.collect()
+    assert len(rows) == 30000 and all(r["station_name"] == "N" for r in rows)
+    # The window over single trips is cut by station and day; the one by station alone sees a row per day.
+    windows = re.findall(r"windowspecdefinition\((start_station_id#\d+, \w+)#\d+", plan_text(joined))
+    assert any(w.endswith(", day") for w in windows)
+    assert re.search(r"Exchange hashpartitioning\(start_station_id#\d+, day#\d+", plan_text(joined))

@@ -46,12 +46,12 @@ def parse_instant(c: str | Column) -> Column:
 
     Zone-less text is read as UTC wall-clock time.
     """
-    return F.when(F.trim(_col(c)).rlike(DATETIME_TEXT), _col(c).try_cast("timestamp"))
+    return F.regexp_extract(_col(c), DATETIME_TEXT, 0).try_cast("timestamp")
 
 
 def parse_minute(c: str | Column) -> Column:
     """``yyyy-MM-ddTHH:mm`` as an instant, read as UTC wall-clock time; NULL for any other text."""
-    return F.when(_col(c).rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}$"), _col(c).try_cast("timestamp"))
+    return F.regexp_extract(_col(c), r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}$", 0).try_cast("timestamp")
 
 
 def utc_instant(value: _dt.datetime) -> Column:
