@@ -46,7 +46,6 @@ def test_matches_all_cosines(spark):
 def test_many_cells_and_blocks(spark, monkeypatch):
     monkeypatch.setattr(vector_groups, "CELL_SIZE", 60)
     monkeypatch.setattr(vector_groups, "BLOCK", 20)
-    monkeypatch.setattr(vector_groups, "MARGIN", 0.6)
     rows = make_rows(2)
     assert {tuple(r) for r in similar_vectors(spark.createDataFrame(rows, SCHEMA)).collect()} == brute_force(rows)
 

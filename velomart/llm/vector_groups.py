@@ -1,8 +1,10 @@
 """Near duplicates among embeddings: k-means cells, and exact comparison within them.
 
 Spherical k-means puts every vector into the cell of its nearest centroid.  A vector also visits
-the cells whose centroids are almost as near, since a near copy may have fallen on the other side
-of the border.  Within a cell, blocks of vectors are compared by matrix products.
+the cells whose border it is close to, since a near copy may have fallen on the other side.  Of two
+vectors on both sides of a border, one is no further from it than half the angle between them, so
+visits within half the largest angle of a link miss no link.  Within a cell, blocks of vectors are
+compared by matrix products.
 """
 
 from __future__ import annotations
@@ -22,8 +24,8 @@ CELL_SIZE = 4000
 MAX_CELLS = 2048
 #: Vectors from which the centroids are learned.
 TRAINING_VECTORS = 20_000
-#: A vector visits all cells whose cosine is at most so much below that of its own cell.
-MARGIN = 0.2
+#: Vectors whose cosines with all centroids are held at once.
+ASSIGNED = 1000
 #: Residents or visitors of a cell compared in one task.
 BLOCK = 1500
 
@@ -49,18 +51,31 @@ def _units(column: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _assign(centroids: np.ndarray):
+def cells_to_visit(vectors: np.ndarray, centroids: np.ndarray, least: float) -> list[list[int]]:
+    """For each unit vector its own cell, then those with a border within half the angle whose cosine is ``least``."""
+    half = np.sqrt((1 - least) / 2)  # the sine of half that angle
+    found = []
+    for part in np.array_split(vectors, len(vectors) // ASSIGNED + 1):
+        cosines = part @ centroids.T
+        own = cosines.argmax(axis=1)
+        apart = np.sqrt(np.maximum(0, (centroids ** 2).sum(axis=1) + (centroids[own] ** 2).sum(axis=1)[:, None]
+                                   - 2 * centroids[own] @ centroids.T))
+        close = cosines.max(axis=1, keepdims=True) - cosines <= half * apart + 1e-6
+        close[np.arange(len(part)), own] = False
+        found += [[int(cell), *np.flatnonzero(row).tolist()] for cell, row in zip(own, close)]
+    return found
+
+
+def _assign(centroids: np.ndarray, least: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = np.diff(batch.column("embedding").offsets.to_numpy())
             visits = [[0]] * batch.num_rows
             same = np.flatnonzero(sizes == centroids.shape[1])
             if len(same):
-                near = _units(batch.column("embedding").take(pa.array(same))) @ centroids.T
-                order = np.argsort(-near, axis=1, kind="stable")
-                count = (near >= near.max(axis=1, keepdims=True) - MARGIN).sum(axis=1)
-                for i, row, n in zip(same, order, count):
-                    visits[i] = row[:n].tolist()
+                units = _units(batch.column("embedding").take(pa.array(same)))
+                for i, cells in zip(same, cells_to_visit(units, centroids, least)):
+                    visits[i] = cells
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(visits, pa.list_(pa.int32()))],
                                              names=[*batch.schema.names, "cells"])
     return run
@@ -135,7 +150,7 @@ def similar_vectors(embeddings: DataFrame, least: float = 0.93) -> DataFrame:
     ``component_id`` (the smallest ``vec_id`` reachable over links) and ``kept`` (whether it is that one).
     A vector links with nothing if its label is NULL, or if it is NULL, empty, zero, or holds a NULL, NaN or
     infinite component.  Vectors of different lengths do not link.  Equal vectors are compared as one.
-    Links between cells that are far apart can be missed; every link reported is exact.
+    The result is exact: cells only save comparisons.
     """
     work = Workspace(embeddings.sparkSession, "similar-vectors")
     usable = (F.col("label").isNotNull() & (F.size("embedding") > 0)
@@ -145,7 +160,7 @@ def similar_vectors(embeddings: DataFrame, least: float = 0.93) -> DataFrame:
     vectors = every.where(usable)
     firsts = work.keep(vectors.groupBy("label", "embedding")
                        .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")), "distinct")
-    assigned = work.keep(firsts.mapInArrow(_assign(_centroids(firsts)), "label " + dict(firsts.dtypes)["label"]
+    assigned = work.keep(firsts.mapInArrow(_assign(_centroids(firsts), least), "label " + dict(firsts.dtypes)["label"]
                                            + ", embedding array<double>, first_id long, copies long, cells array<int>"), "cells")
     found = work.keep(_blocks(assigned).applyInArrow(_compare(least), "node long, root long, n_links long"), "links")
     grouped = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")), work, "groups")
