@@ -82,7 +82,7 @@ def _assign(centroids: np.ndarray, least: float):
 
 
 def _roots(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Component number of each row and each column of a bipartite graph; columns without links have -1."""
+    """Component number of each row and each column of a bipartite graph in which every column has a link."""
     rows, columns = np.full(linked.shape[0], -1), np.full(linked.shape[1], -1)
     for i in range(len(rows)):
         if rows[i] < 0:
@@ -105,26 +105,26 @@ def _compare(least: float):
         other = np.flatnonzero(~group.column("resident").to_numpy(zero_copy_only=False).astype(bool))
         if not len(resident) or not len(other):
             return schema.empty_table()
-        ids = group.column("first_id").to_numpy()
-        copies = group.column("copies").to_numpy()
+        ids, copies = group.column("first_id").to_numpy(), group.column("copies").to_numpy()
         vectors = _units(group.column("embedding").combine_chunks())
-        linked = vectors[resident] @ vectors[other].T >= least
-        linked &= ids[resident][:, None] != ids[other][None, :]
+        a, b = np.nonzero(vectors[resident] @ vectors[other].T >= least)
+        differ = ids[resident[a]] != ids[other[b]]
+        # Most vectors have no link: go on with those that have one.
+        (resident, a), (other, b) = (np.unique(x[i[differ]], return_inverse=True) for x, i in ((resident, a), (other, b)))
+        if not len(a):
+            return schema.empty_table()
+        linked = np.zeros((len(resident), len(other)), dtype=bool)
+        linked[a, b] = True
         # A resident counts all its links here.  So does the other vector, unless it counts this link in its own cell.
-        cells = group.column("cells").to_pylist()
-        homes = np.array([cells[i][0] for i in other])
+        homes = np.array([cells[0] for cells in group.column("cells").take(pa.array(other)).to_pylist()])
         visited = np.zeros((len(resident), homes.max() + 1), dtype=bool)
-        for i, at in enumerate(resident):
-            mine = [c for c in cells[at] if c <= homes.max()]
-            visited[i, mine] = True
-        links = [linked @ copies[other], copies[resident] @ (linked & ~visited[:, homes])]
-        roots = _roots(linked)
-        nodes = np.concatenate([ids[resident], ids[other]])
-        root = np.concatenate(roots)
-        links = np.concatenate(links)
-        kept = np.flatnonzero((root >= 0) & ((links > 0) | (nodes != ids[resident][root])))
-        return pa.table([pa.array(nodes[kept]), pa.array(ids[resident][root[kept]]), pa.array(links[kept].astype(np.int64))],
-                        schema=schema)
+        for i, cells in enumerate(group.column("cells").take(pa.array(resident)).to_pylist()):
+            visited[i, [c for c in cells if c <= homes.max()]] = True
+        links = np.concatenate([np.bincount(a, copies[other][b]),
+                                np.bincount(b, copies[resident][a] * ~visited[a, homes[b]])]).astype(np.int64)
+        nodes, root = np.concatenate([ids[resident], ids[other]]), ids[resident][np.concatenate(_roots(linked))]
+        kept = np.flatnonzero((links > 0) | (nodes != root))
+        return pa.table([pa.array(nodes[kept]), pa.array(root[kept]), pa.array(links[kept])], schema=schema)
     return run
 
 
