@@ -74,11 +74,13 @@ def hourly_station_refresh(spark: SparkSession, t: LandedTables, warehouse: str,
     gold = {name: VersionedTable(spark, f"{warehouse}/gold/{name}") for name in
             ("dim_stations", "int_status_enriched", "fct_station_status", "fct_trips_monthly", "check_verdicts")}
     gold["dim_stations"].write(marts.dim_stations(stations))
-    gold["int_status_enriched"].write(marts.int_status_enriched(status, stations, weather))
-    gold["fct_station_status"].write(marts.fct_station_status(gold["int_status_enriched"].read()))
+    enriched = marts.int_status_enriched(status, stations, weather)
+    gold["int_status_enriched"].write(enriched, "dt")
+    fact = marts.fct_station_status(gold["int_status_enriched"].read(enriched.schema))
+    gold["fct_station_status"].write(fact, "dt")
     gold["fct_trips_monthly"].write(marts.fct_trips_monthly(trips))
 
-    verdicts = mart_checks(gold["dim_stations"].read(), gold["fct_station_status"].read(),
+    verdicts = mart_checks(gold["dim_stations"].read(), gold["fct_station_status"].read(fact.schema),
                            gold["fct_trips_monthly"].read())
     gold["check_verdicts"].write(verdicts)
     written = gold["check_verdicts"].read(schemas.CHECK_VERDICTS)

@@ -148,14 +148,15 @@ def _enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_int_status_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the enriched status table and save it in a fresh gold folder."""
     gold = f"{run_folder(spark, 'status-enriched')}/gold"
-    return publish_table(_enriched(spark, tables_dir), f"{gold}/int_status_enriched", "int_status_enriched")
+    return publish_table(_enriched(spark, tables_dir), f"{gold}/int_status_enriched", "int_status_enriched", "dt")
 
 
 def run_fct_station_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the status fact from the saved enriched table and save it as well."""
     gold = f"{run_folder(spark, 'station-status')}/gold"
-    enriched = publish_table(_enriched(spark, tables_dir), f"{gold}/int_status_enriched", "int_status_enriched")
-    return publish_table(fct_station_status(enriched), f"{gold}/fct_station_status", "fct_station_status")
+    enriched = publish_table(_enriched(spark, tables_dir), f"{gold}/int_status_enriched", "int_status_enriched", "dt")
+    return publish_table(fct_station_status(enriched), f"{gold}/fct_station_status", "fct_station_status",
+                         "dt")
 
 
 def run_fct_trips_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:

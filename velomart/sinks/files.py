@@ -57,9 +57,12 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return df if df is not None else spark.createDataFrame([], schema)
 
 
-def publish_table(df: DataFrame, path: str, name: str) -> DataFrame:
+def publish_table(df: DataFrame, path: str, name: str, partition_col: str | None = None) -> DataFrame:
     """Save ``df`` as a new table at ``path``, register it as view ``name``, and return the stored table."""
-    df.write.mode("errorifexists").parquet(path)
+    if partition_col:
+        df.hint("rebalance", partition_col).write.mode("errorifexists").partitionBy(partition_col).parquet(path)
+    else:
+        df.write.mode("errorifexists").parquet(path)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     stored.createOrReplaceTempView(name)
     return stored
