@@ -40,6 +40,14 @@ def test_matches_library(library, pieces, decoder):
         assert decoder.decode(ids) == library.decode(ids), repr(text)
 
 
+def test_long_runs_without_blanks(library, pieces, decoder):
+    runs = ["\n", "\t", "7", "12", "00", "😀🚲", "日本語の文章", "漢", "\n\t", "x\n"]
+    for text in [(run * 5000)[:5000] for run in runs] + ["word" + "!" * 5000, "a " + "\n" * 5000 + " b"]:
+        ids = pieces.encode(text).tolist()
+        assert ids == library.encode(text, add_eos=True), repr(text[:10])
+        assert decoder.decode(ids) == text
+
+
 def test_matches_library_on_documents(library, pieces, spark, data_root):
     for text, in spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("text").collect():
         assert pieces.encode(text).tolist() == library.encode(text, add_eos=True)

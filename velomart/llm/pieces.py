@@ -156,8 +156,11 @@ class Encoder:
             return np.array(self._to_ids(tokens), dtype=np.int32).tobytes()
 
     def _encode_word(self, word: str) -> bytes:
-        if len(word) > 1 and word[-2:] not in self.neighbours:  # mostly a word and its punctuation
-            return self.words[word[:-1]] + self._packed([word[-1]])
+        end = len(word)
+        while end > 1 and word[end - 2:end] not in self.neighbours:
+            end -= 1
+        if end < len(word):  # mostly a word and its punctuation
+            return self.words[word[:end]] + self._packed(list(word[end:]))
         return self._packed(self.tokens(BLANK + word))
 
     def _blanks(self, count: int) -> list[str]:
