@@ -24,6 +24,16 @@ def test_finds_exact_and_changed_questions(spark):
     assert got[10, 1][1] == 0 and got[11, 1][1] == 4 and got[13, 2] == (23, 0)
 
 
+def test_finds_questions_full_of_numbers(spark):
+    train = "A train travels 60 km in 2 hours and 90 km in 3 hours. How far in total?"
+    parts = "Please add up all of these lengths now: 3 km, 4 m, 5 cm, 6 mm, 7 miles, 8 feet, 9 inches, 10 meters, 11 yards"
+    docs = [(1, f"Solve this. {train} Write it down."), (2, train.replace("60", "70").replace("hours", "days")),
+            (3, f"We said: {parts} and so on."), (4, "A train travels 60 km in 2 hours and then it stops."),
+            (5, train.replace("90 km", "90 miles"))]
+    got = leaks(spark, [(*d, "x", 1) for d in docs], [(1, train), (2, parts)])
+    assert got == {(1, 1): (18, 0), (2, 1): (18, 2), (3, 2): (26, 0)}
+
+
 def test_empty_tables(spark):
     assert leaks(spark, []) == {}
     assert leaks(spark, [(1, QUESTION, "x", 1)], [(None, None)]) == {}

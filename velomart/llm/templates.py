@@ -2,8 +2,9 @@
 
 Texts become templates: numbers, names in the middle of a sentence, and units after
 a number are replaced by a placeholder of their type.  Windows of template words are
-joined by hash.  A row of matching windows is a leak if every slot of the question is
-filled consistently: one value of the question always became the same value in the document.
+joined by hash.  Windows with few plain words are too common for that; the words between
+the other windows are compared one by one.  A run of matching words is a leak if every slot of
+the question is filled consistently: one value always became the same value in the document.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from velomart.llm.words import PUNCTUATION, hash_words, mix, slices, text_bytes,
 
 #: Words in a window; a shorter question has no window and is never found.
 WINDOW = 8
-#: Words of a window that must not be placeholders.
+#: Words of a joined window that must not be placeholders.
 PLAIN_WORDS = 4
 #: Consecutive words that make a leak; of a shorter question, all of them.
 LEAK_WORDS = 13
@@ -74,40 +75,59 @@ def template_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return words, np.where(kinds == _WORD, np.uint64(0), filled), kinds, np.searchsorted(text[heads], np.arange(1, len(borders) + 1))
 
 
-def windows(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of every window with enough plain words: its hash, text, place in the text, and slot values (n, WINDOW)."""
-    words, filled, kinds, borders = template_words(column)
-    n = max(0, len(words) - WINDOW + 1)
-    hashes, plain = np.zeros(n, dtype=np.uint64), np.zeros(n, dtype=np.int8)
-    for i in range(WINDOW):
-        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + words[i:n + i]
-        plain += kinds[i:n + i] == _WORD
-    owner = np.repeat(np.arange(len(borders) - 1), np.diff(borders))
-    kept = np.flatnonzero((plain >= PLAIN_WORDS) & (owner[:n] == owner[WINDOW - 1:]) if n else plain)
-    slots = np.lib.stride_tricks.sliding_window_view(filled, WINDOW) if n else np.zeros((0, WINDOW), np.uint64)
-    return mix(hashes[kept]), owner[kept], kept - borders[owner[kept]], slots, kept
+class Windows:
+    """The windows of some texts that have enough plain words, and the template words around them."""
 
+    def __init__(self, column: pa.Array):
+        self.words, self.filled, kinds, borders = template_words(column)
+        n = max(0, len(self.words) - WINDOW + 1)
+        hashes, plain = np.zeros(n, dtype=np.uint64), np.zeros(n, dtype=np.int8)
+        for i in range(WINDOW):
+            hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + self.words[i:n + i]
+            plain += kinds[i:n + i] == _WORD
+        owner = np.repeat(np.arange(len(borders) - 1), np.diff(borders))
+        self.at = np.flatnonzero((plain >= PLAIN_WORDS) & (owner[:n] == owner[WINDOW - 1:]) if n else plain)
+        self.hashes, self.owner = mix(hashes[self.at]), owner[self.at]
+        first, end = borders[self.owner], borders[self.owner + 1]
+        self.place = self.at - first
+        #: Words before and after a window up to where the next window of the text would hold them all.
+        self.before = self.at - np.maximum(np.append(-1, self.at[:-1])[:len(self.at)], first - 1) - 1
+        self.after = np.minimum(np.append(self.at[1:], len(self.words))[:len(self.at)], end - WINDOW + 1) - self.at - 1
 
-_ROWS = "id long, signature long, place int, slots array<long>"
+    def stretches(self, starts: np.ndarray, sizes: np.ndarray, step: int = 1) -> pa.Array:
+        """Lists of template words and slot values, read forwards or backwards from each start."""
+        borders = np.append(0, np.cumsum(sizes))
+        at = np.repeat(starts, sizes) + step * (np.arange(borders[-1]) - np.repeat(borders[:-1], sizes))
+        words = pa.StructArray.from_arrays([pa.array(x[at].view(np.int64)) for x in (self.words, self.filled)], fields=list(_WORDS))
+        return pa.ListArray.from_arrays(pa.array(borders.astype(np.int32)), words)
 
 
-def _window_rows(wanted: np.ndarray | None):
-    schema = pa.schema([("id", pa.int64()), ("signature", pa.int64()), ("place", pa.int32()), ("slots", pa.list_(pa.int64()))])
+_ROWS = ("id long, signature long, place int, before array<struct<word: long, slot: long>>, "
+         "inside array<struct<word: long, slot: long>>, after array<struct<word: long, slot: long>>")
+_WORDS = pa.struct([("word", pa.int64()), ("slot", pa.int64())])
+
+
+def _window_rows(wanted: np.ndarray | None, reach: int | None = None):
+    """Rows of the windows whose bit is set in ``wanted``, with at most ``reach`` words before and after them."""
+    schema = pa.schema([("id", pa.int64()), ("signature", pa.int64()), ("place", pa.int32()),
+                        *((name, pa.list_(_WORDS)) for name in ("before", "inside", "after"))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                hashes, owner, place, slots, kept = windows(part.column("text"))
+                found = Windows(part.column("text"))
+                chosen = np.arange(len(found.at))
                 if wanted is not None:
-                    at = hashes >> np.uint64(64 - MAP_BITS)
-                    chosen = np.flatnonzero(wanted[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1)
-                    hashes, owner, place, kept = hashes[chosen], owner[chosen], place[chosen], kept[chosen]
-                if len(hashes):
-                    values = pa.array(slots[kept].ravel().view(np.int64))
-                    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(kept) + 1, dtype=np.int32) * WINDOW), values)
+                    bit = found.hashes >> np.uint64(64 - MAP_BITS)
+                    chosen = np.flatnonzero(wanted[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
+                if len(chosen):
+                    at, before, after = found.at[chosen], found.before[chosen], found.after[chosen]
+                    if reach is not None:
+                        before, after = np.minimum(before, reach), np.minimum(after, reach)
                     yield pa.RecordBatch.from_arrays(
-                        [part.column("id").take(pa.array(owner)), pa.array(hashes.view(np.int64)),
-                         pa.array(place.astype(np.int32)), lists], schema=schema)
+                        [part.column("id").take(pa.array(found.owner[chosen])), pa.array(found.hashes[chosen].view(np.int64)),
+                         pa.array(found.place[chosen].astype(np.int32)), found.stretches(at - 1, before, -1),
+                         found.stretches(at, np.full(len(at), WINDOW)), found.stretches(at + WINDOW, after)], schema=schema)
     return run
 
 
@@ -134,19 +154,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     work = Workspace(docs.sparkSession, "leaks")
     asked = benchmark.where("item_id IS NOT NULL").select(F.col("item_id").cast("long").alias("id"), "text")
     questions = work.keep(asked.mapInArrow(_window_rows(None), _ROWS).distinct(), "questions")
-    lengths = questions.groupBy(F.col("id").alias("item_id")).agg((F.max("place") + WINDOW).alias("length"))
+    lengths = questions.groupBy(F.col("id").alias("item_id")).agg(F.max(F.col("place") + WINDOW + F.size("after")).alias("length"))
+    reach = questions.agg(F.max(F.greatest(F.size("before"), F.size("after")))).first()[0] or 0
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    found = texts.mapInArrow(_window_rows(_window_map(questions)), _ROWS)
-    pairs = (found.select(F.col("id").alias("doc_id"), "signature", F.col("place").alias("doc_place"), F.col("slots").alias("doc_slots"))
+    found = texts.mapInArrow(_window_rows(_window_map(questions), reach), _ROWS)
+    sides = ("before", "inside", "after")
+    pairs = (found.select(F.col("id").alias("doc_id"), "signature", F.col("place").alias("doc_place"),
+                          *(F.col(side).alias(f"doc_{side}") for side in sides))
              .join(questions.withColumnRenamed("id", "item_id"), "signature")
              .select("doc_id", "item_id", "place", (F.col("doc_place") - F.col("place")).alias("shift"),
-                     F.filter(F.arrays_zip("slots", "doc_slots"), lambda s: s["slots"] != 0).alias("filled")))
+                     *(_shared(side).alias(side) for side in sides))
+             .select("doc_id", "item_id", "shift", F.struct((F.col("place") - F.size("before")).alias("first"),
+                                                            (F.col("place") + WINDOW + F.size("after")).alias("end")).alias("words"),
+                     F.filter(F.concat(*sides), lambda s: s["slots"] != 0).alias("filled")))
     rows = (pairs.groupBy("doc_id", "item_id", "shift")
-            .agg(F.array_sort(F.collect_set("place")).alias("places"),
+            .agg(F.array_sort(F.collect_set("words")).alias("stretches"),
                  F.array_distinct(F.flatten(F.collect_set("filled"))).alias("filled")))
-    # The longest run of neighbouring windows, as words.
-    run = F.aggregate("places", F.struct(F.lit(-2).alias("last"), F.lit(0).alias("run"), F.lit(0).alias("best")),
-                      lambda s, p: _longer(s, p), lambda s: s["best"] + (WINDOW - 1))
+    # The longest run of words in stretches that overlap or touch.
+    run = F.aggregate("stretches", F.struct(F.lit(-1).alias("first"), F.lit(-1).alias("end"), F.lit(0).alias("best")),
+                      _longer, lambda s: s["best"])
     return (rows.withColumn("n_words", run).join(lengths, "item_id")
             .where(F.size("filled") == F.size(F.array_distinct(F.transform("filled", lambda s: s["slots"]))))
             .where(F.col("n_words") >= F.least(F.lit(LEAK_WORDS), F.col("length")))
@@ -154,9 +180,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             .groupBy("doc_id", "item_id").agg(F.max("n_words").alias("n_words"), F.min("n_changed").alias("n_changed")))
 
 
-def _longer(state, place):
-    run = F.when(place == state["last"] + 1, state["run"] + 1).otherwise(1)
-    return F.struct(place.alias("last"), run.alias("run"), F.greatest(state["best"], run).alias("best"))
+def _shared(side: str):
+    """Slot values of question and document for the words of a side up to the first that differs."""
+    same = F.zip_with(side, f"doc_{side}", lambda q, d: q["word"].eqNullSafe(d["word"]))
+    differs = F.array_position(same, False)
+    both = F.zip_with(side, f"doc_{side}", lambda q, d: F.struct(q["slot"].alias("slots"), d["slot"].alias("doc_slots")))
+    return F.slice(both, 1, F.when(differs > 0, differs - 1).otherwise(F.size(same)).cast("int"))
+
+
+def _longer(state, words):
+    first = F.when(words["first"] <= state["end"], state["first"]).otherwise(words["first"])
+    end = F.greatest(state["end"], words["end"])
+    return F.struct(first.alias("first"), end.alias("end"), F.greatest(state["best"], end - first).alias("best"))
 
 
 def run_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
