@@ -34,6 +34,14 @@ def test_finds_questions_full_of_numbers(spark):
     assert got == {(1, 1): (18, 0), (2, 1): (18, 2), (3, 2): (26, 0)}
 
 
+def test_finds_questions_without_a_full_window(spark):
+    capital, numbers = "What is the capital of the country?", "1 km, 2 m, 3 cm, 4 mm, 5 kg, 6 g, 7 mg"
+    docs = [(1, f"He asked: {capital.lower()} Nobody knew."), (2, "What is the capital of the"), (3, "of the country? What is the capital"),
+            (4, f"Add 9, {numbers} and 8."), (5, numbers.replace("4", "5")), (6, "Why?"), (7, capital), (7, capital)]
+    got = leaks(spark, [(*d, "x", 1) for d in docs], [(1, capital), (2, numbers), (3, "why"), (4, ""), (5, "?")])
+    assert got == {(1, 1): (7, 0), (7, 1): (7, 0), (4, 2): (14, 0), (6, 3): (1, 0)}
+
+
 def test_empty_tables(spark):
     assert leaks(spark, []) == {}
     assert leaks(spark, [(1, QUESTION, "x", 1)], [(None, None)]) == {}

@@ -5,6 +5,9 @@ a number are replaced by a placeholder of their type.  Windows of template words
 joined by hash.  Windows with few plain words are too common for that; the words between
 the other windows are compared one by one.  A run of matching words is a leak if every slot of
 the question is filled consistently: one value always became the same value in the document.
+
+A question without a window of enough plain words, such as a short one, is found by its exact
+words, as its template would fit unrelated texts.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 from velomart.llm.stored import Workspace, table
 from velomart.llm.words import PUNCTUATION, hash_words, mix, slices, text_bytes, word_spans
 
-#: Words in a window; a shorter question has no window and is never found.
+#: Words in a window; a shorter question is one exact window of its own length.
 WINDOW = 8
 #: Words of a joined window that must not be placeholders.
 PLAIN_WORDS = 4
@@ -94,6 +97,13 @@ class Windows:
         self.before = self.at - np.maximum(np.append(-1, self.at[:-1])[:len(self.at)], first - 1) - 1
         self.after = np.minimum(np.append(self.at[1:], len(self.words))[:len(self.at)], end - WINDOW + 1) - self.at - 1
 
+    def around(self, chosen: np.ndarray, reach: int | None = None) -> list[pa.Array]:
+        """The words before, inside and after some windows, at most ``reach`` before and after."""
+        at, before, after = self.at[chosen], self.before[chosen], self.after[chosen]
+        if reach is not None:
+            before, after = np.minimum(before, reach), np.minimum(after, reach)
+        return [self.stretches(at - 1, before, -1), self.stretches(at, np.full(len(at), WINDOW)), self.stretches(at + WINDOW, after)]
+
     def stretches(self, starts: np.ndarray, sizes: np.ndarray, step: int = 1) -> pa.Array:
         """Lists of template words and slot values, read forwards or backwards from each start."""
         borders = np.append(0, np.cumsum(sizes))
@@ -102,32 +112,80 @@ class Windows:
         return pa.ListArray.from_arrays(pa.array(borders.astype(np.int32)), words)
 
 
-_ROWS = ("id long, signature long, place int, before array<struct<word: long, slot: long>>, "
+class ExactWindows:
+    """The words of some texts as they are, for windows of any size."""
+
+    def __init__(self, column: pa.Array):
+        raw, borders = text_bytes(column)
+        starts, ends = word_spans(raw, borders, PUNCTUATION)
+        self.words, self.borders = hash_words(raw, starts, ends), np.searchsorted(starts, borders)
+        self.owner = np.repeat(np.arange(len(column)), np.diff(self.borders))
+
+    def of_size(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hash and start of every window of some words; the hash differs from that of any other kind of window."""
+        n = max(0, len(self.words) - size + 1)
+        hashes = np.full(n, size, dtype=np.uint64)
+        for i in range(size):
+            hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + self.words[i:n + i]
+        at = np.flatnonzero(self.owner[:n] == self.owner[size - 1:]) if n else np.zeros(0, np.int64)
+        return mix(hashes[at]), at
+
+
+_ROWS = ("id long, signature long, place int, size int, exact boolean, before array<struct<word: long, slot: long>>, "
          "inside array<struct<word: long, slot: long>>, after array<struct<word: long, slot: long>>")
 _WORDS = pa.struct([("word", pa.int64()), ("slot", pa.int64())])
 
 
-def _window_rows(wanted: np.ndarray | None, reach: int | None = None):
-    """Rows of the windows whose bit is set in ``wanted``, with at most ``reach`` words before and after them."""
-    schema = pa.schema([("id", pa.int64()), ("signature", pa.int64()), ("place", pa.int32()),
-                        *((name, pa.list_(_WORDS)) for name in ("before", "inside", "after"))])
+_SCHEMA = pa.schema([("id", pa.int64()), ("signature", pa.int64()), ("place", pa.int32()), ("size", pa.int32()), ("exact", pa.bool_()),
+                     *((name, pa.list_(_WORDS)) for name in ("before", "inside", "after"))])
+
+
+def _batch(ids: pa.Array, hashes: np.ndarray, place: np.ndarray, size: int, words: list[pa.Array] | None) -> pa.RecordBatch:
+    """Rows of windows; exact ones come without ``words``."""
+    n = len(hashes)
+    none = pa.ListArray.from_arrays(pa.array(np.zeros(n + 1, np.int32)), pa.array([], _WORDS))
+    return pa.RecordBatch.from_arrays(
+        [ids, pa.array(hashes.view(np.int64)), pa.array(place.astype(np.int32)), pa.array(np.full(n, size, np.int32)),
+         pa.array(np.full(n, words is None)), *(words or [none] * 3)], schema=_SCHEMA)
+
+
+def _question_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(batch, "text"):
+            found = Windows(part.column("text"))
+            yield _batch(part.column("id").take(pa.array(found.owner)), found.hashes, found.place, WINDOW,
+                         found.around(np.arange(len(found.at))))
+            exact = ExactWindows(part.column("text"))
+            sizes = np.minimum(np.diff(exact.borders), WINDOW)
+            sizes[found.owner] = 0
+            for size in np.unique(sizes[sizes > 0]).tolist():
+                hashes, at = exact.of_size(size)
+                chosen = sizes[exact.owner[at]] == size
+                hashes, at = hashes[chosen], at[chosen]
+                owner = exact.owner[at]
+                yield _batch(part.column("id").take(pa.array(owner)), hashes, at - exact.borders[owner], size, None)
+
+
+def _document_rows(wanted: np.ndarray, reach: int, sizes: list[int]):
+    """Rows of the windows whose bit is set in ``wanted``: with at most ``reach`` words before and after them, or exact ones of some sizes."""
+    def is_wanted(hashes: np.ndarray) -> np.ndarray:
+        bit = hashes >> np.uint64(64 - MAP_BITS)
+        return np.flatnonzero(wanted[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 found = Windows(part.column("text"))
-                chosen = np.arange(len(found.at))
-                if wanted is not None:
-                    bit = found.hashes >> np.uint64(64 - MAP_BITS)
-                    chosen = np.flatnonzero(wanted[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
+                chosen = is_wanted(found.hashes)
                 if len(chosen):
-                    at, before, after = found.at[chosen], found.before[chosen], found.after[chosen]
-                    if reach is not None:
-                        before, after = np.minimum(before, reach), np.minimum(after, reach)
-                    yield pa.RecordBatch.from_arrays(
-                        [part.column("id").take(pa.array(found.owner[chosen])), pa.array(found.hashes[chosen].view(np.int64)),
-                         pa.array(found.place[chosen].astype(np.int32)), found.stretches(at - 1, before, -1),
-                         found.stretches(at, np.full(len(at), WINDOW)), found.stretches(at + WINDOW, after)], schema=schema)
+                    yield _batch(part.column("id").take(pa.array(found.owner[chosen])), found.hashes[chosen], found.place[chosen],
+                                 WINDOW, found.around(chosen, reach))
+                exact = ExactWindows(part.column("text")) if sizes else None
+                for size in sizes:
+                    hashes, at = exact.of_size(size)
+                    chosen = is_wanted(hashes)
+                    owner = exact.owner[at[chosen]]
+                    yield _batch(part.column("id").take(pa.array(owner)), hashes[chosen], at[chosen] - exact.borders[owner], size, None)
     return run
 
 
@@ -148,24 +206,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and
     ``text``; other columns are ignored.  Returns ``doc_id``, ``item_id``,
     ``n_words`` (the longest run of template words that both share) and ``n_changed``
-    (slots with another value than in the question).  NULL and short texts match nothing;
+    (slots with another value than in the question).  NULL and empty texts match nothing;
     repeated rows give one result; if either table is empty, so is the result.
     """
     work = Workspace(docs.sparkSession, "leaks")
     asked = benchmark.where("item_id IS NOT NULL").select(F.col("item_id").cast("long").alias("id"), "text")
-    questions = work.keep(asked.mapInArrow(_window_rows(None), _ROWS).distinct(), "questions")
-    lengths = questions.groupBy(F.col("id").alias("item_id")).agg(F.max(F.col("place") + WINDOW + F.size("after")).alias("length"))
-    reach = questions.agg(F.max(F.greatest(F.size("before"), F.size("after")))).first()[0] or 0
+    questions = work.keep(asked.mapInArrow(_question_rows, _ROWS).distinct(), "questions")
+    lengths = questions.groupBy(F.col("id").alias("item_id")).agg(F.max(F.col("place") + F.col("size") + F.size("after")).alias("length"))
+    reach, sizes = questions.agg(F.max(F.greatest(F.size("before"), F.size("after"))),
+                                 F.collect_set(F.when(F.col("exact"), F.col("size")))).first()
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    found = texts.mapInArrow(_window_rows(_window_map(questions), reach), _ROWS)
+    found = texts.mapInArrow(_document_rows(_window_map(questions), reach or 0, sorted(sizes)), _ROWS)
     sides = ("before", "inside", "after")
     pairs = (found.select(F.col("id").alias("doc_id"), "signature", F.col("place").alias("doc_place"),
                           *(F.col(side).alias(f"doc_{side}") for side in sides))
              .join(questions.withColumnRenamed("id", "item_id"), "signature")
-             .select("doc_id", "item_id", "place", (F.col("doc_place") - F.col("place")).alias("shift"),
+             .select("doc_id", "item_id", "place", "size", (F.col("doc_place") - F.col("place")).alias("shift"),
                      *(_shared(side).alias(side) for side in sides))
              .select("doc_id", "item_id", "shift", F.struct((F.col("place") - F.size("before")).alias("first"),
-                                                            (F.col("place") + WINDOW + F.size("after")).alias("end")).alias("words"),
+                                                            (F.col("place") + F.col("size") + F.size("after")).alias("end")).alias("words"),
                      F.filter(F.concat(*sides), lambda s: s["slots"] != 0).alias("filled")))
     rows = (pairs.groupBy("doc_id", "item_id", "shift")
             .agg(F.array_sort(F.collect_set("words")).alias("stretches"),
