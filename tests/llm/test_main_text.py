@@ -20,6 +20,17 @@ def test_density_finds_unmarked_article():
     assert main_text(page) == "\n".join([STORY] * 3)
 
 
+def test_keeps_all_sections_of_unmarked_article():
+    long = " ".join([STORY] * 4)
+    section = f"<div>{f'<p>{long}</p>' * 3}</div>"
+    links = "".join(f'<li><a href="/{i}">Another headline {i}</a></li>' for i in range(40))
+    whole = "\n".join(["The flood", *[long] * 3, "The day after", *[long] * 3])
+    article = f"<div><h2>The flood</h2>{section}<h3>The day after</h3>{section}</div>"
+    assert main_text(f"<body>{article}</body>") == whole
+    assert main_text(f"<body><div><ul>{links}</ul></div>{article}</body>") == whole
+    assert main_text(f"<body><div>{section}<div><ul>{links}</ul></div>{section}</div></body>") == "\n".join([long] * 6)
+
+
 def test_odd_markup():
     assert main_text("<article><p><b>a  b<br><p>c\n d</p></article>") == "a b\nc d"
     assert main_text("<article>&lt;p&gt; 1 < 2 <!-- x --><p>é</article") == "<p> 1 < 2\né</article"

@@ -2,9 +2,10 @@
 
 Every element of a page gets a density: its characters per tag, lowered by the share of its
 characters and tags that belong to links.  An element's density sum is the sum of its
-children's densities.  Elements at least as dense as the sparsest one on the way from the
-element with the highest sum up to the body are candidates, and the candidate with the
-highest density sum is the article.
+children's densities.  The element with the highest sum is the core of the article.  Elements
+beside it, or beside an element around it, belong to the article if they are at least as dense
+as the sparsest element on the way from the core up to the body.  An <article> or <main> around
+the core is the article as a whole.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 RAW = set("script style textarea title noscript template iframe svg math".split())
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s "
              "samp small span strike strong sub sup time tt u var wbr".split())
+#: Blocks of text that do not hold an article; short ones between its sections, such as headings, belong to it.
+TEXT_BLOCKS = set("p li td th h1 h2 h3 h4".split())
 #: Elements that are never part of an article's text.
 OUTSIDE = set("head nav footer aside form button select datalist dialog menu object canvas audio video "
               "fieldset input".split()) | RAW
@@ -154,18 +157,26 @@ def measure(root: Element) -> list[Element]:
 
 
 def article(root: Element) -> Element:
+    """The element that holds all of the article; other parts in it are set outside."""
     elements = measure(root)
     if root.outside or not elements:
         return root
-    body = next((x for x in elements if x.name == "body"), root)
-    blocks = [x for x in elements if x.name not in INLINE and x.name not in ("p", "li", "td", "th", "h1", "h2", "h3", "h4")]
+    blocks = [x for x in elements if x.name not in INLINE and x.name not in TEXT_BLOCKS]
     densest = max(blocks, key=lambda x: x.total)
-    threshold = min(x.density for x in _path(densest) if not x.outside)
-    best = max((x for x in blocks if x.density >= threshold), key=lambda x: x.total, default=body)
-    for inside in _path(best):  # a section of an article is not all of it
-        if inside.name in ("article", "main"):
-            return inside
-    return best
+    path = list(_path(densest))
+    for around in path:  # a section of an article is not all of it
+        if around.name in ("article", "main"):
+            return around
+    threshold = min(x.density for x in path)
+    top, sparse, passed = densest, [], []
+    for inner, around in zip(path, path[1:]):
+        beside = [x for x in around.content if isinstance(x, Element) and x is not inner and not x.outside and x.chars]
+        passed += [x for x in beside if x.density < threshold and x.name not in INLINE and x.name not in TEXT_BLOCKS]
+        if any(x.density >= threshold for x in beside):
+            top, sparse = around, list(passed)
+    for element in sparse:
+        element.outside = True
+    return top
 
 
 def block_texts(root: Element) -> list[str]:
