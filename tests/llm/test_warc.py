@@ -4,6 +4,7 @@ import base64
 import glob
 import hashlib
 
+from velomart.llm import warc
 from velomart.llm.warc import read_archives, write_archives
 
 PAGES = [(5, "http://a/1", "<p>same</p>"), (3, "http://a/2\r\nX: y", "<p>same</p>"), (9, None, "<p>same</p>"), (1, "u", None),
@@ -44,5 +45,13 @@ def test_files_end_at_their_size(spark, tmp_path):
     assert got == set(expected(5)) and manifest.count() > 3
 
 
+def test_clustered_ids_are_split(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "LEAST_RANGE", 1000)
+    pages = [(i, "u", f"{i:0100d}") for start in (-5, 7 << 40) for i in range(start, start + 100)] + [(2**62, "u", "far")]
+    got, manifest = round_trip(spark, pages, f"{tmp_path}/a")
+    assert {row[0] for row in got} == {page[0] for page in pages}
+    assert manifest.count() >= 15 and max(r.n_records for r in manifest.collect()) <= 20
+
+
 def test_empty_table(spark, tmp_path):
     assert round_trip(spark, [], f"{tmp_path}/a")[0] == set()

@@ -28,7 +28,7 @@ from velomart.llm.words import slices
 FILE_BYTES = 512 << 20
 #: Payload of a range: the total over RANGES, but within these limits.
 RANGES, LEAST_RANGE, LARGEST_RANGE = 512, 4 << 20, 1 << 30
-#: Pieces of the id range whose sizes are counted to find equal ranges.
+#: Pieces of the id range whose sizes are counted at once to find equal ranges.
 STEPS = 4096
 
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -110,19 +110,29 @@ def _renamer(folder: str):
     return run
 
 
-def _shards(pages: DataFrame) -> tuple[DataFrame, int]:
-    """Ranges of ``page_id`` with about equal payload: ``step`` and ``shard``, and the number of ranges."""
+def _shards(pages: DataFrame) -> list[int]:
+    """The first ``page_id`` of each of some ranges with about equal payload."""
     bounds = pages.agg(F.min("page_id"), F.max("page_id"), F.sum("n_bytes")).first()
-    low, high, total = bounds[0] or 0, bounds[1] or 0, bounds[2] or 0
+    if bounds[0] is None:
+        return []
+    low, high, total = bounds
     count = max(1, -(-total // min(LARGEST_RANGE, max(LEAST_RANGE, total // RANGES))))
-    width = (high - low) // STEPS + 1
-    step = F.floor((F.col("page_id") - low) / width)
-    sizes = pages.groupBy(step.alias("step")).agg(F.sum("n_bytes").alias("n")).orderBy("step").collect()  # at most STEPS
-    before, shard_of = 0, []
-    for row in sizes:
-        shard_of.append((row.step, min(count - 1, before * count // max(1, total))))
-        before += row.n
-    return step, dict(shard_of)
+    # A step is all ids with the same leading bits.  One that holds much of a range is cut by further bits.
+    sizes, bits = {}, max(0, (high - low).bit_length() - STEPS.bit_length() + 1)
+    rows = pages
+    while True:
+        found = rows.groupBy(F.shiftright("page_id", bits).alias("step")).agg(F.sum("n_bytes").alias("n")).collect()  # about STEPS
+        heavy = {row.step for row in found if bits and row.n * 4 * count > total}
+        sizes.update((row.step << bits, row.n) for row in found if row.step not in heavy)
+        if not heavy:
+            break
+        rows = rows.where(F.shiftright("page_id", bits).isin(heavy))
+        bits = max(0, bits - max(1, (STEPS // len(heavy)).bit_length() - 1))
+    before, starts = 0, {}
+    for start, n in sorted(sizes.items()):
+        starts.setdefault(min(count - 1, before * count // max(1, total)), start)
+        before += n
+    return list(starts.values())
 
 
 def write_archives(pages: DataFrame, folder: str, least_payload: int = 0, file_bytes: int = FILE_BYTES,
@@ -143,11 +153,11 @@ def write_archives(pages: DataFrame, folder: str, least_payload: int = 0, file_b
     repeated = (digests.where(F.col("n_bytes") >= least_payload).groupBy("sha1", "n_bytes")
                 .agg(F.min("page_id").alias("refers_to"), F.count("*").alias("copies")).where("copies > 1"))
     revisits = (digests.join(repeated, ["sha1", "n_bytes"]).where("page_id <> refers_to").select("page_id", "refers_to"))
-    step, shard_of = _shards(digests)
-    if not shard_of:
+    starts = _shards(digests)
+    if not starts:
         return work.keep(pages.sparkSession.createDataFrame([], _MANIFEST), "manifest").drop("temporary")
-    shard = F.element_at(F.create_map(*[F.lit(x) for pair in shard_of.items() for x in pair]), step).cast("long")
-    shards = len(set(shard_of.values()))
+    shard = F.size(F.filter(F.lit(starts).cast("array<long>"), lambda start: start <= F.col("page_id"))).cast("long") - 1
+    shards = len(starts)
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(f"{root}/_temporary", recursive=True)
     # Revisits travel as rows that sort before their pages, so the HTML is shuffled once and never joined.
