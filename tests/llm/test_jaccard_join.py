@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from velomart.llm import jaccard_join
-from velomart.llm.jaccard_join import Similarity, signatures, similar_documents
+from velomart.llm.jaccard_join import Similarity, _thinned, signatures, similar_documents
 from velomart.llm.words import hashed_words
 
 SCHEMA = "doc_id long, text string, hub string, component long"
@@ -97,3 +97,26 @@ def test_word_hashes_do_not_depend_on_place(monkeypatch):
     assert (hashed_words(pa.array(texts))[0] == whole).all()
     assert borders.tolist() == [0, 2, 2, 2, 5, 6, 8]
     assert whole[0] == whole[3] and whole[1] == whole[4] and whole[5] == whole[7] and len(set(whole.tolist())) == 5
+
+
+def test_shared_signatures_leave_a_batch_once():
+    rng = np.random.default_rng(4)
+    signed, ids = rng.integers(0, 60, 4000).astype(np.uint64), rng.integers(0, 900, 4000)
+    signed[:1500] = 7  # one signature on a third of the rows
+
+    def groups(signed, ids):
+        root = {}
+
+        def find(x):
+            while root.setdefault(x, x) != x:
+                x = root[x]
+            return x
+        for s, i in zip(signed.tolist(), ids.tolist()):
+            root[find(("s", s))] = find(("d", i))
+        found = {}
+        for i in set(ids.tolist()):
+            found.setdefault(find(("d", i)), set()).add(i)
+        return sorted(map(sorted, found.values()))
+    fewer = _thinned(signed, ids)
+    assert groups(*fewer) == groups(signed, ids) and np.unique(fewer[0], return_counts=True)[1].max() == 2
+    assert [len(x) for x in _thinned(signed[:0], ids[:0])] == [0, 0]

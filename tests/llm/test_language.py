@@ -44,3 +44,9 @@ def test_odd_rows(spark):
     unlabelled = fit_language_model(docs.where("lang = 'xx'"))
     assert {r.lang_pred for r in identify_language(docs, unlabelled).collect()} == {"und"}
     assert identify_language(docs.where("doc_id < 0"), unlabelled).count() == 0
+
+
+def test_learns_every_language(spark):
+    rows = [(i, f"{chr(97 + i % 26)}{chr(97 + i // 26)} " * 9, f"l{i:03d}") for i in range(201)]
+    model = fit_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"), window=20)
+    assert model.languages == [lang for _, _, lang in rows]

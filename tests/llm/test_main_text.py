@@ -1,5 +1,9 @@
 """Main text of pages made up for the tests."""
 
+import time
+
+import pytest
+
 from velomart.llm.main_text import extract_main_text, main_text
 
 STORY = "The river rose in the night, and by the morning the lower meadows were under water."
@@ -45,3 +49,22 @@ def test_rows(spark):
     got = sorted((r.page_id, r.text) for r in extract_main_text(pages).collect())
     assert got == [(1, ""), (2, ""), (3, "a"), (3, "a"), (4, "\n".join(["word"] * 50000)), (5, "deep")]
     assert extract_main_text(pages.where("page_id < 0")).count() == 0
+
+
+@pytest.mark.parametrize("wrap", [
+    '<div class="layout has-sidebar">{}</div>', '<article><div class="entry no-comments">{}</div></article>',
+    '<article><div class="market-share">{}</div></article>', '<form id="aspnetForm">{}</form>', '<div class="page-container banner">{}</div>'])
+def test_telling_names_of_wrappers(wrap):
+    story = f"<h1>The flood</h1><p>{STORY}</p><p>{STORY}</p>"
+    others = "".join(f'<div {mark}><p>{STORY}</p></div>' for mark in ('class="right sidebar"', 'id="commentsSection"', "class=ads-box", "role=navigation"))
+    whole = f"The flood\n{STORY}\n{STORY}"
+    assert main_text(f"<body>{wrap.format(story)}</body>") == whole
+    if "form" not in wrap and "banner" not in wrap:
+        assert main_text(f"<body>{wrap.format(story)}{others}</body>") == whole
+
+
+@pytest.mark.parametrize("broken", ["<a ", "<a '", "<!", "</b>", "<div></b></i>", "<li>", "<p>", "<td><b>", "&amp", "<div class='x"])
+def test_broken_pages_of_a_megabyte(broken):
+    start = time.process_time()
+    main_text(f"<p>{STORY}</p>" + "<div>" * 20000 + broken * (1_000_000 // len(broken)))
+    assert time.process_time() - start < 30

@@ -141,12 +141,26 @@ def _sign(like: Similarity, common: np.ndarray):
                         found.append(signatures(shingles, like, common))
                         owners.append(i)
                 if found:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.concatenate(found).view(np.int64)),
-                         pa.array(np.repeat(ids[owners], [len(x) for x in found]))], schema=schema)
+                    signed = _thinned(np.concatenate(found), np.repeat(ids[owners], [len(x) for x in found]))
+                    yield pa.RecordBatch.from_arrays([pa.array(signed[0].view(np.int64)), pa.array(signed[1])], schema=schema)
     return run
 
 
+def _thinned(signed: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fewer rows that connect the same documents: each signature leaves with its first document only.
+
+    Any other document that shares it here is tied to that first one by a signature of their own, once
+    for each such pair.  So a signature that very many documents share never fills a task.
+    """
+    order = np.lexsort((ids, signed))
+    signed, ids = signed[order], ids[order]
+    first = np.append(True, signed[1:] != signed[:-1]) if len(signed) else np.zeros(0, dtype=bool)
+    heads = ids[np.maximum.accumulate(np.where(first, np.arange(len(ids)), 0))] if len(ids) else ids
+    tied = np.unique(np.stack([heads[~first], ids[~first]]), axis=1)
+    own = mix(mix(tied[0].view(np.uint64)) + tied[1].view(np.uint64))
+    return np.concatenate([signed[first], own, own]), np.concatenate([ids[first], tied[0], tied[1]])
+
+
 def _common_shingles(texts: DataFrame, documents: int, like: Similarity) -> np.ndarray:
     """Flags, by the first 20 bits of the hash, of shingles that many of the sampled documents hold."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -205,30 +205,31 @@ def _gradients(model: LanguageModel, text: np.ndarray, truth: np.ndarray) -> lis
     return [*out, odds.sum(axis=(0, 2))[:, None]]
 
 
-def fit_language_model(docs: DataFrame, texts_per_language: int = 400, max_languages: int = 200) -> LanguageModel:
-    """Train on a sample of the documents with a known ``lang``.
+def fit_language_model(docs: DataFrame, texts_per_language: int = 400, window: int = 2000) -> LanguageModel:
+    """Train on a sample of the documents with a known ``lang``; every such language is learned.
 
     The sample takes about ``texts_per_language`` documents of each language by a hash
-    of ``doc_id``, and the ``max_languages`` most frequent languages.  Of each text it takes
-    a window of 2,000 characters that starts at a hashed place.  Without any labelled text,
-    the model knows no language.
+    of ``doc_id``.  Of each text it takes a ``window`` of so many characters that starts at a
+    hashed place, so all parts of long texts are drawn from.  Without any labelled text, the
+    model knows no language.
     """
     known = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang", "text")
-    counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
+    counts = known.groupBy("lang").count().orderBy("lang").collect()
     if not counts:
         return train([], [])
     share = F.create_map(*[F.lit(x) for r in counts for x in (r[0], min(1.0, texts_per_language / r[1]))])
     dice = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1e6
-    place = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - 2000, F.lit(1))).cast("int") + 1
+    place = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - window, F.lit(1))).cast("int") + 1
     rows = (known.where(dice < F.try_element_at(share, F.col("lang")))
-            .select("doc_id", "lang", F.substring("text", place, F.lit(2000)).alias("text"))
+            .select("doc_id", "lang", F.substring("text", place, F.lit(window)).alias("text"))
             .limit(2 * texts_per_language * len(counts)).collect())
     rows.sort(key=lambda r: (r.lang, r.doc_id, r.text))
     return train([r.text.encode() for r in rows], [r.lang for r in rows])
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, returned: Iterable[str] = ("doc_id",)) -> DataFrame:
-    """The ``returned`` columns with ``lang_pred`` and ``score`` for each whole ``text``.
+def identify_language(docs: DataFrame, model: LanguageModel, returned: Iterable[str] = ("doc_id",),
+                      names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """The ``returned`` columns with ``lang_pred`` and ``score``, or other ``names``, for each whole ``text``.
 
     A NULL text, or one without a letter of any script, is ``und`` with score 0, as is
     every text if the model knows no language.  Repeated rows stay; an empty table gives
@@ -243,9 +244,9 @@ def identify_language(docs: DataFrame, model: LanguageModel, returned: Iterable[
         for i in np.flatnonzero(score):
             if not _has_letter(raw[borders[i]:borders[i + 1]]):
                 score[i] = 0.0
-        names = [model.languages[best] if s else UNKNOWN for best, s in zip(odds.argmax(axis=1), score)]
-        return [pa.array(names), pa.array(score)]
-    return map_texts(docs, predict, "lang_pred string, score double", returned)
+        best = [model.languages[i] if s else UNKNOWN for i, s in zip(odds.argmax(axis=1), score)]
+        return [pa.array(best), pa.array(score)]
+    return map_texts(docs, predict, f"`{names[0]}` string, `{names[1]}` double", returned)
 
 
 def _has_letter(raw: np.ndarray) -> bool:

@@ -4,13 +4,13 @@ Every element of a page gets a density: its characters per tag, lowered by the s
 characters and tags that belong to links.  An element's density sum is the sum of its
 children's densities.  The element with the highest sum is the core of the article.  Elements
 beside it, or beside an element around it, belong to the article if they are at least as dense
-as the sparsest element on the way from the core up to the body.  An <article> or <main> around
-the core is the article as a whole.
+as the sparsest element on the way from the core up to the body.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from html import unescape
 from math import e, log
@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from velomart.llm.rows import map_texts
 from velomart.llm.stored import table
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+# A tag without an end stops at the next "<", so that broken pages are read once too.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^<>]*+>|<(/?)([A-Za-z][^\s/<>]*+)((?:[^<>"']|"[^"]*"|'[^']*')*+)>""", re.S)
 _MARKED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -35,11 +36,15 @@ TEXT_BLOCKS = set("p li td th h1 h2 h3 h4".split())
 #: Elements that are never part of an article's text.
 OUTSIDE = set("head nav footer aside form button select datalist dialog menu object canvas audio video "
               "fieldset input".split()) | RAW
-#: Words in an element's class, id or role that mark it as no part of the article.
+#: Words that mark an element as no part of the article, if its class, id or role has no words but these and PLACES.
 OUTSIDE_WORDS = set("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments contentinfo cookie "
                     "cookies consent disqus footer form header login menu modal nav navbar navigation newsletter notice "
                     "pagination popup promo promoted related search share sharing sidebar signup skip social sponsor "
                     "sponsored subscribe toolbar widget".split())
+PLACES = set("area bar block bottom box container global inner left list main outer page primary right secondary section site "
+             "top wrap wrapper".split())
+#: An element with this share of a page's text outside links is kept, whatever its name: it wraps the article.
+MOST = 0.75
 #: Start tags that end an open element of these names.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
         "option": {"option"}}
@@ -54,18 +59,32 @@ class Element:
         self.name, self.parent, self.outside, self.content = name, parent, outside, []
 
 
+def _is_marked(attributes: str) -> bool:
+    """Whether a whole class name, id or role says that the element is no part of the article."""
+    for a, b, c in _MARKED.findall(attributes):
+        for name in (a or b or c).split():
+            words = {word.lower() for word in re.findall(r"[A-Z]*[a-z]+|[A-Z]+", name)}
+            if words & OUTSIDE_WORDS and words <= OUTSIDE_WORDS | PLACES:
+                return True
+    return False
+
+
 def _is_outside(name: str, attributes: str, parent: Element) -> bool:
     if name in OUTSIDE or name == "header" and parent.name not in ("article", "main"):
         return True
-    if not attributes or name in ("body", "html", "article", "main"):
-        return False
-    return any(not OUTSIDE_WORDS.isdisjoint(re.findall(r"[a-z]+", (a or b or c).lower()))
-               for a, b, c in _MARKED.findall(attributes))
+    return bool(attributes) and name not in ("body", "html", "article", "main") and _is_marked(attributes)
 
 
 def parse(html: str) -> Element:
     """The page as a tree; unclosed and misplaced tags are closed or dropped as a browser would."""
     root = current = Element("html", None)
+    opened = Counter(["html"])
+
+    def leave(inner: Element, outer: Element) -> Element:
+        while inner is not outer:
+            opened[inner.name] -= 1
+            inner = inner.parent
+        return outer
     at = 0
     while token := _TOKEN.search(html, at):
         if token.start() > at:
@@ -76,25 +95,22 @@ def parse(html: str) -> Element:
             continue
         name = name.lower()
         if closing:
-            opened = current
-            while opened and opened.name != name:
-                opened = opened.parent
-            if opened and opened.parent:
-                current = opened.parent
+            if opened[name] and name != "html":
+                closed = next(x for x in _path(current) if x.name == name)
+                current = leave(current, closed.parent)
             continue
-        if name in ("html", "body") and any(x.name == name for x in _path(current)):
+        if name in ("html", "body") and opened[name]:
             continue
-        if name not in INLINE:
-            current = _before_block(current, name)
+        if name not in INLINE and (opened["p"] or any(opened[x] for x in ENDS.get(name, ()))):
+            current = leave(current, _before_block(current, name))
         element = Element(name, current, _is_outside(name, attributes, current))
         current.content.append(element)
         if name in RAW:
             end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(html, at)
             at = end.end() if end else len(html)
-        elif name not in VOID and not attributes.endswith("/"):
+        elif name not in VOID:  # a slash does not close an HTML element
             current = element
-        elif name not in VOID and name not in ("svg", "math"):
-            current = element  # a slash does not close an HTML element
+            opened[name] += 1
     if at < len(html):
         current.content.append(html[at:])
     return root
@@ -126,10 +142,22 @@ def _in_order(root: Element) -> list[Element]:
     return found
 
 
+def _keep_wrappers(elements: list[Element]) -> None:
+    """Take back the mark of forms and of elements with a telling name that hold most of the page."""
+    for element in reversed(elements):
+        inner = [x for x in element.content if isinstance(x, Element)]
+        own = sum(len(x) - x.count(" ") for x in element.content if isinstance(x, str))
+        element.chars = 0 if element.name == "a" or element.name in RAW else own + sum(x.chars for x in inner)
+    for element in elements:
+        if element.outside and element.name not in OUTSIDE - {"form"} and element.chars > MOST * elements[0].chars:
+            element.outside = False
+
+
 def measure(root: Element) -> list[Element]:
     """Set the density and density sum of all elements but those outside; return them in page order."""
-    elements = []
-    for element in _in_order(root):
+    elements, everything = [], _in_order(root)
+    _keep_wrappers(everything)
+    for element in everything:
         element.outside = element.outside or bool(element.parent and element.parent.outside)
         if not element.outside:
             elements.append(element)
@@ -164,9 +192,6 @@ def article(root: Element) -> Element:
     blocks = [x for x in elements if x.name not in INLINE and x.name not in TEXT_BLOCKS]
     densest = max(blocks, key=lambda x: x.total)
     path = list(_path(densest))
-    for around in path:  # a section of an article is not all of it
-        if around.name in ("article", "main"):
-            return around
     threshold = min(x.density for x in path)
     top, sparse, passed = densest, [], []
     for inner, around in zip(path, path[1:]):

@@ -97,10 +97,16 @@ class Encoder:
         #: Neighbouring characters that some piece holds; others never merge.
         self.neighbours = {piece[i:i + 2] for piece in self.ids for i in range(len(piece) - 1)}
         self.follows: dict[tuple[str, str], bool] = {}
-        self.words = _Words(self._encode_word)
+        self.words = _Words(self._encode_word)  # both are emptied by forget()
         self.longest_blank = max(len(piece) for piece in self.ids if set(piece) == {BLANK})
         self.blank_runs = {}
 
+    def forget(self) -> None:
+        """Drop all remembered words and tests."""
+        self.follows.clear()
+        self.words.clear()
+        self.words.older = {}
+
     def merge(self, text: str) -> list[str]:
         """Byte-pair encoding by its definition: merge the best pair, the leftmost of equals, until none is left."""
         parts = list(text)
@@ -234,7 +240,7 @@ def encode_texts(docs: DataFrame, model: bytes, returned: Iterable[str] = ("doc_
         found = [_encoder(model).encode(text or "") for text in part.column("text").to_pylist()]
         borders = np.cumsum([0, *map(len, found)], dtype=np.int32)
         return [pa.ListArray.from_arrays(pa.array(borders), pa.array(np.concatenate(found)))]
-    return map_texts(docs, encode, "ids array<int>", returned)
+    return map_texts(docs, encode, "ids array<int>", returned, after=lambda: _encoder(model).forget())
 
 
 def decode_ids(encoded: DataFrame, model: bytes) -> DataFrame:

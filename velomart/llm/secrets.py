@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable
 
@@ -26,9 +27,8 @@ _ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 
-_OPERATOR = re.compile(r"[:=]+>?")
-_NAME = re.compile(r"""([A-Za-z_$][A-Za-z0-9_$.-]{0,199})["'`]?\]?[ \t]*\Z""")
-_TERM = re.compile(r"""[ \t]*(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|`([^`\n]*)`|([^\s"'`,;#(){}\[\]<>+]+))""")
+_TARGET = re.compile(r"""(?<![A-Za-z0-9_$.-])[0-9.-]*+([A-Za-z_$][A-Za-z0-9_$.-]*+)["'`]?+\]?+[ \t]*+([:=]++>?+)""")
+_TERM = re.compile(r"""[ \t]*(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|`([^`\n]*)`|([^\s"'`,;#(){}\[\]<>+:=]+=*+))""")
 _JOIN = re.compile(r"[ \t]*\+[ \t]*\n?")
 _NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 
@@ -58,47 +58,49 @@ def literal_score(value: str) -> int:
     return (entropy >= 2.5) + (any(c.isdigit() for c in value) and any(c.isalpha() for c in value))
 
 
-def assignments(text: str) -> list[tuple[str, list[tuple[int, int, bool]]]]:
-    """Names with the start, end and quoting of each term assigned to them, in text order."""
-    found = []
-    for operator in _OPERATOR.finditer(text):
-        if operator[0] not in ("=", ":", ":=", "=>"):
-            continue
-        name = _NAME.search(text[max(0, operator.start() - 204):operator.start()])
-        if not name:
-            continue
-        terms, at = [], operator.end()
-        while term := _TERM.match(text, at):
-            terms.append((*term.span(term.lastindex), term.lastindex < 4))
-            joined = _JOIN.match(text, term.end())
-            if not joined:
-                break
-            at = joined.end()
-        if terms:
-            found.append((name[1], terms))
-    return found
+class Assignments:
+    """Names in a text and what is assigned to them.
+
+    ``targets`` has each name with the place where its terms start, in text order.  A term is the start, the end
+    and the quoting of a literal or a name; ``a + b + c`` has three of them, each read once.
+    """
+
+    def __init__(self, text: str):
+        self.text, self.read = text, {}
+        self.targets = [(m[1], m.end()) for m in _TARGET.finditer(text) if m[2] in ("=", ":", ":=", "=>")]
+
+    def term(self, at: int) -> tuple[tuple[int, int, bool] | None, int | None]:
+        """The term at a place, and the place of the one joined to it."""
+        if at not in self.read:
+            term = _TERM.match(self.text, at)
+            joined = term and _JOIN.match(self.text, term.end())
+            self.read[at] = (term and (*term.span(term.lastindex), term.lastindex < 4), joined and joined.end())
+        return self.read[at]
 
 
 def sensitive_literals(text: str) -> set[tuple[int, int]]:
     """Spans of the literals that flow into sensitive names, directly or over constants."""
-    pairs = assignments(text)
-    wanted = [terms for name, terms in pairs if name_score(name)]
-    if not wanted:
+    pairs = Assignments(text)
+    pending = [at for name, at in pairs.targets if name_score(name)]
+    if not pending:
         return set()
-    constants: dict[str, list] = {}
-    for name, terms in pairs:
-        constants.setdefault(name, []).extend(terms)
-    found, followed = set(), set()
-    pending = [term for terms in wanted for term in terms]
+    constants: dict[str, list[int]] = {}
+    for name, at in pairs.targets:
+        constants.setdefault(name, []).append(at)
+    found, seen = set(), set()
     while pending:
-        start, end, quoted = pending.pop()
-        value = text[start:end]
-        if not quoted and value in constants:
-            if value not in followed:
-                followed.add(value)
-                pending += constants[value]
-        elif 3 + literal_score(value) >= (4 if quoted else 5):
-            found.add((start, end))
+        at = pending.pop()
+        while at is not None and at not in seen:
+            seen.add(at)
+            term, at = pairs.term(at)
+            if term:
+                start, end, quoted = term
+                value = text[start:end]
+                if not quoted and value in constants:
+                    pending += constants[value]
+                    constants[value] = []
+                elif 3 + literal_score(value) >= (4 if quoted else 5):
+                    found.add((start, end))
     return found
 
 
@@ -107,12 +109,41 @@ def secret_spans(text: str) -> list[tuple[str, int, int]]:
     found = [("assign", *m.span()) for m in _ASSIGN.finditer(text) if m.end(1) - m.start(1) >= 12]
     found += [("access", *m.span()) for m in _ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
-    known = [(start, end) for _, start, end in found]
-    found += [("literal", start, end) for start, end in sensitive_literals(text)
-              if not any(start < b and a < end for a, b in known)]
+    known = _united((start, end) for _, start, end in found)
+    for start, end in sensitive_literals(text):
+        before = bisect_left(known, (end,)) - 1  # the last known span that starts before the literal ends
+        if before < 0 or known[before][1] <= start:
+            found.append(("literal", start, end))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
 
+def _united(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans in order, those that overlap joined into one."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if out and start < out[-1][1]:
+            out[-1] = (out[-1][0], max(end, out[-1][1]))
+        else:
+            out.append((start, end))
+    return out
+
+
+def redacted(text: str | None) -> str | None:
+    """The text with each secret replaced by ``[secret]``; overlapping findings are replaced once."""
+    spans = _united((start, end) for _, start, end in secret_spans(text)) if text else []
+    if not spans:
+        return text
+    kept = [text[a:b] for a, b in zip([0, *(end for _, end in spans)], [*(start for start, _ in spans), len(text)])]
+    return "[secret]".join(kept)
+
+
+def redact_secrets(docs: DataFrame) -> DataFrame:
+    """``docs`` with every secret in ``text`` replaced; all other columns and rows stay, NULL texts too."""
+    def clean(part: pa.RecordBatch) -> list[pa.Array]:
+        return [pa.array([redacted(text) for text in part.column("text").to_pylist()], pa.string())]
+    return map_texts(docs, clean, "text string", docs.columns).select(docs.columns)
+
+
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 
@@ -130,19 +161,6 @@ def find_secrets(docs: DataFrame, returned: Iterable[str] = ("doc_id",)) -> Data
     return map_texts(docs, scan, f"secrets {SPANS}", returned)
 
 
-def redacted(text, secrets):
-    """Column: the text with each secret replaced by ``[secret]``; overlapping findings are replaced once."""
-    pieces = F.aggregate(
-        secrets, F.struct(F.lit("").alias("done"), F.lit(0).alias("at")),
-        lambda state, s: F.struct(
-            F.when(s["start"] >= state["at"],
-                   F.concat(state["done"], F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.lit("[secret]")))
-            .otherwise(state["done"]).alias("done"),
-            F.greatest(state["at"], s["end"]).alias("at")),
-        lambda state: F.concat(state["done"], F.substring(text, state["at"] + 1, F.length(text))))
-    return F.when(F.size(secrets) > 0, pieces).otherwise(text)
-
-
 def _listed(spans):
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 

@@ -122,6 +122,22 @@ class State(dict):
         self.pending = pending
 
 
+class Words(dict):
+    """Token counts by word; a missing word is counted."""
+
+    def __init__(self, count):
+        super().__init__()
+        self.count = count
+
+    def __missing__(self, word: str) -> int:
+        found = self.count(word.encode())
+        if len(word) <= 64:
+            if len(self) >= REMEMBERED_WORDS:
+                self.clear()
+            self[word] = found
+        return found
+
+
 class Counter:
     """Token counts for one tokenizer file."""
 
@@ -148,10 +164,13 @@ class Counter:
         self.kinds = np.zeros(0x110000, dtype=np.uint8)
         for letters, kind in (("sdmt", SDMT), ("l", L), ("vr", VR), ("e", E), ("'", APOSTROPHE), (" ", BLANK)):
             self.kinds[[ord(c) for c in letters]] = kind
+        self.words, self.states = Words(self.word), {}
         self.forget()
 
     def forget(self) -> None:
         """Drop all compiled states."""
+        for state in self.states.values():
+            state.clear()  # states refer to each other
         self.states, self.fits = {}, {}
         self.start = self._state(((b"", None, 0),))
 
@@ -221,34 +240,13 @@ class Counter:
         kinds[heads] = TEXT_START
         starts = word_starts(kinds)
         words = map(joined.__getitem__, map(slice, starts.tolist(), [*starts[1:].tolist(), None]))
-        counts = np.fromiter(map(_words(self).__getitem__, words), dtype=np.int64, count=len(starts))
+        counts = np.fromiter(map(self.words.__getitem__, words), dtype=np.int64, count=len(starts))
         first = np.searchsorted(starts, heads)
         counts[first] = 0
         sums = np.add.reduceat(counts, first)
         return extra + np.bincount(owner, weights=sums, minlength=len(texts)).astype(np.int64)
 
 
-class _Words(dict):
-    """Token counts by word; a missing word is read by the transducer."""
-
-    def __init__(self, counter: Counter):
-        super().__init__()
-        self.counter = counter
-
-    def __missing__(self, word: str) -> int:
-        found = self.counter.word(word.encode())
-        if len(word) <= 64:
-            if len(self) >= REMEMBERED_WORDS:
-                self.clear()
-            self[word] = found
-        return found
-
-
-@lru_cache(maxsize=1)
-def _words(counter: Counter) -> _Words:
-    return _Words(counter)
-
-
 @lru_cache(maxsize=1)
 def _counter(file: bytes) -> Counter:
     return Counter(file)
@@ -269,7 +267,10 @@ def count_tokens(docs: DataFrame, tokenizer: bytes, returned: tuple[str, ...] =
     def count(part: pa.RecordBatch) -> list[pa.Array]:
         texts = [text or "" for text in part.column("text").to_pylist()]
         return [pa.array([len(text.encode()) for text in texts], pa.int64()), pa.array(_counter(tokenizer).count(texts))]
-    return map_texts(docs, count, "n_bytes long, n_tokens long", returned)
+    def forget() -> None:
+        _counter(tokenizer).words.clear()
+        _counter(tokenizer).forget()
+    return map_texts(docs, count, "n_bytes long, n_tokens long", returned, after=forget)
 
 
 def run_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
