@@ -5,7 +5,6 @@ import os
 import pytest
 
 from tests.compare import assert_same_rows
-from velomart.operators.quality import ChecksFailed
 from velomart.plans import incremental, jobs, landing, marts, quality, reports, silver
 from velomart.streaming import ingest, state
 from velomart.plans.sql import names, reference_sql
@@ -56,6 +55,7 @@ RUNS = {
     "trip_corrections": quality.run_trip_corrections,
     "station_name_conflicts": quality.run_station_name_conflicts,
     "first_member_trips": quality.run_first_member_trips,
+    "rejected_weather": silver.run_rejected_weather,
     "trip_station_match": quality.run_trip_station_match,
     "weather_coverage": quality.run_weather_coverage,
     "snapshot_manifest": landing.run_snapshot_manifest,
@@ -75,19 +75,11 @@ RUNS = {
     "station_snapshot_stream_latest": state.run_station_snapshot_stream_latest,
 }
 
-# Jobs that fail, after writing their verdicts, when the data breaks a declared check.
-RAISES_ON = {("hourly_station_refresh", "odd")}
-
-
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", names())
 def test_matches_reference_sql(spark, data_root, name, scale):
     tables = os.path.join(data_root, scale)
     assert name in RUNS, f"no run function registered for {name}"
-    if (name, scale) in RAISES_ON:
-        with pytest.raises(ChecksFailed):
-            RUNS[name](spark, tables)
-        return
     assert_same_rows(RUNS[name](spark, tables), tables, reference_sql(name))
 
 

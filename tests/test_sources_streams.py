@@ -247,3 +247,17 @@ def test_streams_read_tables_kept_as_folders(spark, data_root, scratch):
     expected = silver.clean_status(polls)
     assert stored.count() == expected.count()
     assert stored.exceptAll(expected.select(*stored.columns)).count() == 0
+
+
+def test_unpack_takes_members_by_the_exact_rule_and_survives_damage(spark, scratch):
+    write_zip(f"{scratch}/good.zip", {
+        "sub/a.csv": HEADER + "\n" + trip_line("r1") + "\n", "C.CSV": HEADER + "\n" + trip_line("r2") + "\n",
+        "b__MACOSX.csv": HEADER + "\n" + trip_line("r3") + "\n"})
+    write_zip(f"{scratch}/bad.zip", {"x_1.csv": HEADER + "\n" + trip_line("damaged") + "\n", "x_2.csv": HEADER + "\n" + trip_line("r4") + "\n"})
+    with open(f"{scratch}/bad.zip", "rb") as file:
+        content = file.read().replace(b"damaged", b"DAMAGED", 1)  # the member no longer matches its checksum
+    with open(f"{scratch}/good.zip", "rb") as file:
+        archives = spark.createDataFrame([("good", file.read()), ("bad", content), ("cut", content[:99])], schemas.TRIP_ARCHIVES)
+    rows = files.unpack_archives(archives).collect()
+    assert sorted((r.archive_path, r.source_file or "", r.ride_id or "") for r in rows) == [
+        ("bad", "", ""), ("bad", "x_2.csv", "r4"), ("cut", "", ""), ("good", "sub/a.csv", "r1")]

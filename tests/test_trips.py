@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from velomart import schemas
 from velomart.plans import marts, quality, silver
@@ -83,3 +84,16 @@ def test_trip_corrections_ignore_exact_copies(spark):
             ("y",) + base[1:] + ("202401-tripdata_1.csv",), ("y",) + base[1:] + ("202401-tripdata_2.csv",)]
     got = [tuple(r) for r in quality.trip_corrections(spark.createDataFrame(rows, schemas.TRIP_RECORDS)).collect()]
     assert got == [("x", 2, 3, "202401-tripdata_1.csv", "202404-tripdata_1.csv", 2)]
+
+
+def test_trip_times_have_one_form(spark):
+    good = ["2024-01-01 10:00:00", "2024-01-01 10:00:00.5"]
+    bad = ["2024-01-01 10:00", "2024-01-01T10:00:00", "2024-01-01 10:00:00+03", "2024-02-30 10:00:00", "12:30", "", None]
+    rows = [{**dict.fromkeys(schemas.TRIP_TEXT_COLUMNS, "1"), "ride_id": str(i), "started_at": at, "ended_at": "2024-01-02 10:00:00",
+             "source_file": "202401-tripdata_1.csv"} for i, at in enumerate([*good, *bad])]
+    raw = spark.createDataFrame(rows, schemas.TRIP_RECORDS)
+    assert {r.ride_id for r in silver.clean_trips(raw).collect()} == {"0", "1"}
+    rejected = quality.rejected_trips(raw).collect()
+    assert {r.reason for r in rejected} == {"missing_time"} and len(rejected) == len(bad)
+    late = raw.withColumn("ended_at", F.lit("12:30"))
+    assert quality.trip_profile(late).first().non_positive_duration == 0

@@ -11,6 +11,7 @@ from velomart.functions.columns import (
     from_utc_micros,
     parse_instant,
     parse_minute,
+    parse_trip_time,
     service_flag,
     stamp_instant,
     stamp_text,
@@ -31,6 +32,7 @@ __all__ = [
     "from_utc_micros",
     "parse_instant",
     "parse_minute",
+    "parse_trip_time",
     "utc_instant",
     "utc_micros",
     "service_flag",

@@ -49,6 +49,12 @@ def parse_instant(c: str | Column) -> Column:
     return F.regexp_extract(_col(c), DATETIME_TEXT, 0).try_cast("timestamp")
 
 
+def parse_trip_time(c: str | Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` with an optional fraction as an instant, read as UTC; NULL for any other text."""
+    pattern = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+    return F.regexp_extract(_col(c), pattern, 0).try_cast("timestamp")
+
+
 def parse_minute(c: str | Column) -> Column:
     """``yyyy-MM-ddTHH:mm`` as an instant, read as UTC wall-clock time; NULL for any other text."""
     return F.regexp_extract(_col(c), r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}$", 0).try_cast("timestamp")

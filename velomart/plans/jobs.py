@@ -62,6 +62,8 @@ def hourly_station_refresh(spark: SparkSession, t: LandedTables, warehouse: str,
     stations_table.write(silver.clean_stations(changes))
     append_new_keys(spark, silver.clean_status(t.status_polls), f"{silver_root}/status",
                     ["station_id", "last_updated"], "dt", schema=schemas.SILVER_STATUS)
+    append_new_keys(spark, silver.rejected_weather(t.weather_current, t.weather_hourly), f"{warehouse}/rejected_weather",
+                    ["feed", "file_name"], partition_col=None)
     append_new_keys(spark, silver.clean_weather(t.weather_current), f"{silver_root}/weather",
                     ["observation_time", "latitude", "longitude"], "dt", schema=schemas.SILVER_WEATHER)
     append_new_keys(spark, silver.clean_trips(t.trip_records), f"{silver_root}/trips", ["ride_id"], "dt",
@@ -92,7 +94,7 @@ def hourly_station_refresh(spark: SparkSession, t: LandedTables, warehouse: str,
 def unpack_trip_archives(spark: SparkSession, archives: DataFrame, raw_path: str) -> DataFrame:
     """Add the rows of archives not unpacked yet to the raw trip table at ``raw_path``; return the table.
 
-    An archive that cannot be opened is reported as a row with nothing but its path.
+    An archive that cannot be opened, or not as a whole, is reported as a row with nothing but its path.
     """
     stored = read_table(spark, raw_path, schemas.UNPACKED_TRIPS)
     if stored is not None:
@@ -160,7 +162,7 @@ def run_hourly_station_refresh(spark: SparkSession, tables_dir: str) -> DataFram
     use_utc(spark)
     t = LandedTables(spark, tables_dir)
     run_at = incremental.default_run_time(t.station_feed)
-    return hourly_station_refresh(spark, t, run_folder(spark, "hourly-refresh"), run_at)
+    return hourly_station_refresh(spark, t, run_folder(spark, "hourly-refresh"), run_at, fail_on_check=False)
 
 
 def run_monthly_trip_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

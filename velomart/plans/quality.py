@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velomart import schemas
-from velomart.functions import blank, epoch_instant, exact_duration_seconds, service_flag, stamp_instant
+from velomart.functions import blank, epoch_instant, exact_duration_seconds, parse_trip_time, service_flag, stamp_instant
 from velomart.operators.keyed import first_per_key, surplus_rows
 from velomart.operators.quality import check_suite, not_null_checks, repeated_values, unique_check
 from velomart.plans import marts, silver
@@ -40,21 +40,26 @@ def mart_checks(dim: DataFrame, fct_status: DataFrame, fct_trips: DataFrame) ->
 
 # ---------------------------------------------------------------- documents
 
-def feed_document_checks(feed: DataFrame) -> DataFrame:
-    """Per station-information document: size, repeated ids, NULL names and ids, and validity."""
+def checked_documents(feed: DataFrame) -> DataFrame:
+    """Station-information documents with their size, repeated ids, NULL names and ids, and validity."""
     stations = F.col("data.stations")
     n = F.coalesce(F.array_size(stations), F.lit(0))
     null_names = F.coalesce(F.array_size(F.filter(stations, lambda s: s["name"].isNull())), F.lit(0))
     null_ids = F.coalesce(F.array_size(F.filter(stations, lambda s: s["station_id"].isNull())), F.lit(0))
     repeated = F.coalesce(repeated_values(stations["station_id"]), F.lit(0))
     checked = feed.select(
-        "file_name", "region_id", n.cast("bigint").alias("stations"),
+        "*", n.cast("bigint").alias("stations"),
         repeated.cast("bigint").alias("repeated_ids"), null_names.cast("bigint").alias("null_names"),
         null_ids.cast("bigint").alias("null_ids"))
     return checked.withColumn(
         "valid", (F.col("repeated_ids") == 0) & (F.col("null_names") == 0) & (F.col("null_ids") == 0))
 
 
+def feed_document_checks(feed: DataFrame) -> DataFrame:
+    """Per station-information document: size, repeated ids, NULL names and ids, and validity."""
+    return checked_documents(feed).select("file_name", "region_id", "stations", "repeated_ids", "null_names", "null_ids", "valid")
+
+
 def out_of_service_counts(polls: DataFrame) -> DataFrame:
     """Per status document: reports, reports with a flag at 0, and reports with an unknown flag."""
     stations = F.col("data.stations")
@@ -89,8 +94,10 @@ def feed_freshness(polls: DataFrame) -> DataFrame:
         F.coalesce(F.array_size(F.filter(stations, lambda s: F.coalesce(stale(s), F.lit(False)))),
                    F.lit(0)).alias("stale"),
     ).dropDuplicates()
+    # Documents without a feed time repeat none; kept out of the window, they don't pile up in one task.
     first_poll = F.min("polled_at").over(Window.partitionBy("region_id", "last_updated"))
-    marked = docs.withColumn("repeated", lu.isNotNull() & (F.col("polled_at") > first_poll))
+    marked = (docs.where(lu.isNotNull()).withColumn("repeated", F.col("polled_at") > first_poll)
+              .unionByName(docs.where(lu.isNull()).withColumn("repeated", F.lit(False))))
     return marked.groupBy("region_id", F.to_date("polled_at").alias("day")).agg(
         F.count(F.lit(1)).alias("documents"),
         F.max(F.unix_seconds("polled_at") - lu).alias("max_doc_lag_sec"),
@@ -182,8 +189,7 @@ def station_capacity_history(feed: DataFrame) -> DataFrame:
 
 def trip_profile(raw: DataFrame) -> DataFrame:
     """Raw rows, non-positive exact durations, missing start ids and missing end ids."""
-    exact = exact_duration_seconds(F.col("started_at").try_cast("timestamp"),
-                                   F.col("ended_at").try_cast("timestamp"))
+    exact = exact_duration_seconds(parse_trip_time("started_at"), parse_trip_time("ended_at"))
     return raw.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(exact <= 0).alias("non_positive_duration"),

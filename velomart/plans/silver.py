@@ -16,6 +16,7 @@ from velomart.functions import (
     DATETIME_TEXT,
     parse_instant,
     parse_minute,
+    parse_trip_time,
     service_flag,
     whole_second_duration,
 )
@@ -28,6 +29,12 @@ from velomart.sources import LandedTables
 # Placeholder report times: at or below one day after the epoch means "never reported".
 PLACEHOLDER_EPOCH = 86400
 
+# What makes a row of each silver table unique.
+STATION_KEY = ["station_id"]
+STATUS_KEY = ["station_id", "last_updated"]
+TRIP_KEY = ["ride_id"]
+WEATHER_KEY = ["observation_time", "latitude", "longitude"]
+
 # What a well-formed value of each station-change column looks like, after trimming.
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
@@ -42,8 +49,8 @@ def type_trips(raw: DataFrame) -> DataFrame:
     Extra columns of ``raw`` (such as ``source_file``) are carried at the end.
     """
     extra = [c for c in raw.columns if c not in schemas.TRIP_TEXT_COLUMNS]
-    started = parse_instant("started_at")
-    ended = parse_instant("ended_at")
+    started = parse_trip_time("started_at")
+    ended = parse_trip_time("ended_at")
     return raw.select(
         "ride_id", "rideable_type",
         started.alias("started_at"), ended.alias("ended_at"),
@@ -62,6 +69,12 @@ def trip_is_kept(typed: DataFrame) -> Column:
             & (typed["duration_sec"] > 0))
 
 
+def valid_trips(raw: DataFrame) -> DataFrame:
+    """Typed trips that the cleaner keeps for their values, every copy of a ride included."""
+    typed = type_trips(raw.select(*schemas.TRIP_TEXT_COLUMNS))
+    return typed.where(trip_is_kept(typed))
+
+
 def clean_trips(raw: DataFrame) -> DataFrame:
     """Silver trips: typed, both endpoints known, positive duration, then one row per ride.
 
@@ -70,9 +83,7 @@ def clean_trips(raw: DataFrame) -> DataFrame:
     side before the shuffle, so even a ride landed millions of times sends
     one row per map task.
     """
-    typed = type_trips(raw.select(*schemas.TRIP_TEXT_COLUMNS))
-    kept = typed.where(trip_is_kept(typed))
-    return least_per_key(kept, ["ride_id"])
+    return least_per_key(valid_trips(raw), TRIP_KEY)
 
 
 # ---------------------------------------------------------------- status
@@ -82,12 +93,8 @@ def flatten_status(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("last_updated").alias("doc_last_updated"), F.inline("data.stations"))
 
 
-def clean_status(docs: DataFrame) -> DataFrame:
-    """Silver status: reports of installed, renting stations with a real report time.
-
-    One row per (station_id, last_updated); differing copies keep the least by
-    the other columns.  ``dt`` is the UTC day of the snapshot.
-    """
+def valid_status(docs: DataFrame) -> DataFrame:
+    """Reports of installed, renting stations with a real report time, every copy included."""
     flat = flatten_status(docs)
     in_service = (
         (service_flag("is_installed") == 1)
@@ -95,7 +102,7 @@ def clean_status(docs: DataFrame) -> DataFrame:
         & (F.col("last_reported") > PLACEHOLDER_EPOCH)
     )
     last_updated = epoch_instant("doc_last_updated")
-    rows = flat.where(in_service).select(
+    return flat.where(in_service).select(
         "station_id",
         F.col("num_bikes_available").cast("int").alias("num_bikes_available"),
         F.col("num_docks_available").cast("int").alias("num_docks_available"),
@@ -103,7 +110,15 @@ def clean_status(docs: DataFrame) -> DataFrame:
         last_updated.alias("last_updated"),
         F.to_date(last_updated).alias("dt"),
     )
-    return least_per_key(rows, ["station_id", "last_updated"])
+
+
+def clean_status(docs: DataFrame) -> DataFrame:
+    """Silver status: reports of installed, renting stations with a real report time.
+
+    One row per (station_id, last_updated); differing copies keep the least by
+    the other columns.  ``dt`` is the UTC day of the snapshot.
+    """
+    return least_per_key(valid_status(docs), STATUS_KEY)
 
 
 # ---------------------------------------------------------------- weather
@@ -121,6 +136,15 @@ def current_readings(raw: DataFrame) -> DataFrame:
     )
 
 
+def valid_weather(raw: DataFrame) -> DataFrame:
+    """Readings whose time can be read, every copy included."""
+    readings = current_readings(raw).where(F.col("observation_time").isNotNull())
+    return readings.select(
+        "latitude", "longitude", "temperature", "precipitation", "wind_speed", "observation_time",
+        F.to_date("observation_time").alias("dt"),
+    )
+
+
 def clean_weather(raw: DataFrame) -> DataFrame:
     """Silver weather: one reading per (observation_time, latitude, longitude).
 
@@ -128,13 +152,7 @@ def clean_weather(raw: DataFrame) -> DataFrame:
     (see ``weather_rejects``).  Differing readings of one key keep the least
     by (temperature, precipitation, wind_speed), NULLs last.
     """
-    readings = current_readings(raw).where(F.col("observation_time").isNotNull())
-    rows = readings.select(
-        "latitude", "longitude", "temperature", "precipitation", "wind_speed", "observation_time",
-        F.to_date("observation_time").alias("dt"),
-    )
-    return least_per_key(rows, ["observation_time", "latitude", "longitude"],
-                         ["temperature", "precipitation", "wind_speed"])
+    return least_per_key(valid_weather(raw), WEATHER_KEY, ["temperature", "precipitation", "wind_speed"])
 
 
 def weather_rejects(raw: DataFrame) -> DataFrame:
@@ -169,12 +187,10 @@ def flatten_hourly_weather(raw: DataFrame) -> DataFrame:
 
 
 def _arrays_aligned() -> Column:
-    n = F.size("hourly.time")
-    return F.coalesce(
-        (F.size("hourly.temperature_2m") == n) & (F.size("hourly.precipitation") == n)
-        & (F.size("hourly.wind_speed_10m") == n),
-        F.lit(False),
-    )
+    def n(measure: str) -> Column:
+        return F.coalesce(F.array_size(f"hourly.{measure}"), F.lit(0))
+    return ((n("temperature_2m") == n("time")) & (n("precipitation") == n("time"))
+            & (n("wind_speed_10m") == n("time")))
 
 
 def hourly_rejects(raw: DataFrame) -> DataFrame:
@@ -183,6 +199,17 @@ def hourly_rejects(raw: DataFrame) -> DataFrame:
         "file_name", F.lit("unequal_array_lengths").alias("reason"))
 
 
+def rejected_weather(current: DataFrame, hourly: DataFrame) -> DataFrame:
+    """Landed weather documents that never reach silver weather, by feed and file, with the reason.
+
+    Their hours are missing from the weather tables, so gaps there can be traced to files.
+    """
+    late = weather_rejects(current).select(F.lit("weather").alias("feed"), "file_name", F.lit("bad_time").alias("reason"))
+    uneven = hourly_rejects(hourly).select(F.lit("weather_hourly").alias("feed"), "file_name",
+                                           F.lit("unequal_lengths").alias("reason"))
+    return late.unionByName(uneven)
+
+
 # ---------------------------------------------------------------- stations
 
 def flatten_station_information(docs: DataFrame) -> DataFrame:
@@ -282,8 +309,10 @@ def run_clean_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_clean_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean every landed current-weather reading into a fresh silver weather table."""
     use_utc(spark)
-    path = f"{run_folder(spark, 'clean-weather')}/silver_weather"
-    batch = clean_weather(LandedTables(spark, tables_dir).weather_current)
+    folder = run_folder(spark, "clean-weather")
+    path, landed = f"{folder}/silver_weather", LandedTables(spark, tables_dir).weather_current
+    weather_rejects(landed).write.parquet(f"{folder}/rejected_weather")
+    batch = clean_weather(landed)
     append_new_keys(spark, batch, path, ["observation_time", "latitude", "longitude"], "dt",
                     schema=schemas.SILVER_WEATHER)
     return read_or_empty(spark, path, schemas.SILVER_WEATHER)
@@ -303,8 +332,17 @@ def run_quarantine_station_changes(spark: SparkSession, tables_dir: str) -> Data
 
 
 def run_flatten_hourly_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flatten the landed hourly documents; those with uneven arrays are written to ``rejected_weather``."""
+    use_utc(spark)
+    landed = LandedTables(spark, tables_dir).weather_hourly
+    hourly_rejects(landed).write.parquet(f"{run_folder(spark, 'hourly-weather')}/rejected_weather")
+    return flatten_hourly_weather(landed)
+
+
+def run_rejected_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return flatten_hourly_weather(LandedTables(spark, tables_dir).weather_hourly)
+    t = LandedTables(spark, tables_dir)
+    return rejected_weather(t.weather_current, t.weather_hourly)
 
 
 def run_flatten_station_information(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 -- Raw trips typed: instants, doubles, whole-second duration, start day; source file kept.
 WITH typed AS (
     SELECT ride_id, rideable_type,
-           TRY_CAST(started_at AS TIMESTAMP) AS started_at,
-           TRY_CAST(ended_at AS TIMESTAMP) AS ended_at,
+           TRY_CAST(regexp_extract(started_at, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?$') AS TIMESTAMP) AS started_at,
+           TRY_CAST(regexp_extract(ended_at, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?$') AS TIMESTAMP) AS ended_at,
            start_station_name, start_station_id, end_station_name, end_station_id,
            TRY_CAST(start_lat AS DOUBLE) AS start_lat, TRY_CAST(start_lng AS DOUBLE) AS start_lng,
            TRY_CAST(end_lat AS DOUBLE) AS end_lat, TRY_CAST(end_lng AS DOUBLE) AS end_lng,

@@ -1,9 +1,9 @@
 -- One row per hour and point from documents whose four hourly arrays have equal length.
 WITH aligned AS (
     SELECT * FROM weather_hourly
-    WHERE len(hourly."time") = len(hourly.temperature_2m)
-      AND len(hourly."time") = len(hourly.precipitation)
-      AND len(hourly."time") = len(hourly.wind_speed_10m)
+    WHERE coalesce(len(hourly."time"), 0) = coalesce(len(hourly.temperature_2m), 0)
+      AND coalesce(len(hourly."time"), 0) = coalesce(len(hourly.precipitation), 0)
+      AND coalesce(len(hourly."time"), 0) = coalesce(len(hourly.wind_speed_10m), 0)
 ), positions AS (
     SELECT latitude, longitude, hourly, unnest(range(1, len(hourly."time") + 1)) AS i FROM aligned
 )

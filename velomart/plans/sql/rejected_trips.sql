@@ -1,7 +1,7 @@
 -- Raw trip rows the cleaner drops, with the first failing rule.
 WITH typed AS (
     SELECT ride_id, source_file, started_at, ended_at, start_station_id, end_station_id,
-           TRY_CAST(started_at AS TIMESTAMP) AS s, TRY_CAST(ended_at AS TIMESTAMP) AS e
+           TRY_CAST(regexp_extract(started_at, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?$') AS TIMESTAMP) AS s, TRY_CAST(regexp_extract(ended_at, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?$') AS TIMESTAMP) AS e
     FROM trip_records
 ), reasons AS (
     SELECT ride_id, source_file, started_at, ended_at,

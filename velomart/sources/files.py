@@ -10,6 +10,7 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -89,9 +90,9 @@ _MEMBER = re.compile(r"(?:^|/)([^/]+?)(?:_(\d+))?\.csv$", re.IGNORECASE)
 def archive_members(names: list[str], members: str = "all") -> list[str]:
     """CSV members of an archive in member order; ``first`` keeps the lowest-numbered one.
 
-    Anything under ``__MACOSX`` and any non-CSV member is skipped.
+    Members with ``__MACOSX`` in their name and those that do not end in ``.csv`` are skipped.
     """
-    csvs = [n for n in names if n.lower().endswith(".csv") and "__MACOSX" not in n.split("/")]
+    csvs = [n for n in names if n.endswith(".csv") and "__MACOSX" not in n]
 
     def number(name: str) -> tuple[int, str]:
         m = _MEMBER.search(name)
@@ -106,10 +107,31 @@ def archive_members(names: list[str], members: str = "all") -> list[str]:
     return ordered
 
 
+#: What opening or reading a damaged, encrypted or oddly packed member raises.
+DAMAGED = (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError, UnicodeDecodeError)
+
+
+def _is_whole(archive: zipfile.ZipFile, name: str) -> bool:
+    """Whether a member can be read to its end, is UTF-8 and matches its checksum."""
+    try:
+        with archive.open(name) as member, io.TextIOWrapper(member, encoding="utf-8-sig") as text:
+            while text.read(1 << 20):
+                pass
+        return True
+    except DAMAGED:
+        return False
+
+
 def _member_rows(content: bytes, columns: list[str], members: str) -> Iterator[pd.DataFrame]:
-    """Text rows of the CSV members of one archive, in chunks, with ``source_file``."""
+    """Text rows of the CSV members of one archive, in chunks, with the member's name as ``source_file``.
+
+    A damaged member gives no rows but one with nothing in it.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         for name in archive_members(archive.namelist(), members):
+            if not _is_whole(archive, name):
+                yield pd.DataFrame([[None] * (len(columns) + 1)], columns=[*columns, "source_file"])
+                continue
             with archive.open(name) as handle:
                 chunks = pd.read_csv(
                     io.TextIOWrapper(handle, encoding="utf-8-sig"), dtype=str,
@@ -118,7 +140,7 @@ def _member_rows(content: bytes, columns: list[str], members: str) -> Iterator[p
                     out = pd.DataFrame({c: chunk[c] if c in chunk.columns else None
                                         for c in columns}, index=chunk.index)
                     out = out.astype(object).where(out.notna(), None)
-                    out["source_file"] = name.rsplit("/", 1)[-1]
+                    out["source_file"] = name
                     yield out
 
 
@@ -126,7 +148,9 @@ def _archive_rows(columns: list[str], members: str):
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for content in batch["content"]:
-                yield from _member_rows(content, columns, members)
+                for rows in _member_rows(content, columns, members):
+                    rows["source_file"] = rows["source_file"].str.rsplit("/", n=1).str[-1]
+                    yield rows.dropna(subset="source_file")
     return parse
 
 
@@ -134,7 +158,8 @@ def unpack_archives(archives: DataFrame) -> DataFrame:
     """Every trip row of archives given as ``path`` and ``content``, every field as text.
 
     One task opens an archive, so its compressed bytes must fit into that task's memory.  An archive
-    that is no ZIP file gives one row with nothing but its ``archive_path``.
+    that is no ZIP file gives one row with nothing but its ``archive_path``, and so does each damaged
+    member; the other members are still read.
     """
     columns = list(schemas.TRIP_TEXT_COLUMNS)
     names = schemas.UNPACKED_TRIPS.fieldNames()
