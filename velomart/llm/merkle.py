@@ -93,16 +93,17 @@ def _members(nodes: DataFrame) -> DataFrame:
                     .otherwise(F.concat(F.array(step), F.col("path"))).alias("path")))
 
 
-def leaf_paths(levels: list[DataFrame], above_roots: DataFrame) -> DataFrame:
+def leaf_paths(levels: list[DataFrame], above_roots: DataFrame | None = None) -> DataFrame:
     """``row``, ``digest``, ``path`` and the ``root`` of its tree for every leaf.
 
-    ``above_roots`` has the ``path`` from the root of each ``tree`` upwards, empty if nothing is above it.
+    ``above_roots`` has the ``path`` from the root of each ``tree`` upwards; without it, nothing is above them.
     """
     handed = None
     for number in range(len(levels), 0, -1):
         nodes, width = levels[number - 1], FAN_OUT ** number
-        found = (nodes.where("lo = 0 AND hi = size").withColumn("root", F.col("digest")).join(above_roots, "tree")
-                 .select("tree", "size", "members", "root", "path"))
+        tops = nodes.where("lo = 0 AND hi = size").withColumn("root", F.col("digest"))
+        tops = tops.withColumn("path", F.lit([]).cast(PATH)) if above_roots is None else tops.join(above_roots, "tree")
+        found = tops.select("tree", "size", "members", "root", "path")
         if handed is not None:
             containing = handed.select("tree", "root", "path", "own.lo", "own.hi", F.expr(f"own.lo div {width}").alias("bucket"))
             inner = nodes.select("tree", "size", "members", F.expr(f"lo div {width}").alias("bucket"),
@@ -130,8 +131,7 @@ def manifest(leaves: DataFrame) -> DataFrame:
     language of its own, before all others; a NULL ``doc_id`` comes first.  Repeated rows are leaves of their own, in
     order of their digests.  An empty table gives an empty result.
     """
-    spark = leaves.sparkSession
-    work = Workspace(spark, "manifest")
+    work = Workspace(leaves.sparkSession, "manifest")
     # Trees are named so that NULL has a name too, and sorts first: "-" comes before "=".
     named = leaves.select(F.coalesce(F.concat(F.lit("="), "lang"), F.lit("-")).alias("tree"), "doc_id",
                           F.col("leaf").alias("digest"), "row")
@@ -140,8 +140,7 @@ def manifest(leaves: DataFrame) -> DataFrame:
     levels = tree_levels(ranked(named, ["doc_id", "digest"], work, "documents"), work, "documents")
     subroots = tree_roots(levels).select(F.lit("").alias("tree"), F.col("tree").alias("row"), "digest")
     top = tree_levels(ranked(subroots, ["row"], work, "languages"), work, "languages")
-    nothing_above = spark.range(1).select(F.lit("").alias("tree"), F.lit([]).cast(PATH).alias("path"))
-    languages = work.keep(leaf_paths(top, nothing_above), "subroots")
+    languages = work.keep(leaf_paths(top), "subroots")
     root = languages.select("root").first()
     return (leaf_paths(levels, languages.select(F.col("row").alias("tree"), "path"))
             .select("row", F.col("digest").alias("leaf"), F.col("root").alias("subroot"),
