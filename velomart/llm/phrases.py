@@ -4,8 +4,9 @@ Counts follow the stripes pattern.  A prefix keys a counter of the words that co
 stripes of all texts are merged elementwise.  One structure then gives everything that scoring needs:
 the stripe of the empty prefix holds the word counts and, as its total, the length of the corpus; an
 entry of a longer prefix is the count of an extension; and the greatest entry of a stripe tells
-whether its prefix ever stands without that extension.  A stripe lies flat, one row for an entry,
-so Spark merges entries before the shuffle, and many tasks share the stripe of a very common word.
+whether its prefix ever stands without that extension.  Stripes are shuffled whole, which names a
+prefix once for all its entries.  The stripe of a very common prefix is dealt into segments by
+the next word, so that many tasks share it.
 
 Stripes grow one word at a time.  A phrase can only be frequent if it is so without its first and
 without its last word.  A bit table of fixed size, made of the frequent phrases of the pass before, tells the
@@ -30,7 +31,7 @@ from velomart.llm.words import hashed_words, mix, slices, text_bytes, word_spans
 LONGEST = 5
 #: Bits of the table of frequent phrases; it is sent to every Python process.
 TABLE_BITS = 1 << 26
-STRIPE = "lang string, prefix string, next string, n long"
+STRIPE = "lang string, prefix string, segment int, next string, n array<int>"
 
 _BREAK = np.zeros(256, dtype=bool)
 _BREAK[[*b".,;:!?\n\x0b\x0c\r"]] = True
@@ -79,8 +80,11 @@ class Words:
         spots = _spots(language, [hashes[self.number[places + i]] for i in range(length)])
         return (bits[spots >> np.uint64(3)] >> (spots & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
-    def stripes(self, length: int, bits: np.ndarray | None) -> pa.RecordBatch:
-        """Stripe entries of all phrases of ``length`` words, leaving out those that cannot be frequent."""
+    def stripes(self, length: int, bits: np.ndarray | None, segments: dict[tuple[str, str], int]) -> pa.RecordBatch:
+        """Stripes for all phrases of ``length`` words, leaving out those that cannot be frequent.
+
+        ``next`` lists the next words with blanks between them, and ``n`` their counts.
+        """
         places = np.flatnonzero(self.left >= length)
         if bits is not None:
             places = places[self.frequent(places, length - 1, bits)]
@@ -92,23 +96,48 @@ class Words:
                 top = len(places)
             ids = ids * len(self.known) + self.number[places + i]
             top *= len(self.known)
-        _, at, count = np.unique(ids, return_index=True, return_counts=True)
-        at = places[at]
-        words = [self.known.take(pa.array(self.number[at + i])) for i in range(length)]
-        prefix = pc.binary_join_element_wise(*words[:-1], pa.scalar(" ", pa.large_string())) if length > 1 else \
-            pa.array([""] * len(at), pa.large_string())
+        ids, at, count = np.unique(ids, return_index=True, return_counts=True)
+        at, stripe = places[at], ids // max(1, len(self.known))
+        first = _run_starts(stripe)
+        language = self.languages.take(pa.array(self.language[at[first]]))
+        words = [self.known.take(pa.array(self.number[at[first] + i])) for i in range(length - 1)]
+        prefix = pc.binary_join_element_wise(*words, pa.scalar(" ", pa.large_string())) if words else \
+            pa.array([""] * len(first), pa.large_string())
+
+        parts = np.array([segments.get(key, 1) for key in zip(language.to_pylist(), prefix.to_pylist())], dtype=np.int64)
+        stripe = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(at))))
+        following = self.number[at + length - 1]
+        segment = (hashed_words(self.known)[0][following] >> np.uint64(33)).astype(np.int64) % parts[stripe]
+        order = np.lexsort((segment, stripe))
+        stripe, segment = stripe[order], segment[order]
+        first = _run_starts(stripe, segment)
+        borders = pa.array(np.append(first, len(at)).astype(np.int32))
+        entries = pa.ListArray.from_arrays(borders, self.known.take(pa.array(following[order])).cast(pa.string()))
+        chosen = pa.array(stripe[first])
         return pa.RecordBatch.from_arrays(
-            [self.languages.take(pa.array(self.language[at])).cast(pa.string()), prefix.cast(pa.string()),
-             words[-1].cast(pa.string()), pa.array(count.astype(np.int64))], names=["lang", "prefix", "next", "n"])
+            [language.take(chosen).cast(pa.string()), prefix.take(chosen).cast(pa.string()),
+             pa.array(segment[first].astype(np.int32)), pc.binary_join(entries, " "),
+             pa.ListArray.from_arrays(borders, pa.array(count[order].astype(np.int32)))],
+            names=["lang", "prefix", "segment", "next", "n"])
+
+
+def _run_starts(*columns: np.ndarray) -> np.ndarray:
+    """Where a run of rows with equal values starts."""
+    changes = reduce(np.logical_or, (column[1:] != column[:-1] for column in columns))
+    return np.flatnonzero(np.append(True, changes)[:len(columns[0])])
 
 
-def merged_stripes(texts: DataFrame, length: int, bits: np.ndarray | None) -> DataFrame:
-    """Stripes of the prefixes of ``length`` - 1 words over all texts."""
+def merged_stripes(texts: DataFrame, length: int, bits: np.ndarray | None, segments: dict[tuple[str, str], int]) -> DataFrame:
+    """The stripes of all texts for prefixes of ``length`` - 1 words, merged elementwise: one row for an entry."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                yield Words(part.column("text"), part.column("lang")).stripes(length, bits)
-    return texts.mapInArrow(run, STRIPE).groupBy("lang", "prefix", "next").agg(F.sum("n").alias("n"))
+                yield Words(part.column("text"), part.column("lang")).stripes(length, bits, segments)
+    entries = F.arrays_zip(F.split("next", " ").alias("next"), F.col("n").alias("n"))
+    # Grouping by more than the shuffled keys needs no second shuffle.
+    return (texts.mapInArrow(run, STRIPE).repartition("lang", "prefix", "segment")
+            .select("lang", "prefix", "segment", F.inline(entries))
+            .groupBy("lang", "prefix", "segment", "next").agg(F.sum("n").alias("n")).drop("segment"))
 
 
 def _bit_table(phrases: DataFrame) -> np.ndarray:
@@ -142,16 +171,22 @@ def collocations(docs: DataFrame, least: int = 100, best: int = 2000) -> DataFra
     """
     work = Workspace(docs.sparkSession, "phrases")
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    segments = {(lang, ""): 4 * tasks for lang, in texts.select("lang").distinct().collect()}
     levels, bits = [], None
     for length in range(1, LONGEST + 1):
-        stripes = merged_stripes(texts, length, bits)
+        stripes = merged_stripes(texts, length, bits, segments)
         if length == 1:
             stripes = work.keep(stripes, "words")
-            totals = stripes.groupBy("lang").agg(F.sum("n").alias("total"))
+            totals = work.keep(stripes.groupBy("lang").agg(F.sum("n").alias("total")), "totals")
+            everything = totals.agg(F.sum("total")).first()[0] or 0
         phrase = F.col("next") if length == 1 else F.concat_ws(" ", "prefix", "next")
         levels.append(work.keep(stripes.where(F.col("n") >= least).withColumn("phrase", phrase), f"phrases-{length}"))
         if length < LONGEST:
             bits = _bit_table(levels[-1])
+            # A prefix with more than a quarter of a task's share of all words; there are few of them by definition.
+            common = levels[-1].withColumn("parts", F.ceil(F.col("n") * 4 * tasks / F.lit(max(1, everything)))).where("parts > 1")
+            segments = {(r.lang, r.phrase): r.parts for r in common.select("lang", "phrase", "parts").collect()}
     counts = reduce(DataFrame.unionByName, levels).select("lang", "phrase", "n")
     longer = reduce(DataFrame.unionByName, levels[1:])
 
