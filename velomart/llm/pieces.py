@@ -243,6 +243,20 @@ def encode_texts(docs: DataFrame, model: bytes, returned: Iterable[str] = ("doc_
     return map_texts(docs, encode, "ids array<int>", returned, after=lambda: _encoder(model).forget())
 
 
+def tokenize_texts(docs: DataFrame, model: bytes, returned: Iterable[str] = ("doc_id",)) -> DataFrame:
+    """Like ``encode_texts``, with ``reversible``: whether the ids decode to the very text.
+
+    Both ways run in one Python process, which takes half the memory of two steps.
+    """
+    def encode(part: pa.RecordBatch) -> list[pa.Array]:
+        texts = [text or "" for text in part.column("text").to_pylist()]
+        found = [_encoder(model).encode(text) for text in texts]
+        same = [_decoder(model).decode(ids.tolist()) == text for ids, text in zip(found, texts)]
+        borders = np.cumsum([0, *map(len, found)], dtype=np.int32)
+        return [pa.ListArray.from_arrays(pa.array(borders), pa.array(np.concatenate(found))), pa.array(same)]
+    return map_texts(docs, encode, "ids array<int>, reversible boolean", returned, after=lambda: _encoder(model).forget())
+
+
 def decode_ids(encoded: DataFrame, model: bytes) -> DataFrame:
     """Add ``text``, the text that ``ids`` stand for; NULL ids give an empty text."""
     source = encoded.drop("text")
