@@ -1,4 +1,4 @@
-"""Registry catch-up, audits and compaction, on rows written or stored by the tests."""
+"""Registry catch-up, audits, compaction, refreshes and named marts, on rows written or stored by the tests."""
 
 import datetime as dt
 import glob
@@ -10,7 +10,9 @@ from velomart import schemas
 from velomart.plans import incremental, marts, silver
 from velomart.plans.maintenance import (audit_silver_tables, catch_up_station_registry, compact_days, newest_day, refresh_changed_days,
                                         run_refresh_changed_days)
+from velomart.session import run_folder
 from velomart.sinks.days import NO_DAY, DayTable
+from velomart.sinks.files import publish_table
 from velomart.sources import LandedTables
 
 EPOCH = dt.datetime(1970, 1, 1)
@@ -170,3 +172,15 @@ def test_renamed_station_rewrites_its_days(spark, scratch):
 
 def test_registered_refresh(spark, data_root):
     assert run_refresh_changed_days(spark, f"{data_root}/sf0.001").columns == ["dt", "rows_before", "rows_after", "rewritten"]
+
+
+def test_marts_are_found_by_name(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    for turn in range(2):  # the second run points the tables at its own files
+        for name in ("dim_stations", "int_status_enriched", "fct_station_status", "fct_trips_monthly"):
+            mart = getattr(marts, f"run_{name}")(spark, tables)
+            named = spark.newSession().table(name)
+            assert named.dtypes == mart.dtypes and named.count() > 0
+            assert mart.exceptAll(spark.table(name)).count() == spark.table(name).exceptAll(mart).count() == 0
+    with pytest.raises(ValueError):
+        publish_table(spark.range(1), f"{run_folder(spark, 'other')}/table", "dim_stations")

@@ -69,6 +69,7 @@ def new_keys_only(batch: DataFrame, target: DataFrame | None, keys: Sequence[str
     if target is None:
         return batch
     if partition_col:
+        batch = batch.checkpoint()  # computed once, then read for its days and for its rows
         days = [row[0] for row in batch.select(partition_col).distinct().collect()]
         touched = F.col(partition_col).isin([day for day in days if day is not None])
         target = target.where(touched | F.col(partition_col).isNull() if None in days else touched)

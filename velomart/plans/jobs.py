@@ -20,7 +20,7 @@ from velomart.operators.quality import enforce
 from velomart.plans import incremental, landing, marts, silver
 from velomart.plans.quality import mart_checks
 from velomart.session import run_folder, use_utc
-from velomart.sinks.files import append_new_keys, read_or_empty, read_table
+from velomart.sinks.files import append_new_keys, read_or_empty, read_table, register_table
 from velomart.sinks.versioned import VersionedTable
 from velomart.sources import LandedTables
 from velomart.sources.files import unpack_archives
@@ -36,7 +36,7 @@ def hourly_station_refresh(spark: SparkSession, t: LandedTables, warehouse: str,
 
     Whole tables (registry, silver stations, marts, verdicts) are replaced by
     committing a new version, so readers never see a half-written table and
-    nothing earlier is deleted.  Returns the six verdicts; raises
+    nothing earlier is deleted.  The catalogue names the newest marts.  Returns the six verdicts; raises
     ``ChecksFailed`` after committing them when any check fails.
     """
     use_utc(spark)
@@ -85,6 +85,9 @@ def hourly_station_refresh(spark: SparkSession, t: LandedTables, warehouse: str,
     verdicts = mart_checks(gold["dim_stations"].read(), gold["fct_station_status"].read(fact.schema),
                            gold["fct_trips_monthly"].read())
     gold["check_verdicts"].write(verdicts)
+    for name, table in gold.items():
+        days = "dt" if name in ("int_status_enriched", "fct_station_status") else None
+        register_table(spark, table.latest()[1], name, table.read().schema, days)
     written = gold["check_verdicts"].read(schemas.CHECK_VERDICTS)
     if fail_on_check:
         enforce(written)
@@ -146,7 +149,7 @@ def monthly_trip_refresh(spark: SparkSession, t: LandedTables, warehouse: str,
     trips = read_or_empty(spark, silver_trips, schemas.SILVER_TRIPS)
     mart = VersionedTable(spark, f"{warehouse}/gold/fct_trips_monthly")
     mart.write(marts.fct_trips_monthly(marts.stg_trips(trips)))
-    return mart.read()
+    return register_table(spark, mart.latest()[1], "fct_trips_monthly", mart.read().schema)
 
 
 def run_unpack_trip_archives(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -152,11 +152,10 @@ def run_int_status_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_fct_station_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the status fact from the saved enriched table and save it as well."""
+    """Build the status fact and save it in a fresh gold folder; the enriched rows it selects from are not stored."""
     gold = f"{run_folder(spark, 'station-status')}/gold"
-    enriched = publish_table(_enriched(spark, tables_dir), f"{gold}/int_status_enriched", "int_status_enriched", "dt")
-    return publish_table(fct_station_status(enriched), f"{gold}/fct_station_status", "fct_station_status",
-                         "dt")
+    return publish_table(fct_station_status(_enriched(spark, tables_dir)), f"{gold}/fct_station_status",
+                         "fct_station_status", "dt")
 
 
 def run_fct_trips_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:

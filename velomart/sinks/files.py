@@ -58,13 +58,32 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 
 def publish_table(df: DataFrame, path: str, name: str, partition_col: str | None = None) -> DataFrame:
-    """Save ``df`` as a new table at ``path``, register it as view ``name``, and return the stored table."""
+    """Save ``df`` at ``path`` as the catalogue table ``name``, and return the stored table."""
     if partition_col:
         df.hint("rebalance", partition_col).write.mode("errorifexists").partitionBy(partition_col).parquet(path)
     else:
         df.write.mode("errorifexists").parquet(path)
-    stored = df.sparkSession.read.schema(df.schema).parquet(path)
-    stored.createOrReplaceTempView(name)
+    return register_table(df.sparkSession, path, name, df.schema, partition_col)
+
+
+def register_table(spark: SparkSession, path: str, name: str, schema: StructType, partition_col: str | None = None) -> DataFrame:
+    """Let the catalogue table ``name`` read the files at ``path``, so that any session finds them by name.
+
+    An existing table is pointed at the new files and never missing.  Its earlier files stay where they are, and
+    a table with other columns is an error rather than dropped.
+    """
+    stored = spark.read.schema(schema).parquet(path)
+    if not spark.catalog.tableExists(name):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stored.schema)
+        days = f"PARTITIONED BY (`{partition_col}`)" if partition_col else ""
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {days} LOCATION '{path}'")
+    elif spark.table(name).dtypes == stored.dtypes:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        raise ValueError(f"the catalogue has a table {name} with other columns")
+    if partition_col:
+        spark.catalog.recoverPartitions(name)
     return stored
 
 
