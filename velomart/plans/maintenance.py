@@ -88,22 +88,19 @@ def run_catch_up_station_registry(spark: SparkSession, tables_dir: str) -> DataF
 
 def audit_table(feed: str, landed: Column | None, raw: DataFrame, valid: DataFrame, stored: DataFrame,
                 keys: Sequence[str]) -> DataFrame:
-    """One audit row: is every key of the ``valid`` landed rows ``stored``, and each only once?
+    """Audit counts of one feed: is every key of the ``valid`` landed rows ``stored``, and each only once?
 
     ``landed`` counts the records of a ``raw`` row, 1 unless given.  Keys of both sides are counted together in one
     shuffle, NULL equal to NULL; copies of a key collapse before it.
     """
-    total = raw.agg(F.coalesce(F.sum(landed if landed is not None else F.lit(1)), F.lit(0)).cast("bigint").alias("landed"))
     both = (valid.select(*keys, F.lit(1).alias("is_valid"), F.lit(0).alias("is_stored"))
             .unionByName(stored.select(*keys, F.lit(0).alias("is_valid"), F.lit(1).alias("is_stored"))))
     counted = both.groupBy(*keys).agg(F.sum("is_valid").alias("valid"), F.sum("is_stored").alias("stored")).agg(
-        F.coalesce(F.sum("valid"), F.lit(0)).alias("valid"), F.coalesce(F.sum("stored"), F.lit(0)).alias("stored"),
+        F.sum("valid").alias("valid"), F.sum("stored").alias("stored"),
         F.count_if((F.col("valid") > 0) & (F.col("stored") == 0)).alias("missing_keys"),
         F.count_if(F.col("stored") > 1).alias("repeated_keys"))
-    one = total.withColumn("feed", F.lit(feed)).join(counted.withColumn("feed", F.lit(feed)), "feed")
-    return one.select(
-        "feed", "landed", (F.col("landed") - F.col("valid")).alias("rejected"), (F.col("valid") - F.col("stored")).alias("superseded"),
-        "stored", "missing_keys", "repeated_keys", ((F.col("missing_keys") == 0) & (F.col("repeated_keys") == 0)).alias("passed"))
+    total = raw.agg(F.sum(F.lit(1) if landed is None else landed).cast("bigint").alias("landed"))
+    return total.unionByName(counted, allowMissingColumns=True).withColumn("feed", F.lit(feed))
 
 
 def audit_silver_tables(spark: SparkSession, t: LandedTables, silver_root: str) -> DataFrame:
@@ -120,10 +117,14 @@ def audit_silver_tables(spark: SparkSession, t: LandedTables, silver_root: str)
                     read_or_empty(spark, f"{silver_root}/trips", schemas.SILVER_TRIPS), silver.TRIP_KEY),
         audit_table("weather", None, t.weather_current, silver.valid_weather(t.weather_current),
                     read_or_empty(spark, f"{silver_root}/weather", schemas.SILVER_WEATHER), silver.WEATHER_KEY)]
-    out = parts[0]
+    counts = parts[0]
     for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+        counts = counts.unionByName(part)
+    names = ["landed", "valid", "stored", "missing_keys", "repeated_keys"]
+    summed = counts.groupBy("feed").agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in names])
+    return summed.select(
+        "feed", "landed", (F.col("landed") - F.col("valid")).alias("rejected"), (F.col("valid") - F.col("stored")).alias("superseded"),
+        "stored", "missing_keys", "repeated_keys", ((F.col("missing_keys") == 0) & (F.col("repeated_keys") == 0)).alias("passed"))
 
 
 def run_audit_silver_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
