@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tests.compare import assert_same_rows
-from velomart.plans import incremental, jobs, landing, marts, quality, reports, silver
+from velomart.plans import incremental, jobs, landing, maintenance, marts, planning, quality, reports, silver
 from velomart.streaming import ingest, state
 from velomart.plans.sql import names, reference_sql
 
@@ -67,6 +67,8 @@ RUNS = {
     "trip_sample": incremental.run_trip_sample,
     "backfill_trip_month": incremental.run_backfill_trip_month,
     "load_staging_tables": incremental.run_load_staging_tables,
+    "nearest_bikes_when_empty": planning.run_nearest_bikes_when_empty,
+    "expire_station_versions": maintenance.run_expire_station_versions,
     "hourly_station_refresh": jobs.run_hourly_station_refresh,
     "stream_status_ingest": ingest.run_stream_status_ingest,
     "stream_weather_ingest": ingest.run_stream_weather_ingest,

@@ -1,4 +1,4 @@
-"""Nearest-point matching without a cross join.
+"""Distances on the globe, and nearest-point matching without a cross join.
 
 Points are bucketed on a grid whose cells are twice the tolerance, and each
 station looks only at its own cell and the eight around it, so the match is
@@ -7,11 +7,22 @@ an equi-join on cell ids followed by an exact distance filter.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velomart.operators.keyed import first_per_key
 
+EARTH_RADIUS_KM = 6371.0
+
+
+def great_circle_km(lat: np.ndarray, lon: np.ndarray, to_lat: np.ndarray, to_lon: np.ndarray) -> np.ndarray:
+    """Distances in km between points in degrees, from each of the first (rows) to each of the second (columns)."""
+    lat, lon = np.radians(lat)[:, None], np.radians(lon)[:, None]
+    to_lat, to_lon = np.radians(to_lat)[None, :], np.radians(to_lon)[None, :]
+    half = np.sin((to_lat - lat) / 2) ** 2 + np.cos(lat) * np.cos(to_lat) * np.sin((to_lon - lon) / 2) ** 2
+    return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(half, 1.0)))
+
 
 def nearest_point(sites: DataFrame, points: DataFrame, tolerance: float,
                   site_key: str = "site_id", site_lat: str = "lat", site_lon: str = "lon",

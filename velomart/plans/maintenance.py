@@ -6,13 +6,14 @@ time; a second run over the same input changes nothing.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velomart import schemas
-from velomart.functions import null_safe_equal, stamp_instant
+from velomart.functions import from_utc_micros, null_safe_equal, stamp_instant
 from velomart.operators.keyed import latest_per_key, least_per_key
 from velomart.operators.quality import check_suite, not_null_checks
 from velomart.plans import incremental, marts, silver
@@ -211,6 +212,51 @@ def run_compact_silver_tables(spark: SparkSession, tables_dir: str, appends: int
     return compact_silver_tables(tables)
 
 
+# ---------------------------------------------------------------- expiry
+
+RETENTION = _dt.timedelta(days=7)
+
+
+def replay_station_exports(table: VersionedTable, changes: DataFrame) -> _dt.datetime | None:
+    """Store the silver station table as it was after each export, whose time is in its file name; returns the last one's.
+
+    A row is current from its export until the first export with a better row for the station, so all versions
+    follow from one pass over each station's different rows.  Rows whose file name has no time are left out.
+    """
+    stamp = F.unix_micros(stamp_instant("file_name")).alias("stamp")
+    stamps = [s for s, in changes.select(stamp).where("stamp IS NOT NULL").distinct().orderBy("stamp").collect()]
+    if not stamps:
+        return None
+    turns = table.spark.createDataFrame(list(enumerate(stamps)), "turn int, stamp long")
+    rows = (silver.typed_station_changes(changes, "file_name").withColumn("stamp", stamp).join(turns, "stamp")
+            .groupBy(*schemas.SILVER_STATIONS.names).agg(F.min("turn").alias("first")))
+    better = (Window.partitionBy("station_id")
+              .orderBy(F.col("updated_at").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in ATTRIBUTES])
+              .rowsBetween(Window.unboundedPreceding, -1))
+    current = rows.withColumn("end", F.coalesce(F.min("first").over(better), F.lit(len(stamps)))).where("first < end")
+    moments = [from_utc_micros(s).replace(tzinfo=_dt.timezone.utc) for s in stamps]
+    table.write_history(current.select(*schemas.SILVER_STATIONS.names, F.explode(F.expr("sequence(first, end - 1)")).alias("turn")), moments)
+    return moments[-1]
+
+
+def expire_versions(table: VersionedTable, now: _dt.datetime, retention: _dt.timedelta = RETENTION) -> DataFrame:
+    """Remove versions that no reader who started within ``retention`` before ``now`` can hold.
+
+    Returns one row per version: ``version_time``, ``stations`` (its rows) and ``kept``.
+    """
+    found = [(v.since, v.rows, v.kept) for v in table.expire(now - retention)]
+    report = table.spark.createDataFrame(found, "since long, stations long, kept boolean")
+    return report.select(F.timestamp_micros("since").alias("version_time"), "stations", "kept")
+
+
+def run_expire_station_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the landed station exports as versions of the silver station table, then let old ones expire."""
+    use_utc(spark)
+    table = VersionedTable(spark, f"{run_folder(spark, 'expire-stations')}/silver/stations")
+    last = replay_station_exports(table, LandedTables(spark, tables_dir).station_changes)
+    return expire_versions(table, last or _dt.datetime.now(_dt.timezone.utc))
+
+
 # ---------------------------------------------------------------- changed days
 
 def _days_of(rows: DataFrame) -> set[str]:

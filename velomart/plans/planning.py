@@ -1,10 +1,17 @@
-"""Planning bike moves: where stations run short, which bikes moved without a trip, and what next week may bring."""
+"""Planning: where stations run short, which bikes to move, and how demand is spread over hours and stations."""
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from velomart.functions import weekday_monday_first
+from velomart.operators.clusters import groups_by_shares
+from velomart.operators.keyed import first_per_key, least_per_key
+from velomart.operators.spatial import great_circle_km
+from velomart.operators.transport import cheapest_moves
 from velomart.plans import silver
 from velomart.plans.quality import trip_station_match
 from velomart.session import use_utc
@@ -116,6 +123,87 @@ def station_demand_forecast(trips: DataFrame) -> DataFrame:
                     (F.col("earlier") / (24 * days) * share * trend).alias("predicted")))
 
 
+def located(registry: DataFrame) -> DataFrame:
+    """Registry stations whose place is known."""
+    return registry.where("lat IS NOT NULL AND lon IS NOT NULL").select("station_id", "lat", "lon")
+
+
+#: Distances computed at once; bounds the memory of a task.
+DISTANCES_AT_ONCE = 2_000_000
+
+
+def _nearest_with_bikes(snapshot: pd.DataFrame) -> pd.DataFrame:
+    """For each empty station of one snapshot, the nearest with a bike; distances equal to the micrometre tie."""
+    empty = snapshot[snapshot["bikes"] == 0]
+    supplied = snapshot[(snapshot["bikes"] > 0) & snapshot["last_updated"].notna()].sort_values("station_id")
+    found = empty[["station_id", "last_updated"]].assign(nearest_station_id=None, distance_km=np.nan)
+    if len(supplied) and len(empty):
+        ids, nearest, distance = supplied["station_id"].to_numpy(), [], []
+        step = max(1, DISTANCES_AT_ONCE // len(supplied))
+        for start in range(0, len(empty), step):
+            block = empty.iloc[start:start + step]
+            km = great_circle_km(block["lat"].to_numpy(), block["lon"].to_numpy(), supplied["lat"].to_numpy(), supplied["lon"].to_numpy())
+            best = km.round(9).argmin(axis=1)
+            nearest.extend(ids[best])
+            distance.extend(km[np.arange(len(block)), best])
+        found["nearest_station_id"], found["distance_km"] = nearest, distance
+    return found
+
+
+def nearest_bikes_when_empty(status: DataFrame, registry: DataFrame) -> DataFrame:
+    """For each time a station had no bikes: the nearest station that had one in the same snapshot, and how far it was.
+
+    A snapshot has one row for each station at most, so it fits into a task whatever the length of the
+    history.  Its distances are compared there in blocks and never become rows.
+    """
+    reports = (status.select("station_id", "last_updated", F.col("num_bikes_available").alias("bikes")).where("bikes >= 0")
+               .join(located(registry), "station_id"))
+    return reports.groupBy("last_updated").applyInPandas(
+        _nearest_with_bikes, "station_id string, last_updated timestamp, nearest_station_id string, distance_km double")
+
+
+def _region_moves(stations: pd.DataFrame) -> pd.DataFrame:
+    """The cheapest moves that bring the stations of one region towards their goals."""
+    surplus = stations["bikes"] - (stations["bikes"] + stations["docks"]) // 2
+    stations = stations.assign(surplus=surplus).sort_values("station_id")
+    senders, receivers = stations[stations["surplus"] > 0], stations[stations["surplus"] < 0]
+    km = great_circle_km(*(side[c].to_numpy() for side in (senders, receivers) for c in ("lat", "lon")))
+    moves = cheapest_moves(senders["surplus"].to_numpy(), -receivers["surplus"].to_numpy(), km)
+    giver, taker = np.nonzero(moves)
+    return pd.DataFrame({
+        "region_id": stations["region_id"].iloc[0], "from_station_id": senders["station_id"].to_numpy()[giver],
+        "to_station_id": receivers["station_id"].to_numpy()[taker], "bikes": moves[giver, taker], "distance_km": km[giver, taker]})
+
+
+def plan_bike_moves(polls: DataFrame, registry: DataFrame) -> DataFrame:
+    """Bikes to drive between the stations of each region, by its newest snapshot, with the least hauling.
+
+    A station should hold half as many bikes as it has bikes and docks.  Regions are planned
+    independently, each in one task, which holds the stations of a single document.
+    """
+    newest = first_per_key(polls.where(F.array_size("data.stations") > 0), ["region_id"],
+                           [F.col("last_updated").desc_nulls_last(), F.desc("file_name")])
+    reports = least_per_key(silver.valid_status(newest, "region_id"), ["region_id", *silver.STATUS_KEY])
+    counted = reports.select("region_id", "station_id", F.col("num_bikes_available").cast("bigint").alias("bikes"),
+                             F.col("num_docks_available").cast("bigint").alias("docks")).where("bikes >= 0 AND docks >= 0")
+    return counted.join(located(registry), "station_id").groupBy("region_id").applyInPandas(
+        _region_moves, "region_id string, from_station_id string, to_station_id string, bikes long, distance_km double")
+
+
+def station_demand_groups(trips: DataFrame, groups: int = 5) -> DataFrame:
+    """Group stations by the hours at which their trips start, working days apart from weekends.
+
+    Trips are counted by station and hour first, so a hub is as small as any other station from then on.
+    """
+    weekend = (weekday_monday_first("started_at") > 5).cast("int")
+    counts = trips.groupBy(F.col("start_station_id").alias("key"), (weekend * 24 + F.hour("started_at")).alias("slot")).count()
+    by_slot = F.map_from_entries(F.collect_list(F.struct("slot", "count")))
+    profiles = counts.groupBy("key").agg(by_slot.alias("by_slot")).select(
+        "key", F.transform(F.sequence(F.lit(0), F.lit(47)), lambda slot: F.coalesce(F.col("by_slot")[slot], F.lit(0))).alias("counts"))
+    return groups_by_shares(profiles, groups).select(
+        F.col("key").alias("station_id"), F.col("total").alias("departures"), "group_id", "distance")
+
+
 # ---------------------------------------------------------------- jobs
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -135,3 +223,20 @@ def run_reconcile_bike_balance(spark: SparkSession, tables_dir: str) -> DataFram
 def run_station_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return station_demand_forecast(silver.clean_trips(LandedTables(spark, tables_dir).trip_records))
+
+
+def run_nearest_bikes_when_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    t = LandedTables(spark, tables_dir)
+    return nearest_bikes_when_empty(silver.clean_status(t.status_polls), t.station_registry)
+
+
+def run_plan_bike_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    t = LandedTables(spark, tables_dir)
+    return plan_bike_moves(t.status_polls, t.station_registry)
+
+
+def run_station_demand_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return station_demand_groups(silver.clean_trips(LandedTables(spark, tables_dir).trip_records))

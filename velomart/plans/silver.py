@@ -88,14 +88,17 @@ def clean_trips(raw: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- status
 
-def flatten_status(docs: DataFrame) -> DataFrame:
-    """One row per station report, carrying its document's feed time (epoch seconds)."""
-    return docs.select(F.col("last_updated").alias("doc_last_updated"), F.inline("data.stations"))
+def flatten_status(docs: DataFrame, *carried: str) -> DataFrame:
+    """One row per station report, with its document's feed time (epoch seconds) and ``carried`` columns."""
+    return docs.select(*carried, F.col("last_updated").alias("doc_last_updated"), F.inline("data.stations"))
 
 
-def valid_status(docs: DataFrame) -> DataFrame:
-    """Reports of installed, renting stations with a real report time, every copy included."""
-    flat = flatten_status(docs)
+def valid_status(docs: DataFrame, *carried: str) -> DataFrame:
+    """Reports of installed, renting stations with a real report time, every copy included.
+
+    ``carried`` names columns of the documents to keep in front.
+    """
+    flat = flatten_status(docs, *carried)
     in_service = (
         (service_flag("is_installed") == 1)
         & (service_flag("is_renting") == 1)
@@ -103,7 +106,7 @@ def valid_status(docs: DataFrame) -> DataFrame:
     )
     last_updated = epoch_instant("doc_last_updated")
     return flat.where(in_service).select(
-        "station_id",
+        *carried, "station_id",
         F.col("num_bikes_available").cast("int").alias("num_bikes_available"),
         F.col("num_docks_available").cast("int").alias("num_docks_available"),
         epoch_instant("last_reported").alias("last_reported"),
@@ -250,11 +253,11 @@ class MalformedStationChange(ValueError):
     """Raised in strict mode when a station-change value does not convert."""
 
 
-def typed_station_changes(changes: DataFrame) -> DataFrame:
-    """Station-change rows that convert, typed like the silver station table."""
+def typed_station_changes(changes: DataFrame, *carried: str) -> DataFrame:
+    """Station-change rows that convert, typed like the silver station table, after ``carried`` columns."""
     checked = station_change_checks(changes)
     return checked.where(F.col("reason").isNull()).select(
-        "station_id", "name",
+        *carried, "station_id", "name",
         F.col("lat_value").alias("lat"), F.col("lon_value").alias("lon"),
         F.col("capacity_value").alias("capacity"), F.col("updated_at_value").alias("updated_at"),
     )
