@@ -6,7 +6,7 @@ import pytest
 
 from velomart import schemas
 from velomart.plans import maintenance, silver
-from velomart.sinks.files import path_exists
+from velomart.sinks.stored import path_exists
 from velomart.sinks.versioned import VersionedTable
 
 DAY = dt.timedelta(days=1)

@@ -12,7 +12,8 @@ import pytest
 from velomart import schemas
 from velomart.operators.keyed import new_keys_only, upsert
 from velomart.plans import incremental, silver
-from velomart.sinks.files import append_new_keys, read_or_empty, replace_days
+from velomart.sinks.files import append_new_keys, replace_days
+from velomart.sinks.stored import read_or_empty
 
 RUN_AT = dt.datetime(2024, 5, 1, 12, 0)
 

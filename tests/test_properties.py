@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 
 from velomart import schemas
 from velomart.plans import marts, silver
-from velomart.sinks.files import append_new_keys, read_or_empty
+from velomart.sinks.files import append_new_keys
+from velomart.sinks.stored import read_or_empty
 
 PROFILE = settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 

@@ -12,7 +12,7 @@ import pytest
 
 from velomart import schemas
 from velomart.plans import silver
-from velomart.sinks.files import read_or_empty
+from velomart.sinks.stored import read_or_empty
 from velomart.sources import files
 from velomart.streaming import ingest, state
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from velomart import schemas
 from velomart.functions import from_utc_micros, stamp_instant, utc_instant
-from velomart.operators.keyed import first_per_key, new_keys_only, upsert
+from velomart.operators.keyed import first_per_key, upsert
 from velomart.plans import silver
 from velomart.plans.quality import feed_document_checks, newest_documents
 from velomart.session import run_folder, use_utc
@@ -22,13 +22,13 @@ from velomart.sinks.files import (
     append_days,
     append_new_keys,
     export_csv,
-    read_csv_export,
     observation_rows,
     observed_count,
-    path_exists,
-    read_or_empty,
+    read_csv_export,
     replace_days,
 )
+from velomart.sinks.keyindex import KeyIndex
+from velomart.sinks.stored import path_exists, read_or_empty
 from velomart.sinks.versioned import VersionedTable
 from velomart.sources import LandedTables
 
@@ -248,7 +248,7 @@ def backfill_trip_month(spark: SparkSession, raw: DataFrame, month: str, silver_
     """Clean every CSV member of one month and append new rides to silver; return the rides added."""
     rows = raw.where(F.col("source_file").startswith(f"{month}-tripdata_"))
     stored = read_or_empty(spark, silver_path, schemas.SILVER_TRIPS)
-    fresh = new_keys_only(silver.clean_trips(rows), stored, ["ride_id"]).checkpoint()
+    fresh = KeyIndex(spark, silver_path, "ride_id").new_rows(silver.clean_trips(rows), stored).checkpoint()
     append_days(fresh, silver_path)
     return fresh.select(*BACKFILL_COLUMNS)
 

@@ -20,7 +20,8 @@ from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, Struc
 from velomart import schemas
 from velomart.plans.silver import quarantine_station_changes, station_change_checks
 from velomart.session import run_folder, use_utc
-from velomart.sinks.files import append_new_keys, read_table
+from velomart.sinks.files import append_new_keys
+from velomart.sinks.stored import read_table
 
 #: The raw table that each feed of JSON documents belongs to, and where its documents hold their records.
 DOCUMENTS = {"status": (schemas.STATUS_DOCUMENT, "data"), "station_information": (schemas.STATION_DOCUMENT, "data"),

@@ -20,7 +20,8 @@ from velomart.operators.quality import enforce
 from velomart.plans import incremental, landing, marts, silver
 from velomart.plans.quality import mart_checks
 from velomart.session import run_folder, use_utc
-from velomart.sinks.files import append_new_keys, read_or_empty, read_table, register_table
+from velomart.sinks.files import append_new_keys, register_table
+from velomart.sinks.stored import read_or_empty, read_table
 from velomart.sinks.versioned import VersionedTable
 from velomart.sources import LandedTables
 from velomart.sources.files import unpack_archives

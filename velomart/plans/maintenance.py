@@ -20,7 +20,7 @@ from velomart.plans import incremental, marts, silver
 from velomart.plans.quality import checked_documents
 from velomart.session import run_folder, use_utc
 from velomart.sinks.days import NO_DAY, DayTable
-from velomart.sinks.files import read_or_empty
+from velomart.sinks.stored import read_or_empty
 from velomart.sinks.versioned import VersionedTable
 from velomart.sources import LandedTables
 

@@ -22,7 +22,8 @@ from velomart.functions import (
 )
 from velomart.operators.keyed import latest_per_key, least_per_key
 from velomart.session import run_folder, use_utc
-from velomart.sinks.files import append_new_keys, read_or_empty
+from velomart.sinks.files import append_new_keys
+from velomart.sinks.stored import read_or_empty
 from velomart.sinks.versioned import VersionedTable
 from velomart.sources import LandedTables
 

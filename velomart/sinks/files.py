@@ -8,55 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from velomart.operators.keyed import new_keys_only
+from velomart.sinks.keyindex import KeyIndex
+from velomart.sinks.stored import read_table
 
 # Timestamps in exported CSV keep microseconds and an explicit offset.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool | None:
-    """Whether ``path`` exists on its file system; None when the session cannot tell."""
-    try:
-        jvm = spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hadoop_path))
-    except Exception:
-        return None
-
-
-def path_is_dir(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is an existing directory on its file system."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path)) and bool(fs.getFileStatus(hadoop_path).isDirectory())
-
-
-def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
-    """A stored Parquet table, or None when nothing has been written there yet."""
-    if path_exists(spark, path) is False:
-        return None
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    try:
-        return reader.parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return None
-        raise
-
-
-def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A stored table under its schema, or an empty frame of that schema."""
-    df = read_table(spark, path, schema)
-    return df if df is not None else spark.createDataFrame([], schema)
-
-
 def publish_table(df: DataFrame, path: str, name: str, partition_col: str | None = None) -> DataFrame:
     """Save ``df`` at ``path`` as the catalogue table ``name``, and return the stored table."""
     if partition_col:
@@ -113,11 +76,15 @@ def append_new_keys(spark: SparkSession, batch: DataFrame, path: str, keys: Sequ
     The stored table is the deduplication state, so a rerun, a replayed file or
     a restarted stream adds nothing, and no streaming state grows without
     bound.  ``prune_by_partition`` compares only the stored days the batch
-    touches; use it only when the key determines the partition.
+    touches; use it only when the key determines the partition.  Where a single text key
+    does not, an index of all stored keys spares them the shuffle.
     """
     target = read_table(spark, path, schema)
-    fresh = new_keys_only(batch, target, keys,
-                          partition_col if (prune_by_partition and partition_col) else None)
+    if partition_col and not prune_by_partition and target is not None and [batch.schema[k].dataType for k in keys] == [StringType()]:
+        fresh = KeyIndex(spark, path, keys[0]).new_rows(batch, target)
+    else:
+        fresh = new_keys_only(batch, target, keys,
+                              partition_col if (prune_by_partition and partition_col) else None)
     if partition_col:
         append_days(fresh, path, partition_col)
     else:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from velomart.functions import utc_micros
-from velomart.sinks.files import read_or_empty, read_table
+from velomart.sinks.stored import read_or_empty, read_table
 
 MANIFEST = StructType([
     StructField("version", LongType(), False),

@@ -20,7 +20,8 @@ from velomart import schemas
 from velomart.operators.keyed import first_per_key
 from velomart.plans import silver
 from velomart.session import run_folder, use_utc
-from velomart.sinks.files import append_new_keys, path_is_dir, read_or_empty
+from velomart.sinks.files import append_new_keys
+from velomart.sinks.stored import path_is_dir, read_or_empty
 
 STATUS_KEYS = ["station_id", "last_updated"]
 WEATHER_KEYS = ["observation_time", "latitude", "longitude"]

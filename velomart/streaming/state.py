@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from velomart import schemas
 from velomart.operators.keyed import first_per_key, new_keys_only
 from velomart.plans import silver
-from velomart.sinks.files import append_days, read_table
+from velomart.sinks.files import append_days
+from velomart.sinks.stored import read_table
 from velomart.sinks.versioned import VersionedTable
 from velomart.session import run_folder, use_utc
 from velomart.streaming.ingest import STATUS_KEYS, landed_stream, landed_table, run_to_end
