@@ -2,6 +2,7 @@
 
 import datetime as dt
 import glob
+import pathlib
 import random
 
 import pytest
@@ -184,3 +185,16 @@ def test_marts_are_found_by_name(spark, data_root):
             assert mart.exceptAll(spark.table(name)).count() == spark.table(name).exceptAll(mart).count() == 0
     with pytest.raises(ValueError):
         publish_table(spark.range(1), f"{run_folder(spark, 'other')}/table", "dim_stations")
+
+
+def test_a_table_published_again_shows_only_its_new_days(spark, scratch):
+    def publish(run, *rows):
+        found = spark.createDataFrame([(v, day and dt.date(2024, 1, day)) for v, day in rows], "v int, dt date")
+        publish_table(found, f"{scratch}/{run}", "republished_days", "dt")
+        return sorted((r.v, r.dt and r.dt.day) for r in spark.table("republished_days").collect())
+
+    assert publish("first", (1, 1), (2, 2), (3, None)) == [(1, 1), (2, 2), (3, None)]
+    stored = {f.name for f in pathlib.Path(scratch, "first").iterdir()}
+    assert publish("second", (4, 2), (5, 3), (6, None)) == [(4, 2), (5, 3), (6, None)]
+    assert publish("third", (7, 1)) == [(7, 1)]
+    assert {f.name for f in pathlib.Path(scratch, "first").iterdir()} == stored

@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType, StructType
 
 from velomart.operators.keyed import new_keys_only
 from velomart.sinks.keyindex import KeyIndex
-from velomart.sinks.stored import read_table
+from velomart.sinks.stored import path_is_dir, read_table
 
 # Timestamps in exported CSV keep microseconds and an explicit offset.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
@@ -42,6 +42,8 @@ def register_table(spark: SparkSession, path: str, name: str, schema: StructType
         spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {days} LOCATION '{path}'")
     elif spark.table(name).dtypes == stored.dtypes:
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        if partition_col:
+            _move_partitions(spark, path, name, partition_col)
         spark.catalog.refreshTable(name)
     else:
         raise ValueError(f"the catalogue has a table {name} with other columns")
@@ -50,6 +52,19 @@ def register_table(spark: SparkSession, path: str, name: str, schema: StructType
     return stored
 
 
+def _move_partitions(spark: SparkSession, path: str, name: str, partition_col: str) -> None:
+    """Point the partitions that the catalogue lists for a table at ``path``; each keeps its own folder otherwise."""
+    folders = {folder for folder, in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    for folder in sorted(folders):
+        value = folder.removeprefix(f"{partition_col}=")
+        if value == "__HIVE_DEFAULT_PARTITION__":  # found again with the new partitions
+            spark.sql(f"ALTER TABLE {name} DROP PARTITION (`{partition_col}` = NULL)")
+        elif path_is_dir(spark, f"{path}/{folder}"):
+            spark.sql(f"ALTER TABLE {name} PARTITION (`{partition_col}` = '{value}') SET LOCATION '{path}/{folder}'")
+        else:
+            spark.sql(f"ALTER TABLE {name} DROP PARTITION (`{partition_col}` = '{value}')")
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Register ``df`` as a view named ``name`` and return it."""
     df.createOrReplaceTempView(name)
