@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from velomart.sinks import keyindex
 from velomart.sinks.files import append_days, append_new_keys
 from velomart.sinks.keyindex import KeyIndex
 from velomart.sinks.stored import read_table
@@ -67,3 +68,11 @@ def test_only_the_batch_is_shuffled(spark, path):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
     assert [r.ride_id for r in fresh.collect()] == ["x"]
+
+
+def test_another_number_of_buckets_starts_a_new_index(spark, path, monkeypatch):
+    append(spark, path, ("a", 1, 1), ("b", 1, 1))
+    append(spark, path, ("a", 2, 2), ("c", 2, 2))
+    monkeypatch.setattr(keyindex, "BUCKETS", 3)
+    append(spark, path, ("a", 3, 3), ("b", 3, 3), ("c", 3, 3), ("d", 3, 3))
+    assert stored(spark, path) == [("a", 1, 1), ("b", 1, 1), ("c", 2, 2), ("d", 3, 3)]

@@ -23,12 +23,12 @@ BUCKETS = 64
 class KeyIndex:
     """The index of ``key``, a text column, for the Parquet table at ``path``; stored next to it.
 
-    ``buckets`` cannot change once there is an index.  Choose it so that the keys of one bucket fit into a task.
+    Choose ``buckets``, by default ``BUCKETS``, so that the keys of one fit into a task.  Another number starts a new index.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = BUCKETS):
-        self.spark, self.path, self.key, self.buckets = spark, path.rstrip("/"), key, buckets
-        self.root = f"{self.path}_{key}_index"
+    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int | None = None):
+        self.spark, self.key, self.buckets = spark, key, buckets or BUCKETS
+        self.root = f"{path.rstrip('/')}_{key}_index_{self.buckets}"
         # Buckets are known only to the catalogue, which needs a name for them in each session.
         self.name = f"key_index_{hashlib.md5(self.root.encode()).hexdigest()}"
 
