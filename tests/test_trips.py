@@ -86,6 +86,19 @@ def test_trip_corrections_ignore_exact_copies(spark):
     assert got == [("x", 2, 3, "202401-tripdata_1.csv", "202404-tripdata_1.csv", 2)]
 
 
+def test_trip_corrections_tell_where_a_value_is_missing(spark):
+    ride = dict.fromkeys(schemas.TRIP_TEXT_COLUMNS, "1") | {"source_file": "202401-tripdata_1.csv"}
+    rows = [ride | {"start_station_id": None}, ride | {"end_station_id": None}, ride | {"ride_id": None}, ride | {"ride_id": None, "end_lat": "2"}]
+    got = quality.trip_corrections(spark.createDataFrame(rows, schemas.TRIP_RECORDS)).collect()
+    assert {(r.ride_id, r.versions, r.copies, r.months) for r in got} == {("1", 2, 2, 1), (None, 2, 2, 1)}
+
+
+def test_trip_corrections_never_shuffle_the_content(raw_trips):
+    plan = quality.trip_corrections(raw_trips)._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and not any("start_station_name" in line for line in exchanges)
+
+
 def test_trip_times_have_one_form(spark):
     good = ["2024-01-01 10:00:00", "2024-01-01 10:00:00.5"]
     bad = ["2024-01-01 10:00", "2024-01-01T10:00:00", "2024-01-01 10:00:00+03", "2024-02-30 10:00:00", "12:30", "", None]

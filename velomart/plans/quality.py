@@ -217,20 +217,23 @@ def rejected_trips(raw: DataFrame) -> DataFrame:
 def trip_corrections(raw: DataFrame) -> DataFrame:
     """Rides landed with differing content, with their copies and source files.
 
-    Exact copies collapse into one row per version with partial aggregation
-    before any shuffle, so a ride landed many times never sends all its copies
-    to one task; versions are then grouped per ride.
+    A version is told by two hashes of its content, 128 bits, so the content itself is never shuffled.
+    Copies from one file collapse with partial aggregation before any shuffle, so a ride landed many
+    times never sends all its copies to one task.  Rides with a single version leave before anything
+    is counted.
     """
     content = [c for c in schemas.TRIP_TEXT_COLUMNS if c != "ride_id"]
-    month = F.substring("source_file", 1, 6)
-    versions = raw.groupBy("ride_id", *content).agg(
-        F.count(F.lit(1)).alias("copies"), F.min("source_file").alias("lo"),
-        F.max("source_file").alias("hi"), F.collect_set(month).alias("months"))
-    per_ride = versions.groupBy("ride_id").agg(
-        F.count(F.lit(1)).alias("versions"), F.sum("copies").cast("bigint").alias("copies"),
-        F.min("lo").alias("first_source"), F.max("hi").alias("last_source"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("months")))).cast("bigint").alias("months"))
-    return per_ride.where(F.col("versions") >= 2)
+    # Hashes pass over NULLs, so where these are is hashed too.
+    version = [F.xxhash64(F.lit(seed), *content, *[F.isnull(c) for c in content]) for seed in (0, 1)]
+    copies = (raw.select("ride_id", "source_file", version[0].alias("version"), version[1].alias("check"))
+              .groupBy("ride_id", "version", "check", "source_file").agg(F.count(F.lit(1)).alias("copies")))
+    ride = Window.partitionBy("ride_id")
+    differs = ((F.min("version").over(ride) < F.max("version").over(ride))
+               | (F.min("check").over(ride) < F.max("check").over(ride)))
+    return copies.withColumn("differs", differs).where("differs").groupBy("ride_id").agg(
+        F.count_distinct("version", "check").alias("versions"), F.sum("copies").cast("bigint").alias("copies"),
+        F.min("source_file").alias("first_source"), F.max("source_file").alias("last_source"),
+        F.count_distinct(F.substring("source_file", 1, 6)).alias("months"))
 
 
 def station_name_conflicts(raw: DataFrame) -> DataFrame:
