@@ -69,6 +69,22 @@ def test_large_groups_compared_in_blocks(spark, monkeypatch):
     assert got == brute_force(rows, like)
 
 
+def test_large_groups_compared_in_pieces(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_WEIGHT", 9000)
+    monkeypatch.setattr(jaccard_join, "COMPARED_WEIGHT", 1500)
+    rows = near_copies(5, families=3, copies=60)
+    like = Similarity(4, 85)
+    got = {tuple(r) for r in similar_documents(spark.createDataFrame(rows, SCHEMA), like).collect()}
+    assert got == brute_force(rows, like)
+
+
+def test_documents_of_large_groups_are_sent_a_few_times(spark):
+    copies = spark.range(3000).selectExpr("id AS doc_id", "id AS first_id", "2500L AS n_shingles")
+    candidates = spark.range(3000).selectExpr("id AS first_id", "0L AS candidate_group")
+    dealt = jaccard_join._dealt(copies, candidates, Similarity())
+    assert dealt.selectExpr("max(size(blocks))").first()[0] <= 10
+
+
 def test_similar_sets_share_a_signature():
     rng = np.random.default_rng(1)
     like = Similarity(4, 85)

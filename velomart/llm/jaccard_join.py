@@ -21,6 +21,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +35,12 @@ from velomart.llm.words import hashed_words, mix, shingle_set, slices
 
 #: Cells of a partition; a signature covers all but one of them.
 CELLS = 3
-#: Documents are compared in groups of about this weight: a document weighs its shingles and DOCUMENT_WEIGHT.
-BLOCK_WEIGHT = 120_000
+#: Documents are sent to tasks in blocks of about this weight: a document weighs its shingles and DOCUMENT_WEIGHT.  A large
+#: candidate group sends each document to many blocks, so larger blocks mean fewer copies.
+BLOCK_WEIGHT = 1_920_000
 DOCUMENT_WEIGHT = 50
+#: Weight of the documents that a task compares at once; bounds its memory.
+COMPARED_WEIGHT = 120_000
 #: Documents from which common shingles are learned, how many of them must hold one, and most shingles kept.
 SAMPLED_DOCUMENTS, COMMON_FROM, MOST_COMMON = 5000, 4, 50_000
 #: A shingle that this many documents of a block share is counted by matrix products.
@@ -230,6 +234,39 @@ def _roots(linked: np.ndarray) -> np.ndarray:
     return root
 
 
+def _pieces(members: np.ndarray, weights: np.ndarray) -> list[np.ndarray]:
+    """``members`` in pieces of which any two can be compared at once."""
+    piece = np.cumsum(weights[members]) * 2 // COMPARED_WEIGHT
+    return np.split(members, np.flatnonzero(np.diff(piece)) + 1) if len(members) else []
+
+
+def linked_sets(sets: list[np.ndarray], side: np.ndarray, like: Similarity) -> np.ndarray:
+    """For each set, the first one of its component.
+
+    If ``side`` tells two sides apart, links between them are found for certain, and links within a side may be left out.
+    """
+    root = np.arange(len(sets))
+    weights = np.array([len(s) + DOCUMENT_WEIGHT for s in sets])
+    if side.any():
+        pairs = product(*(_pieces(np.flatnonzero(side == k), weights) for k in (0, 1)))
+    else:
+        pairs = combinations_with_replacement(_pieces(root, weights), 2)
+        if weights.sum() <= COMPARED_WEIGHT:
+            pairs = [(root, root)]
+    for some, others in pairs:
+        members = np.union1d(some, others)
+        if (root[members] == root[members[0]]).all():
+            continue  # connected already
+        both = shared_shingles([sets[i] for i in members])
+        sizes = both.diagonal()
+        found = _roots(100 * both >= like.percent * (sizes[:, None] + sizes[None, :] - both))
+        for a, b in zip(members, members[found]):
+            if root[a] != root[b]:
+                low, high = sorted((root[a], root[b]))
+                root[root == high] = low
+    return root
+
+
 def _compare(like: Similarity):
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
@@ -237,10 +274,7 @@ def _compare(like: Similarity):
         group = group.sort_by("doc_id")
         ids = group.column("doc_id").to_numpy()
         sets = [np.frombuffer(s.as_py(), dtype=np.uint64) for s in group.column("shingles")]
-        both = shared_shingles(sets)
-        sizes = both.diagonal()
-        linked = 100 * both >= like.percent * (sizes[:, None] + sizes[None, :] - both)
-        root = _roots(linked)
+        root = linked_sets(sets, group.column("side").to_numpy(), like)
         linked_to = np.flatnonzero(root != np.arange(len(root)))
         return pa.table([pa.array(ids[linked_to]), pa.array(ids[root[linked_to]])], schema=schema)
     return run
@@ -294,8 +328,8 @@ def _candidate_groups(texts: DataFrame, copies: DataFrame, like: Similarity, wor
                                         F.col("component").alias("candidate_group")).distinct()))
 
 
-def _verified_links(texts: DataFrame, copies: DataFrame, candidates: DataFrame, like: Similarity) -> DataFrame:
-    """Links ``a``, ``b`` between distinct sets, enough of them to connect all that are similar."""
+def _dealt(copies: DataFrame, candidates: DataFrame, like: Similarity) -> DataFrame:
+    """``doc_id``, ``candidate_group`` and the ``blocks`` in which a document is compared with others of its group."""
     largest = copies.agg(F.max("n_shingles")).first()[0] or 1
     starts = F.lit([int(x) for x in like.bands(largest)])
     members = (candidates.join(copies.where("doc_id = first_id").drop("first_id"), F.col("first_id") == F.col("doc_id"))
@@ -304,24 +338,30 @@ def _verified_links(texts: DataFrame, copies: DataFrame, candidates: DataFrame,
     groups = (members.groupBy("candidate_group", "band").agg(F.sum("weight").alias("weight"))
               .groupBy("candidate_group").agg(F.sum("weight").alias("total"), F.collect_set("band").alias("bands"),
                                               F.ceil(F.max("weight") * 2 / BLOCK_WEIGHT).cast("int").alias("parts")))
-    dealt = (members.join(groups, "candidate_group")
-             .withColumn("part", F.expr("cast(pmod(xxhash64(doc_id), parts) AS int)"))
-             .select("doc_id", "candidate_group", F.expr(f"""
-                 CASE WHEN total <= {BLOCK_WEIGHT} THEN array(struct(0 AS band, 0 AS x, 0 AS y))
-                 ELSE concat(
-                     transform(sequence(0, parts - 1),
-                               q -> struct(band AS band, least(part, q) AS x, greatest(part, q) AS y)),
-                     CASE WHEN array_contains(bands, band + 1)
-                          THEN transform(sequence(0, parts - 1), q -> struct(band AS band, part AS x, parts + q AS y))
-                          ELSE array() END,
-                     CASE WHEN array_contains(bands, band - 1)
-                          THEN transform(sequence(0, parts - 1), q -> struct(band - 1 AS band, q AS x, parts + part AS y))
-                          ELSE array() END) END""").alias("blocks")))
-    return (texts.join(dealt, "doc_id")
+    return (members.join(groups, "candidate_group")
+            .withColumn("part", F.expr("cast(pmod(xxhash64(doc_id), parts) AS int)"))
+            .select("doc_id", "candidate_group", F.expr(f"""
+                CASE WHEN total <= {BLOCK_WEIGHT} THEN array(struct(0 AS band, 0 AS x, 0 AS y, 0 AS side))
+                ELSE concat(
+                    transform(sequence(0, parts - 1),
+                              q -> struct(band AS band, least(part, q) AS x, greatest(part, q) AS y,
+                                        cast(part > q AS int) AS side)),
+                    CASE WHEN array_contains(bands, band + 1)
+                         THEN transform(sequence(0, parts - 1), q -> struct(band AS band, part AS x, parts + q AS y, 0 AS side))
+                         ELSE array() END,
+                    CASE WHEN array_contains(bands, band - 1)
+                         THEN transform(sequence(0, parts - 1), q -> struct(band - 1 AS band, q AS x, parts + part AS y, 1 AS side))
+                         ELSE array() END) END""").alias("blocks")))
+
+
+def _verified_links(texts: DataFrame, copies: DataFrame, candidates: DataFrame, like: Similarity) -> DataFrame:
+    """Links ``a``, ``b`` between distinct sets, enough of them to connect all that are similar."""
+    return (texts.join(_dealt(copies, candidates, like), "doc_id")
             .mapInArrow(_shingle_rows(like), "doc_id long, candidate_group long, "
-                        "blocks array<struct<band: int, x: int, y: int>>, shingles binary")
+                        "blocks array<struct<band: int, x: int, y: int, side: int>>, shingles binary")
             .select("doc_id", "candidate_group", F.explode("blocks").alias("block"), "shingles")
-            .groupBy("candidate_group", "block").applyInArrow(_compare(like), "a long, b long"))
+            .select("doc_id", "candidate_group", "block.*", "shingles")
+            .groupBy("candidate_group", "band", "x", "y").applyInArrow(_compare(like), "a long, b long"))
 
 
 def run_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
