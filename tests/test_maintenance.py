@@ -6,11 +6,12 @@ import pathlib
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from velomart import schemas
 from velomart.plans import incremental, marts, silver
-from velomart.plans.maintenance import (audit_silver_tables, catch_up_station_registry, compact_days, newest_day, refresh_changed_days,
-                                        run_refresh_changed_days)
+from velomart.plans.maintenance import (audit_silver_tables, catch_up_station_registry, compact_days, merged_days, newest_day,
+                                        refresh_changed_days, run_refresh_changed_days)
 from velomart.session import run_folder
 from velomart.sinks.days import NO_DAY, DayTable
 from velomart.sinks.files import publish_table
@@ -108,6 +109,13 @@ def test_compaction_keeps_rows(spark, scratch, days):
     assert {r.dt: r.files_after for r in second} == {d: r.files_after for d, r in report.items()}
 
 
+def test_compaction_reads_days_apart_without_a_shuffle(days):
+    merged = merged_days(days, {day: (folders, 1) for day, folders in days.days().items()})
+    parts = merged.select("dt", F.spark_partition_id().alias("part")).distinct().collect()
+    assert len(parts) == len({r.part for r in parts}) == len({r.dt for r in parts}) == 4 and merged.count() == 120
+    assert "Exchange" not in merged._jdf.queryExecution().executedPlan().toString()
+
+
 def test_large_days_get_a_file_for_each_target(days):
     size = max(r.files_before for r in compact_days(days, 700).collect())
     assert size >= 3 and days.read().count() == 120

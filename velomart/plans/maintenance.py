@@ -7,7 +7,9 @@ time; a second run over the same input changes nothing.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -140,6 +142,8 @@ def run_audit_silver_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 TARGET_BYTES = 128 << 20
 PACKED = "packed"
+#: Days rewritten by one job; bounds the size of its plan.
+DAYS_AT_ONCE = 200
 
 
 def day_name(dt: str = "dt") -> Column:
@@ -156,10 +160,21 @@ def day_files(table: DayTable) -> DataFrame:
         F.every(F.contains("file_path", F.lit(f"part_of={PACKED}-"))).alias("packed"))
 
 
+def merged_days(table: DayTable, days: Mapping[str, tuple[Sequence[str], int]]) -> DataFrame:
+    """The rows of some days, each given by its folders and the greatest number of tasks that may read it.
+
+    No task reads two days, and no row is shuffled.
+    """
+    # Spark puts a union of single partitions into one task, unless a part has another layout; this part has no rows.
+    apart = table.spark.createDataFrame(table.spark.sparkContext.emptyRDD(), table.schema)
+    return reduce(DataFrame.union, [table.read_folders(folders).coalesce(tasks) for folders, tasks in days.values()], apart)
+
+
 def compact_days(table: DayTable, target: int = TARGET_BYTES) -> DataFrame:
     """Rewrite the days of ``table`` that have more files than their size calls for.
 
-    A day gets one file for every ``target`` bytes.  The new files take the place of the old ones for all days at once,
+    A day gets one file for every ``target`` bytes at most.  Its files are read one after the other into the new one,
+    so no row is shuffled.  The new files take the place of the old ones for all days at once,
     and only then are the old ones removed, so a crash leaves the table as it was.  Returns ``dt``, ``rows``,
     ``files_before`` and ``files_after``.
     """
@@ -169,10 +184,10 @@ def compact_days(table: DayTable, target: int = TARGET_BYTES) -> DataFrame:
     surplus = {day: wanted for day, _, _, wanted in before if wanted}
     after = {day: files for day, _, files, _ in before}
     if surplus:
-        parts = table.spark.createDataFrame(list(surplus.items()), "day string, parts int")
-        rows = (table.read(surplus).withColumn("day", day_name()).join(parts, "day")
-                .withColumn("part", F.pmod(F.xxhash64(*table.schema.names), "parts")).repartition("day", "part").drop("day", "parts", "part"))
-        table.commit(table.stage(rows, PACKED))
+        listed, staged = table.days(), {}
+        for some in batched(sorted(surplus), DAYS_AT_ONCE):
+            staged |= table.stage(merged_days(table, {day: (listed[day], surplus[day]) for day in some}), PACKED)
+        table.commit(staged)
         table.remove_unlisted()
         after |= {r.day: r.files for r in day_files(table).where(F.col("day").isin(*surplus)).collect()}
     found = table.spark.createDataFrame([(day, rows, files, after[day]) for day, rows, files, _ in before],
