@@ -60,6 +60,16 @@ def test_bike_balance_matches_every_span_counted_alone(spark):
     assert len(got) == len(expected) and {tuple(r) for r in got} == expected
 
 
+def test_trip_ends_are_summed_before_they_are_put_in_order(spark):
+    day = T(2024, 3, 1)
+    snapshots = spark.createDataFrame([("a", day.replace(hour=h)) for h in (6, 12)], "station_id string, time timestamp")
+    ends = [("a", day + dt.timedelta(minutes=m), m % 2, 1 - m % 2) for m in range(24 * 60)] + [("b", day, 1, 0)] * 9
+    ends = spark.createDataFrame(ends, "station_id string, time timestamp, departures int, arrivals int")
+    got = {tuple(r) for r in planning.sums_at_snapshots(ends, snapshots).collect()}
+    assert got == {("a", day.replace(hour=6), 180, 181), ("a", day.replace(hour=12), 180, 180),
+                   ("a", day.replace(hour=23, minute=59), 360, 359), ("b", day, 9, 0)}
+
+
 def test_forecast_beats_a_flat_one_and_knows_nothing_of_its_week(spark):
     rng = random.Random(3)
     trips = []

@@ -23,7 +23,8 @@ def with_registry_ids(counts: DataFrame, registry: DataFrame) -> DataFrame:
     ids = counts.select(F.col("station_id").alias("start_station_id"), F.lit(None).cast("string").alias("end_station_id"))
     known = (trip_station_match(ids.distinct(), registry).where("matched")
              .select(F.col("trip_station_id").alias("station_id"), "registry_id"))
-    return (counts.join(known, "station_id", "left")
+    # Not more than a few spellings for each registry station, so no row of ``counts`` has to move.
+    return (counts.join(F.broadcast(known), "station_id", "left")
             .withColumn("station_id", F.coalesce("registry_id", "station_id")).drop("registry_id"))
 
 
@@ -50,24 +51,37 @@ def station_rebalancing_needs(status: DataFrame, trips: DataFrame, registry: Dat
         F.coalesce(F.col("departures") / days, F.lit(0.0)).alias("mean_departures"))
 
 
+def sums_at_snapshots(ends: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Departures and arrivals added up at the first snapshot of their station and day that is not before them.
+
+    Those after the last snapshot of a day are added up at the latest of their own times.
+    """
+    day = F.to_date("time")
+    times = snapshots.groupBy("station_id", day.alias("day")).agg(F.array_sort(F.collect_list("time")).alias("times"))
+    reached = F.get(F.filter("times", lambda snapshot: snapshot >= F.col("time")), F.lit(0))
+    return (ends.withColumn("day", day).join(times, ["station_id", "day"], "left").withColumn("reached", reached)
+            .groupBy("station_id", "day", "reached")
+            .agg(F.max("time").alias("latest"), F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"))
+            .select("station_id", F.coalesce("reached", "latest").alias("time"), "departures", "arrivals"))
+
+
 def reconcile_bike_balance(status: DataFrame, trips: DataFrame, registry: DataFrame) -> DataFrame:
     """Between two snapshots of a station: the change in bikes, its trips, and what the trips leave unexplained.
 
-    A trip end belongs to the first snapshot at or after it.  Snapshots and trip ends are put in
-    order per station and day; one summary row per day links the days, so no task sorts a
-    station's whole history.
+    A trip end belongs to the first snapshot at or after it.  Trip ends are first added up by the snapshot of
+    their day that they belong to, so only sums are put in order with the snapshots.  That is done per
+    station and day; one summary row per day links the days, so no task sorts a station's whole history.
     """
     ends = (trips.select(F.explode(F.array(
         F.struct(F.col("start_station_id").alias("station_id"), F.col("started_at").alias("time"),
                  F.lit(1).alias("departures"), F.lit(0).alias("arrivals")),
         F.struct(F.col("end_station_id").alias("station_id"), F.col("ended_at").alias("time"),
-                 F.lit(0).alias("departures"), F.lit(1).alias("arrivals")))).alias("end")).select("end.*")
-        .groupBy("station_id", "time").agg(F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals")))
+                 F.lit(0).alias("departures"), F.lit(1).alias("arrivals")))).alias("end")).select("end.*"))
     snapshots = (status.where("station_id IS NOT NULL AND last_updated IS NOT NULL")
                  .select("station_id", F.col("last_updated").alias("time"),
                          F.struct(F.col("last_updated").alias("time"),
                                   F.col("num_bikes_available").cast("bigint").alias("bikes")).alias("snapshot")))
-    events = (with_registry_ids(ends, registry).unionByName(snapshots, allowMissingColumns=True)
+    events = (sums_at_snapshots(with_registry_ids(ends, registry), snapshots).unionByName(snapshots, allowMissingColumns=True)
               .withColumn("day", F.to_date("time")).withColumn("is_snapshot", F.col("snapshot").isNotNull()))
 
     def nearest(snapshot: str, window, up_to: int):
