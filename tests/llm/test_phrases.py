@@ -4,9 +4,10 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
-from velomart.llm.phrases import collocations, surprise
+from velomart.llm.phrases import Deal, Words, collocations, surprise
 
 
 def expected(rows, least, best):
@@ -70,3 +71,16 @@ def test_no_words(spark):
     schema = "lang string, text string"
     assert collocations(spark.createDataFrame([], schema)).count() == 0
     assert collocations(spark.createDataFrame([("en", None), (None, ""), ("de", " .\n")], schema), 1).count() == 0
+
+
+def test_shuffled_rows_do_not_grow_with_the_prefixes():
+    texts = [" ".join(f"w{i} x{i}" for i in range(size)) for size in (1000, 20000)]
+    rows = [Words(pa.array([text, text]), pa.array(["en", "de"])).stripes(2, None, Deal(8)) for text in texts]
+    assert [r.num_rows for r in rows] == [16, 16]
+    assert [len(r["n"].flatten()) for r in rows] == [2 * (2 * 1000 - 1), 2 * (2 * 20000 - 1)]
+
+
+def test_a_common_prefix_is_dealt_to_several_groups():
+    text = " ".join(f"the w{i}" for i in range(1000))
+    common = Words(pa.array([text]), pa.array(["en"])).stripes(2, None, Deal(64, common=[("en", "the", 5)]))
+    assert sum("the" in prefixes.split("\n") for prefixes in common["prefix"].to_pylist()) == 5

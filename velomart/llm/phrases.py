@@ -4,9 +4,10 @@ Counts follow the stripes pattern.  A prefix keys a counter of the words that co
 stripes of all texts are merged elementwise.  One structure then gives everything that scoring needs:
 the stripe of the empty prefix holds the word counts and, as its total, the length of the corpus; an
 entry of a longer prefix is the count of an extension; and the greatest entry of a stripe tells
-whether its prefix ever stands without that extension.  Stripes are shuffled whole, which names a
-prefix once for all its entries.  The stripe of a very common prefix is dealt into segments by
-the next word, so that many tasks share it.
+whether its prefix ever stands without that extension.  Prefixes are dealt into a limited number of
+groups, and the stripes that a group has in a few megabytes of text are shuffled as one row.  So the rows
+grow with the texts and not with the number of prefixes, most of which have few entries.  The stripe of a
+very common prefix is dealt to several groups by the next word, so that many tasks share it.
 
 Stripes grow one word at a time.  A phrase can only be frequent if it is so without its first and
 without its last word.  A bit table of fixed size, made of the frequent phrases of the pass before, tells the
@@ -15,8 +16,9 @@ next pass which places to skip.  A wrong hit costs a little work and never chang
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from math import ceil
 from zlib import crc32
 
 import numpy as np
@@ -31,7 +33,8 @@ from velomart.llm.words import hashed_words, mix, slices, text_bytes, word_spans
 LONGEST = 5
 #: Bits of the table of frequent phrases; it is sent to every Python process.
 TABLE_BITS = 1 << 26
-STRIPE = "lang string, prefix string, segment int, next string, n array<int>"
+#: The prefixes of a group's stripes, one to a line, and for each entry the number of its prefix, the next word and the count.
+STRIPES = "lang string, stripes int, prefix string, at array<int>, next string, n array<int>"
 
 _BREAK = np.zeros(256, dtype=bool)
 _BREAK[[*b".,;:!?\n\x0b\x0c\r"]] = True
@@ -42,15 +45,46 @@ _LOWER[65:91] += 32
 _RADIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _phrase_hashes(languages: np.ndarray, words: list[np.ndarray]) -> np.ndarray:
+    """Hashes of phrases, given as one array of word hashes for each place in the phrase."""
+    return mix(reduce(lambda sums, word: sums * _RADIX + word, words, languages))
+
+
 def _spots(languages: np.ndarray, words: list[np.ndarray]) -> np.ndarray:
-    """Places in the bit table of phrases, given as one array of word hashes for each place in the phrase."""
-    return mix(reduce(lambda sums, word: sums * _RADIX + word, words, languages)) & np.uint64(TABLE_BITS - 1)
+    """Places of phrases in the bit table."""
+    return _phrase_hashes(languages, words) & np.uint64(TABLE_BITS - 1)
 
 
 def _language_hashes(names: list[str]) -> np.ndarray:
     return np.array([crc32(name.encode()) for name in names], dtype=np.uint64)
 
 
+class Deal:
+    """Deals the entries of each stripe into ``parts`` of the groups, or into as many as ``common`` has for its prefix.
+
+    ``common`` lists language, prefix and parts.  All its prefixes have the same number of words.
+    """
+
+    def __init__(self, groups: int, parts: int = 1, common: Sequence[tuple[str, str, int]] = ()):
+        self.groups, self.usual = groups, parts
+        self.common, self.parts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        if common:
+            languages, prefixes, parts = zip(*common)
+            words = hashed_words(pa.array(prefixes, pa.large_string()))[0].reshape(len(prefixes), -1)
+            hashes = _phrase_hashes(_language_hashes(languages), list(words.T))
+            order = np.argsort(hashes)
+            self.common, self.parts = hashes[order], np.array(parts, dtype=np.int64)[order]
+
+    def group(self, prefixes: np.ndarray, stripe: np.ndarray, following: np.ndarray) -> np.ndarray:
+        """The group of every entry, from the hashes of all prefixes, the entry's stripe and the hash of its next word."""
+        parts = np.full(len(prefixes), self.usual)
+        if len(self.common):
+            near = np.minimum(np.searchsorted(self.common, prefixes), len(self.common) - 1)
+            parts = np.where(self.common[near] == prefixes, self.parts[near], self.usual)
+        first = (prefixes % np.uint64(self.groups)).astype(np.int64)
+        return (first[stripe] + (following >> np.uint64(33)).astype(np.int64) % parts[stripe]) % self.groups
+
+
 class Words:
     """The words of some texts: numbers into ``known``, and how many follow in the same piece, themselves included."""
 
@@ -80,11 +114,8 @@ class Words:
         spots = _spots(language, [hashes[self.number[places + i]] for i in range(length)])
         return (bits[spots >> np.uint64(3)] >> (spots & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
-    def stripes(self, length: int, bits: np.ndarray | None, segments: dict[tuple[str, str], int]) -> pa.RecordBatch:
-        """Stripes for all phrases of ``length`` words, leaving out those that cannot be frequent.
-
-        ``next`` lists the next words with blanks between them, and ``n`` their counts.
-        """
+    def stripes(self, length: int, bits: np.ndarray | None, deal: Deal) -> pa.RecordBatch:
+        """Stripes for all phrases of ``length`` words, leaving out those that cannot be frequent: one row for a group."""
         places = np.flatnonzero(self.left >= length)
         if bits is not None:
             places = places[self.frequent(places, length - 1, bits)]
@@ -99,26 +130,31 @@ class Words:
         ids, at, count = np.unique(ids, return_index=True, return_counts=True)
         at, stripe = places[at], ids // max(1, len(self.known))
         first = _run_starts(stripe)
-        language = self.languages.take(pa.array(self.language[at[first]]))
-        words = [self.known.take(pa.array(self.number[at[first] + i])) for i in range(length - 1)]
-        prefix = pc.binary_join_element_wise(*words, pa.scalar(" ", pa.large_string())) if words else \
-            pa.array([""] * len(first), pa.large_string())
-
-        parts = np.array([segments.get(key, 1) for key in zip(language.to_pylist(), prefix.to_pylist())], dtype=np.int64)
         stripe = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(at))))
-        following = self.number[at + length - 1]
-        segment = (hashed_words(self.known)[0][following] >> np.uint64(33)).astype(np.int64) % parts[stripe]
-        order = np.lexsort((segment, stripe))
-        stripe, segment = stripe[order], segment[order]
-        first = _run_starts(stripe, segment)
-        borders = pa.array(np.append(first, len(at)).astype(np.int32))
+        first, following = at[first], self.number[at + length - 1]
+        words = [self.number[first + i] for i in range(length - 1)]
+        prefix = pc.binary_join_element_wise(*(self.known.take(pa.array(w)) for w in words), pa.scalar(" ", pa.large_string())) \
+            if words else pa.array([""] * len(first), pa.large_string())
+
+        hashes = hashed_words(self.known)[0]
+        prefixes = _phrase_hashes(_language_hashes(self.languages.to_pylist())[self.language[first]], [hashes[w] for w in words])
+        group = self.language[at] * deal.groups + deal.group(prefixes, stripe, hashes[following])
+        order = np.argsort(group, kind="stable")
+        group, stripe = group[order], stripe[order]
+        rows, heads = _run_starts(group), _run_starts(group, stripe)
+        # Entries are counted from the first stripe of their row.
+        above = np.searchsorted(heads, rows)
+        number = np.repeat(np.arange(len(heads)), np.diff(np.append(heads, len(at)))) - np.repeat(above, np.diff(np.append(rows, len(at))))
+        borders = pa.array(np.append(rows, len(at)).astype(np.int32))
+        named = pa.ListArray.from_arrays(pa.array(np.append(above, len(heads)).astype(np.int32)),
+                                         prefix.take(pa.array(stripe[heads])).cast(pa.string()))
         entries = pa.ListArray.from_arrays(borders, self.known.take(pa.array(following[order])).cast(pa.string()))
-        chosen = pa.array(stripe[first])
         return pa.RecordBatch.from_arrays(
-            [language.take(chosen).cast(pa.string()), prefix.take(chosen).cast(pa.string()),
-             pa.array(segment[first].astype(np.int32)), pc.binary_join(entries, " "),
+            [self.languages.take(pa.array(group[rows] // deal.groups)).cast(pa.string()),
+             pa.array((group[rows] % deal.groups).astype(np.int32)), pc.binary_join(named, "\n"),
+             pa.ListArray.from_arrays(borders, pa.array(number.astype(np.int32))), pc.binary_join(entries, " "),
              pa.ListArray.from_arrays(borders, pa.array(count[order].astype(np.int32)))],
-            names=["lang", "prefix", "segment", "next", "n"])
+            names=["lang", "stripes", "prefix", "at", "next", "n"])
 
 
 def _run_starts(*columns: np.ndarray) -> np.ndarray:
@@ -127,17 +163,18 @@ def _run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(True, changes)[:len(columns[0])])
 
 
-def merged_stripes(texts: DataFrame, length: int, bits: np.ndarray | None, segments: dict[tuple[str, str], int]) -> DataFrame:
+def merged_stripes(texts: DataFrame, length: int, bits: np.ndarray | None, deal: Deal) -> DataFrame:
     """The stripes of all texts for prefixes of ``length`` - 1 words, merged elementwise: one row for an entry."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                yield Words(part.column("text"), part.column("lang")).stripes(length, bits, segments)
-    entries = F.arrays_zip(F.split("next", " ").alias("next"), F.col("n").alias("n"))
+                yield Words(part.column("text"), part.column("lang")).stripes(length, bits, deal)
+    entries = F.arrays_zip(F.col("at"), F.split("next", " ").alias("next"), F.col("n"))
     # Grouping by more than the shuffled keys needs no second shuffle.
-    return (texts.mapInArrow(run, STRIPE).repartition("lang", "prefix", "segment")
-            .select("lang", "prefix", "segment", F.inline(entries))
-            .groupBy("lang", "prefix", "segment", "next").agg(F.sum("n").alias("n")).drop("segment"))
+    return (texts.mapInArrow(run, STRIPES).repartition("lang", "stripes")
+            .withColumn("prefix", F.split("prefix", "\n")).select("lang", "stripes", "prefix", F.inline(entries))
+            .withColumn("prefix", F.col("prefix")[F.col("at")])
+            .groupBy("lang", "stripes", "prefix", "next").agg(F.sum("n").alias("n")).drop("stripes"))
 
 
 def _bit_table(phrases: DataFrame) -> np.ndarray:
@@ -172,10 +209,9 @@ def collocations(docs: DataFrame, least: int = 100, best: int = 2000) -> DataFra
     work = Workspace(docs.sparkSession, "phrases")
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    segments = {(lang, ""): 4 * tasks for lang, in texts.select("lang").distinct().collect()}
-    levels, bits = [], None
+    levels, bits, deal = [], None, Deal(4 * tasks, 4 * tasks)
     for length in range(1, LONGEST + 1):
-        stripes = merged_stripes(texts, length, bits, segments)
+        stripes = merged_stripes(texts, length, bits, deal)
         if length == 1:
             stripes = work.keep(stripes, "words")
             totals = work.keep(stripes.groupBy("lang").agg(F.sum("n").alias("total")), "totals")
@@ -184,9 +220,12 @@ def collocations(docs: DataFrame, least: int = 100, best: int = 2000) -> DataFra
         levels.append(work.keep(stripes.where(F.col("n") >= least).withColumn("phrase", phrase), f"phrases-{length}"))
         if length < LONGEST:
             bits = _bit_table(levels[-1])
-            # A prefix with more than a quarter of a task's share of all words; there are few of them by definition.
-            common = levels[-1].withColumn("parts", F.ceil(F.col("n") * 4 * tasks / F.lit(max(1, everything)))).where("parts > 1")
-            segments = {(r.lang, r.phrase): r.parts for r in common.select("lang", "phrase", "parts").collect()}
+            # Of any length of phrases, a group has about a quarter of a task's share of all words.  So few phrases
+            # make few rows, and few prefixes are common, by definition.
+            share = max(1, everything) / (4 * tasks)
+            places = levels[-1].agg(F.sum("n")).first()[0] or 0
+            common = levels[-1].withColumn("parts", F.ceil(F.col("n") / F.lit(share))).where("parts > 1")
+            deal = Deal(max(1, ceil(places / share)), common=[tuple(r) for r in common.select("lang", "phrase", "parts").collect()])
     counts = reduce(DataFrame.unionByName, levels).select("lang", "phrase", "n")
     longer = reduce(DataFrame.unionByName, levels[1:])
 
