@@ -144,7 +144,8 @@ class Words:
         rows, heads = _run_starts(group), _run_starts(group, stripe)
         # Entries are counted from the first stripe of their row.
         above = np.searchsorted(heads, rows)
-        number = np.repeat(np.arange(len(heads)), np.diff(np.append(heads, len(at)))) - np.repeat(above, np.diff(np.append(rows, len(at))))
+        number = np.repeat(np.arange(len(heads)), np.diff(np.append(heads, len(at))))
+        number -= np.repeat(above, np.diff(np.append(rows, len(at))))
         borders = pa.array(np.append(rows, len(at)).astype(np.int32))
         named = pa.ListArray.from_arrays(pa.array(np.append(above, len(heads)).astype(np.int32)),
                                          prefix.take(pa.array(stripe[heads])).cast(pa.string()))
