@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from velomart import schemas
-from velomart.plans import incremental, marts, silver
-from velomart.plans.maintenance import (audit_silver_tables, catch_up_station_registry, compact_days, merged_days, newest_day,
-                                        refresh_changed_days, run_refresh_changed_days)
+from velomart.plans import incremental, maintenance, marts, silver
+from velomart.plans.maintenance import (audit_silver_tables, catch_up_station_registry, compact_days, day_files, file_counts,
+                                        merged_days, newest_day, refresh_changed_days, run_refresh_changed_days)
 from velomart.session import run_folder
 from velomart.sinks.days import NO_DAY, DayTable
 from velomart.sinks.files import publish_table
@@ -122,6 +122,20 @@ def test_large_days_get_a_file_for_each_target(days):
     assert all(r.files_before == r.files_after for r in compact_days(days, 700).collect())
 
 
+def test_compaction_counts_stored_rows_once(days, monkeypatch):
+    counted = []
+    monkeypatch.setattr(maintenance, "day_files", lambda table: counted.append(table) or day_files(table))
+    assert {(r.rows, r.files_after) for r in compact_days(days).collect()} == {(30, 1)} and counted == [days]
+    assert file_counts(days, days.days()) == dict.fromkeys(days.days(), 1) and NO_DAY in days.days()
+
+
+def test_committed_days_are_not_read_again(spark, days, monkeypatch):
+    days.commit({"2024-01-02": []})
+    stored = DayTable(spark, days.root, days.schema).days()
+    monkeypatch.setattr(days.listing, "read", lambda schema: pytest.fail("the listing was read again"))
+    assert days.days() == stored and len(stored) == 3
+
+
 def test_readers_keep_the_old_day_until_the_commit(spark, days):
     before = sorted(map(str, days.read().collect()))
     staged = days.stage(days.read(["2024-01-02", NO_DAY]).limit(5))

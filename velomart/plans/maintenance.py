@@ -7,9 +7,11 @@ time; a second run over the same input changes nothing.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import batched
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -160,6 +162,11 @@ def day_files(table: DayTable) -> DataFrame:
         F.every(F.contains("file_path", F.lit(f"part_of={PACKED}-"))).alias("packed"))
 
 
+def file_counts(table: DayTable, days: Iterable[str]) -> Counter[str]:
+    """The number of data files of some days, told by the names of the files; none is opened."""
+    return Counter(unquote(file).split("/")[-2].removeprefix("dt=") for file in table.read(days).inputFiles())
+
+
 def merged_days(table: DayTable, days: Mapping[str, tuple[Sequence[str], int]]) -> DataFrame:
     """The rows of some days, each given by its folders and the greatest number of tasks that may read it.
 
@@ -189,7 +196,7 @@ def compact_days(table: DayTable, target: int = TARGET_BYTES) -> DataFrame:
             staged |= table.stage(merged_days(table, {day: (listed[day], surplus[day]) for day in some}), PACKED)
         table.commit(staged)
         table.remove_unlisted()
-        after |= {r.day: r.files for r in day_files(table).where(F.col("day").isin(*surplus)).collect()}
+        after |= file_counts(table, surplus)
     found = table.spark.createDataFrame([(day, rows, files, after[day]) for day, rows, files, _ in before],
                                         "day string, rows long, files_before long, files_after long")
     return found.select(F.col("day").try_cast("date").alias("dt"), "rows", "files_before", "files_after")

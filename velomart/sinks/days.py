@@ -30,10 +30,13 @@ class DayTable:
     def __init__(self, spark: SparkSession, root: str, schema: StructType):
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
         self.listing = VersionedTable(spark, f"{self.root}/listing")
+        self._listed: dict[str, list[str]] | None = None
         self._made: set[str] = set()
 
     def days(self) -> dict[str, list[str]]:
-        """The folders that make up each day."""
+        """The folders that make up each day; this object's own last commit is remembered."""
+        if self._listed is not None:
+            return dict(self._listed)
         found: dict[str, list[str]] = {}
         listed = self.listing.read(LISTING)
         for day, folder in sorted(listed.collect() if listed is not None else []):
@@ -65,8 +68,10 @@ class DayTable:
     def commit(self, changed: Mapping[str, list[str]]) -> None:
         """Let each of the ``changed`` days consist of the given folders, all at once; none removes a day."""
         if changed:
-            rows = [(day, folder) for day, folders in {**self.days(), **changed}.items() for folder in folders]
+            days = {day: sorted(folders) for day, folders in sorted({**self.days(), **changed}.items()) if folders}
+            rows = [(day, folder) for day, folders in days.items() for folder in folders]
             self.listing.write(self.spark.createDataFrame(rows, LISTING).coalesce(1))
+            self._listed = days
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to their days."""
