@@ -70,6 +70,17 @@ def test_trip_ends_are_summed_before_they_are_put_in_order(spark):
                    ("a", day.replace(hour=23, minute=59), 360, 359), ("b", day, 9, 0)}
 
 
+def test_trip_ends_are_brought_to_the_snapshots_once(spark):
+    day, days, hour = T(2024, 3, 1), dt.timedelta(days=1), dt.timedelta(hours=1)
+    status = status_rows(spark, [("a", 5, 1, day), ("a", None, 1, day + 2 * days), ("a", 2, 1, day + 2 * days + hour), ("a", 9, 1, None)])
+    trips = [("1", "a", day + hour, "a", day + days), ("2", None, day + hour, "a", None), ("3", "a", day, "a", day + 3 * days)]
+    balance = planning.reconcile_bike_balance(status, spark.createDataFrame(trips, TRIP), registry(spark, "ab"))
+    assert sorted(map(tuple, balance.collect())) == [
+        ("a", day, day + 2 * days, None, 1, 1, None), ("a", day + 2 * days, day + 2 * days + hour, None, 0, 0, None)]
+    plan = balance._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("Generate explode") == 2  # to match station ids, and to add the trip ends up
+
+
 def test_forecast_beats_a_flat_one_and_knows_nothing_of_its_week(spark):
     rng = random.Random(3)
     trips = []

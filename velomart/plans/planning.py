reconcile_bike_balance: bring trip ends to the snapshots once

Symptom: reconcile_bike_balance shuffled more than six times as much as it read.
Evidence: over the 0.09 GB input 578 MB were written to shuffles and 1163 MB read back; trip ends were matched with the snapshots twice, once for the summaries of days and once for the spans within them, and status reports were cleaned twice.
Fix: sums of trip ends and snapshots are brought together once by station and day, and both uses start from there; the day summaries carry late trip ends forward, so spans need no further shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1553 -> 1129 s, shuffle 5.91 -> 4.46 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.94 GB, longest task 26 -> 33 s, peak JVM execution memory of a task 841 -> 604 MB; at 6 GB of input CPU 6760 -> 4419 s, shuffle 38.29 -> 27.90 GB, spill 0.00 -> 0.00 GB, read 6.01 -> 5.63 GB, longest task 37 -> 31 s, peak JVM execution memory of a task 1143 -> 772 MB; with hot keys, at 1 GB of input CPU 1327 -> 1004 s, shuffle 5.86 -> 4.42 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.94 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 841 -> 604 MB.

@@ -77,28 +77,36 @@ def reconcile_bike_balance(status: DataFrame, trips: DataFrame, registry: DataFr
                  F.lit(1).alias("departures"), F.lit(0).alias("arrivals")),
         F.struct(F.col("end_station_id").alias("station_id"), F.col("ended_at").alias("time"),
                  F.lit(0).alias("departures"), F.lit(1).alias("arrivals")))).alias("end")).select("end.*"))
-    snapshots = (status.where("station_id IS NOT NULL AND last_updated IS NOT NULL")
+    # The condition on days is what joining by day asks for; stated here, all uses share one shuffle of the snapshots.
+    snapshots = (status.where("station_id IS NOT NULL AND last_updated IS NOT NULL AND to_date(last_updated) IS NOT NULL")
                  .select("station_id", F.col("last_updated").alias("time"),
                          F.struct(F.col("last_updated").alias("time"),
                                   F.col("num_bikes_available").cast("bigint").alias("bikes")).alias("snapshot")))
+    # Brought together once, for the summaries of days and for the spans within them.
     events = (sums_at_snapshots(with_registry_ids(ends, registry), snapshots).unionByName(snapshots, allowMissingColumns=True)
-              .withColumn("day", F.to_date("time")).withColumn("is_snapshot", F.col("snapshot").isNotNull()))
-
-    def nearest(snapshot: str, window, up_to: int):
-        return F.last(snapshot, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, up_to))
-
-    in_day, by_day = Window.partitionBy("station_id", "day"), Window.partitionBy("station_id")
-    days = events.groupBy("station_id", "day").agg(F.min("snapshot").alias("first"), F.max("snapshot").alias("last")).select(
-        "station_id", "day", nearest("last", by_day.orderBy("day"), -1).alias("day_before"),
-        nearest("first", by_day.orderBy(F.desc("day")), -1).alias("day_after"))
-    placed = events.select(
-        "*", nearest("snapshot", in_day.orderBy("time", "is_snapshot"), -1).alias("before"),
-        nearest("snapshot", in_day.orderBy(F.desc("time"), F.desc("is_snapshot")), 0).alias("after"))
-    spans = (placed.join(days, ["station_id", "day"])
-             .groupBy("station_id", F.coalesce("after", "day_after").alias("to"))
-             .agg(F.max(F.when(F.col("is_snapshot"), F.coalesce("before", "day_before"))).alias("from"),
-                  F.coalesce(F.sum("departures"), F.lit(0)).alias("departures"),
-                  F.coalesce(F.sum("arrivals"), F.lit(0)).alias("arrivals")).where("`from` IS NOT NULL"))
+              .withColumn("day", F.to_date("time")).where("station_id IS NOT NULL AND day IS NOT NULL")
+              .repartition("station_id", "day"))
+    counts = ("departures", "arrivals")
+    moments = events.groupBy("station_id", "day", "time").agg(
+        F.max("snapshot").alias("to"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts])
+
+    # Trip ends after the last snapshot of their day wait for the first one of a later day.  ``waiting`` adds up those of all
+    # days before; what had been added up by the last day with snapshots belongs to earlier spans.
+    earlier_days = Window.partitionBy("station_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    waiting = F.struct(*[F.coalesce(F.sum(c).over(earlier_days), F.lit(0)).alias(c) for c in counts])
+    days = (moments.groupBy("station_id", "day")
+            .agg(F.max("to").alias("last"), *[F.sum(F.when(F.col("to").isNull(), F.col(c))).alias(c) for c in counts])
+            .select("station_id", "day", "last", waiting.alias("waiting"))
+            .withColumn("linked", F.last(F.when(F.col("last").isNotNull(), F.struct("last", "waiting")), ignorenulls=True).over(earlier_days))
+            .select("station_id", "day", F.col("linked.last").alias("day_before"),
+                    *[(F.col(f"waiting.{c}") - F.col(f"linked.waiting.{c}")).alias(f"late_{c}") for c in counts]))
+
+    in_day = Window.partitionBy("station_id", "day").orderBy("time")
+    first_of_day = F.col("before").isNull()
+    spans = (moments.where("to IS NOT NULL").withColumn("before", F.lag("to").over(in_day)).join(days, ["station_id", "day"])
+             .select("station_id", "to", F.coalesce("before", "day_before").alias("from"),
+                     *[(F.col(c) + F.when(first_of_day, F.col(f"late_{c}")).otherwise(0)).alias(c) for c in counts])
+             .where("`from` IS NOT NULL"))
     change = F.col("to.bikes") - F.col("from.bikes")
     return spans.select("station_id", F.col("from.time").alias("from_time"), F.col("to.time").alias("to_time"),
                         change.alias("bikes_change"), "departures", "arrivals",
