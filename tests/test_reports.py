@@ -201,6 +201,28 @@ def test_staging_reload_twice_gives_same_counts(spark, data_root, scratch):
     assert "dt" in status.columns and status.count() == dict((r[0], r[1]) for r in first)["stg_status_raw"]
 
 
+def test_days_written_as_they_are_read_are_not_shuffled(spark, scratch, monkeypatch):
+    days = [None, *(dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(40))]
+    rows = spark.createDataFrame([(i % 7 or None, days[i % 41]) for i in range(400)] * 2, "k int, dt date")
+    rows.coalesce(1).write.partitionBy("dt").parquet(f"{scratch}/days")
+    stored, table = spark.read.parquet(f"{scratch}/days"), VersionedTable(spark, f"{scratch}/copy")
+    monkeypatch.setattr(type(rows), "hint", lambda *_: pytest.fail("a shuffle was asked for"))
+    table.write(stored.coalesce(1), "dt", grouped=True)  # one task, which meets more days than it keeps files open
+    assert sorted(map(str, table.read().collect())) == sorted(map(str, rows.collect()))
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_staging_reload_asks_for_no_shuffle(spark, data_root, scratch, monkeypatch):
+    from velomart.plans import incremental
+    incremental.write_silver(spark, LandedTables(spark, f"{data_root}/sf0.001"), f"{scratch}/silver")
+    monkeypatch.setattr(type(spark.range(1)), "hint", lambda *_: pytest.fail("a shuffle was asked for"))
+    loaded = {r.table_name: r.rows_loaded for r in incremental.load_staging_tables(spark, f"{scratch}/silver", f"{scratch}/stg").collect()}
+    for feed in ("status", "weather", "trips"):
+        silver, staged = spark.read.parquet(f"{scratch}/silver/{feed}"), VersionedTable(spark, f"{scratch}/stg/stg_{feed}_raw").read()
+        assert staged.schema == silver.schema and staged.exceptAll(silver).isEmpty() and silver.exceptAll(staged).isEmpty()
+        assert loaded[f"stg_{feed}_raw"] == silver.count() > 0
+
+
 def test_hourly_refresh_rerun_changes_nothing(spark, data_root, scratch):
     t = LandedTables(spark, f"{data_root}/sf0.001")
     run_at = T(2024, 6, 1)

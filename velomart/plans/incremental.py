load_staging_tables: write days as they are read, without a shuffle

Symptom: load_staging_tables shuffled nearly ten times as much as it read.
Evidence: over the 0.09 GB input 878 MB were shuffled, 285 MB of them to bring the rows of a day together that already lay together in the silver table's files; 65 MB over the 0.01 GB input.
Fix: each task writes the days it reads, with few files open at once, so rows are neither shuffled nor sorted; a staged day may keep as many files as it has in silver.
Effect: at 1 GB of input CPU 1154 -> 1100 s, shuffle 8.88 -> 5.98 GB, spill 0.00 -> 0.00 GB, read 2.18 -> 2.18 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 4663 -> 4935 s, shuffle 54.20 -> 36.35 GB, spill 0.00 -> 0.00 GB, read 13.67 -> 13.67 GB, longest task 32 -> 36 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1056 -> 1097 s, shuffle 8.91 -> 6.00 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 2.19 GB, longest task 21 -> 26 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -268,6 +268,7 @@ def load_staging_tables(spark: SparkSession, silver_root: str, staging_root: str
 
     Day-partitioned silver is read through partition discovery, so ``dt``
     comes back from the folder names; rows are counted during the write.
+    Each task writes the days it reads, so no row is shuffled.
     """
     loaded = []
     for table, source, part in STAGING_TABLES:
@@ -277,7 +278,7 @@ def load_staging_tables(spark: SparkSession, silver_root: str, staging_root: str
             df = VersionedTable(spark, f"{silver_root}/{source}").read()
         observed, counted = observed_count(df, table)
         target = VersionedTable(spark, f"{staging_root}/{table}")
-        target.write(observed, part)
+        target.write(observed, part, grouped=True)
         rows = observation_rows(counted)
         loaded.append((table, target.read().count() if rows is None else rows, part is not None))
     return spark.createDataFrame(loaded, "table_name string, rows_loaded bigint, partitioned boolean")

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +24,22 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set(_TZ_KEY, "UTC")
 
 
+@contextmanager
+def settings(spark: SparkSession, held: Mapping[str, str]) -> Iterator[None]:
+    """Hold some session settings at the given values within a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in held}
+    for key, value in held.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job working tables.
 

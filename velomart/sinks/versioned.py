@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from velomart.functions import utc_micros
+from velomart.session import settings
 from velomart.sinks.stored import read_or_empty, read_table
 
 MANIFEST = StructType([
@@ -33,6 +34,11 @@ MANIFEST = StructType([
 EXPIRED = StructType([StructField("version", LongType(), False), StructField("rows", LongType(), False)])
 
 
+#: How tasks write rows as they read them.  Each open file takes some 10 MB of memory besides its rows, so it counts 16 of the
+#: 128 MB that a task reads by default.  A task that still meets more than 8 partitions sorts the rest of its rows.
+AS_READ = {"spark.sql.maxConcurrentOutputFileWriters": "8", "spark.sql.files.openCostInBytes": "16m"}
+
+
 class Version(NamedTuple):
     """One committed version; it is the newest from ``since`` until just before ``until`` (microseconds since the epoch)."""
     number: int
@@ -72,9 +78,12 @@ class VersionedTable:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(current[1])
 
-    def write(self, df: DataFrame, partition_col: str | None = None) -> int:
+    def write(self, df: DataFrame, partition_col: str | None = None, grouped: bool = False) -> int:
         """Write ``df`` as the next version and commit it; return the version number.
 
+        ``grouped`` says that ``df`` is read from files that each hold one value of ``partition_col``.  Its rows are then
+        neither shuffled nor sorted, and a partition gets no more files than it is read from in pieces.
+
         The data goes to a folder no earlier attempt can have used, so a
         retry after a crash between the data write and the commit just writes
         again; the orphaned folder is never read.
@@ -82,10 +91,13 @@ class VersionedTable:
         current = self.latest()
         version = 1 if current is None else current[0] + 1
         path = f"{self.root}/versions/v{version:08d}-{uuid.uuid4().hex[:12]}"
-        writer = df.write.mode("errorifexists")
-        if partition_col:
-            writer = df.hint("rebalance", partition_col).write.mode("errorifexists").partitionBy(partition_col)
-        writer.parquet(path)
+        if partition_col and grouped:
+            with settings(self.spark, AS_READ):
+                df.write.mode("errorifexists").partitionBy(partition_col).parquet(path)
+        elif partition_col:
+            df.hint("rebalance", partition_col).write.mode("errorifexists").partitionBy(partition_col).parquet(path)
+        else:
+            df.write.mode("errorifexists").parquet(path)
         self._commit([(version, path, _dt.datetime.now(_dt.timezone.utc))])
         return version
 
